@@ -1,0 +1,23 @@
+"""Joins against small dimension frames, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest number of rows a dimension may have to be broadcast.  The airport
+#: list has a few thousand rows; anything far larger takes a shuffle join.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only if it is proven small.
+
+    The row count of ``small`` is measured with one cheap job; above
+    ``row_limit`` the join falls back to a shuffle join chosen by Catalyst and
+    AQE.  ``how`` is from the point of view of ``big``.
+    """
+    rows = small.count()
+    if rows <= row_limit:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
