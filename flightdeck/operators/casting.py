@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions import clean_text, date_text, floored_int, integer_text, parse_utc
+from flightdeck.functions import duck_sql as _q
 from flightdeck.schemas import (
     DATE_COLUMNS,
     DETAIL_COLUMNS,
@@ -111,3 +112,15 @@ def cast_traffic(rows: DataFrame, strict: bool = False) -> DataFrame:
         F.col("run_date"),
         *[typed.get(c, F.col(c)).alias(c) for c in TRAFFIC_COLUMNS],
     )
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------
+
+#: Staged flight text typed, uncastable text as null.
+CAST_FLIGHTS_SQL = _q.cast_select("staged_flights")
+
+#: Typed staged flight rows with a full key.
+DROP_NULL_KEYS_SQL = (
+    f"SELECT * FROM ({CAST_FLIGHTS_SQL}) "
+    "WHERE scheduled_datetime IS NOT NULL AND flight_number IS NOT NULL AND operation_type IS NOT NULL"
+)

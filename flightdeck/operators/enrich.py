@@ -12,6 +12,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightdeck.functions import duck_sql as _q
+
 from flightdeck.operators.merge import update_from
 from flightdeck.plans.joins import join_small
 from flightdeck.schemas import FLIGHT_KEY
@@ -77,3 +79,42 @@ def _as_date(day):
     if isinstance(day, _dt.date):
         return day
     return _dt.date.fromisoformat(str(day))
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------
+
+#: Airport code and country as text.
+READ_AIRPORTS_SQL = "SELECT iata_code, iso_country FROM airports"
+
+#: One country per exact code text.
+AIRPORT_COUNTRY_MAP_SQL = _q.AIRPORT_MAP
+
+#: Keys and arrival codes of loaded flights on the busiest flight date.
+FLIGHTS_ON_SQL = (
+    "SELECT scheduled_datetime, flight_number, operation_type, arr_iata FROM flights_loaded "
+    f"WHERE flight_date = {_q.ENRICH_DAY}"
+)
+
+#: Arrival country of each loaded flight on the busiest flight date.
+LOOKUP_ARRIVAL_COUNTRY_SQL = (
+    "SELECT f.scheduled_datetime, f.flight_number, f.operation_type, m.iso_country AS arrival_country "
+    f"FROM ({FLIGHTS_ON_SQL}) f LEFT JOIN ({_q.AIRPORT_MAP}) m ON f.arr_iata = m.iata_code"
+)
+
+
+def _enriched(selected: str) -> str:
+    cols = ", ".join(f"f.{c}" for c in _q.DETAILS)
+    return (
+        f"SELECT {cols}, CASE WHEN {selected} THEN m.iso_country ELSE f.arrival_country END AS arrival_country "
+        f"FROM flights_loaded f LEFT JOIN ({_q.AIRPORT_MAP}) m ON f.arr_iata = m.iata_code"
+    )
+
+
+#: Flights table after the country patch of the busiest flight date.
+UPDATE_FROM_SQL = _enriched(f"f.flight_date = {_q.ENRICH_DAY}")
+
+#: Flights table after enriching the busiest flight date.
+ENRICH_DAY_SQL = UPDATE_FROM_SQL
+
+#: Flights table after enriching every flight date.
+ENRICH_ALL_DAYS_SQL = _enriched("f.flight_date IS NOT NULL")

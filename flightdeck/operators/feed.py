@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightdeck.functions import duck_sql as _q
 from flightdeck.schemas import ARRIVAL, DEPARTURE, DETAIL_COLUMNS, RECORD_FIELDS
 
 #: The eighteen nested leaves a flight row keeps, with their flat names.
@@ -138,3 +139,27 @@ def flight_details(feed: DataFrame, keep: tuple[str, ...] = ("run_date",)) -> Da
 def record_columns() -> list[Column]:
     """The nested record fields, for rebuilding a record struct."""
     return [F.col(c) for c in RECORD_FIELDS]
+
+
+# Reference SQL (DuckDB, hub airport) -------------------------------------------
+
+#: The hub's departure and arrival feeds.
+AIRPORT_FEED_SQL = f"WITH feed AS ({_q.FEED}) SELECT * FROM feed"
+
+#: Hub feed rows with a scheduled time on their own side.
+DROP_UNSCHEDULED_SQL = (
+    f"WITH feed AS ({_q.FEED}) SELECT * FROM feed WHERE "
+    "(CASE WHEN direction = 'departure' THEN departure.scheduled ELSE arrival.scheduled END) IS NOT NULL"
+)
+
+#: Every raw record flattened.
+FLATTEN_FLIGHTS_SQL = (
+    "WITH feed AS (SELECT 'x' AS direction, * FROM flight_records) "
+    f"SELECT * EXCLUDE (operation_type, scheduled_datetime) FROM ({_q.TAGGED})"
+)
+
+#: Hub feed rows flattened and tagged.
+TAG_MOVEMENTS_SQL = f"WITH feed AS ({_q.FEED}), tagged AS ({_q.TAGGED}) SELECT * FROM tagged"
+
+#: Hub movement rows with a number and a key time.
+FLIGHT_DETAILS_SQL = f"WITH feed AS ({_q.FEED}), tagged AS ({_q.TAGGED}) {_q.DETAILS_CTE}"

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightdeck.functions import duck_sql as _q
+
 from flightdeck.schemas import DETAIL_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY, TRAFFIC_COLUMNS, TRAFFIC_KEY, UPDATED_COLUMNS
 
 _IN_BATCH = "_in_batch"
@@ -105,3 +107,40 @@ def update_from(target: DataFrame, patch: DataFrame, key, columns) -> DataFrame:
 def detail_columns():
     """The 20 flight columns in table order."""
     return list(DETAIL_COLUMNS)
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------
+
+_TYPED_STAGED = (
+    f"SELECT * FROM ({_q.cast_select('staged_flights')}) "
+    "WHERE scheduled_datetime IS NOT NULL AND flight_number IS NOT NULL AND operation_type IS NOT NULL"
+)
+
+#: All staged flight batches collapsed to one row per key.
+REPLAY_BATCHES_SQL = _q.replay(f"({_TYPED_STAGED})")
+
+#: flights_loaded after upserting the replayed staged batches.
+UPSERT_FLIGHTS_SQL = _q.upsert_into_loaded(REPLAY_BATCHES_SQL)
+
+_HUB_TYPED = (
+    f"WITH feed AS ({_q.FEED}), tagged AS ({_q.TAGGED}), details AS ({_q.DETAILS_CTE}) "
+    f"SELECT * FROM ({_q.cast_select('details')}) "
+    "WHERE scheduled_datetime IS NOT NULL AND flight_number IS NOT NULL AND operation_type IS NOT NULL"
+)
+
+#: flights_loaded after a reload from every hub snapshot.
+RELOAD_FLIGHTS_SQL = _q.upsert_into_loaded(_q.replay(f"({_HUB_TYPED})"))
+
+_ALL_SIDES = (
+    "SELECT departure.icao AS airport_icao, 'departure' AS direction, * FROM flight_records WHERE departure.icao IS NOT NULL "
+    "UNION ALL SELECT arrival.icao, 'arrival', * FROM flight_records WHERE arrival.icao IS NOT NULL"
+)
+
+#: Flights rows of every airport at once, one per airport and key.
+MULTI_AIRPORT_RELOAD_FLIGHTS_SQL = (
+    f"WITH feed AS ({_ALL_SIDES}), tagged AS (SELECT airport_icao, * EXCLUDE (airport_icao) FROM ("
+    f"{_q.TAGGED.replace('SELECT run_date,', 'SELECT airport_icao, run_date,')})), details AS ({_q.DETAILS_CTE}), "
+    f"typed AS (SELECT * FROM ({_q.cast_select('details', keep='airport_icao, run_date')}) "
+    "WHERE scheduled_datetime IS NOT NULL AND flight_number IS NOT NULL AND operation_type IS NOT NULL) "
+    f"SELECT * EXCLUDE (run_date) FROM ({_q.replay('typed', partition='airport_icao, ' + ', '.join(_q.KEY))})"
+)

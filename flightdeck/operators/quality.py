@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions import clean_text, parse_utc
+from flightdeck.functions import duck_sql as _q
 from flightdeck.operators.casting import cast_flight_key, drop_null_keys
 from flightdeck.schemas import DETAIL_COLUMNS, FLIGHT_KEY
 
@@ -117,3 +118,55 @@ def approx_distinct_movements(details: DataFrame, relative_error: float = 0.01)
 
 def detail_text_columns():
     return list(DETAIL_COLUMNS)
+
+
+# Reference SQL (DuckDB) ----------------------------------------------------------
+
+def _null_counts(column: str) -> str:
+    return (
+        f"SELECT run_date, 'not_null' AS \"check\", '{column}' AS column_name, CAST(NULL AS TIMESTAMP) AS scheduled_datetime, "
+        f"CAST(NULL AS VARCHAR) AS flight_number, CAST(NULL AS VARCHAR) AS operation_type, "
+        f"count(*) FILTER (WHERE {column} IS NULL) AS violations FROM typed GROUP BY run_date "
+        f"HAVING count(*) FILTER (WHERE {column} IS NULL) > 0"
+    )
+
+
+#: Repeated keys and key nulls per typed staged flight batch.
+CHECK_CONSTRAINTS_SQL = (
+    f"WITH typed AS ({_q.cast_select('staged_flights')}) "
+    "SELECT run_date, 'duplicate_key' AS \"check\", CAST(NULL AS VARCHAR) AS column_name, scheduled_datetime, "
+    "flight_number, operation_type, count(*) AS violations FROM typed "
+    "WHERE scheduled_datetime IS NOT NULL AND flight_number IS NOT NULL AND operation_type IS NOT NULL "
+    "GROUP BY run_date, scheduled_datetime, flight_number, operation_type HAVING count(*) > 1 "
+    + " ".join(f"UNION ALL {_null_counts(c)}" for c in _q.KEY)
+)
+
+#: Hub feed keys shared by two or more distinct rows of one run date.
+FEED_KEY_COLLISIONS_SQL = f"""
+WITH feed AS ({_q.FEED}), tagged AS ({_q.TAGGED}), details AS ({_q.DETAILS_CTE}),
+distinct_rows AS (SELECT DISTINCT * FROM details),
+keyed AS (
+  SELECT run_date, airline_name,
+         {_q.parse_utc(_q.clean("scheduled_datetime"))} AS k_time,
+         {_q.clean("flight_number")} AS k_number,
+         {_q.clean("operation_type")} AS k_type
+  FROM distinct_rows
+)
+SELECT run_date, k_time AS scheduled_datetime, k_number AS flight_number, k_type AS operation_type,
+       count(*) AS rows, count(DISTINCT airline_name) AS airlines
+FROM keyed WHERE k_time IS NOT NULL AND k_number IS NOT NULL AND k_type IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+#: Hub feed rows left out of flight loads, by run date, direction and reason.
+QUARANTINE_BAD_RECORDS_SQL = f"""
+WITH feed AS ({_q.FEED}), tagged AS ({_q.TAGGED}),
+reasoned AS (
+  SELECT run_date, operation_type,
+         CASE WHEN {_q.clean("flight_number")} IS NULL THEN 'no_number'
+              WHEN scheduled_datetime IS NULL THEN 'no_scheduled'
+              WHEN {_q.parse_utc(_q.clean("scheduled_datetime"))} IS NULL THEN 'bad_scheduled' END AS reason
+  FROM tagged
+)
+SELECT run_date, operation_type, reason, count(*) AS rows FROM reasoned WHERE reason IS NOT NULL GROUP BY ALL
+"""

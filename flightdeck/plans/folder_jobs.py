@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.functions import date_and_hour as time_parts
+from flightdeck.functions import duck_sql as _q
 from flightdeck.operators import casting, enrich, feed, merge, quality, traffic
 from flightdeck.plans import jobs
 from flightdeck.plans.views import query_views as run_sql
@@ -442,3 +443,77 @@ FROM hub_feed f LEFT JOIN airport_countries a ON f.arrival.iata = a.iata_code
 WHERE f.direction = 'departure'
 GROUP BY f.run_date, a.iso_country
 """
+
+
+#: ``query_views``' result in DuckDB over the input tables.
+DESTINATION_COUNTRIES_REFERENCE_SQL = f"""
+WITH hub_feed AS ({_q.FEED}), airport_countries AS ({_q.AIRPORT_MAP})
+SELECT f.run_date, a.iso_country AS destination_country, count(*) AS departures
+FROM hub_feed f LEFT JOIN airport_countries a ON f.arrival.iata = a.iata_code
+WHERE f.direction = 'departure' GROUP BY ALL
+"""
+
+
+# Streams -----------------------------------------------------------------------
+
+
+def stream_source(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """A table of the folder read as a stream of its files."""
+    from flightdeck.streaming.common import read_files
+
+    schema = table(spark, root, name).schema
+    return read_files(spark, root, schema, pattern=f"{name}.parquet", files_per_batch=files_per_batch)
+
+
+def stream_hourly_traffic(spark, root):
+    """Hub hourly counts kept current while raw records stream in."""
+    from flightdeck.streaming import traffic as streamed
+
+    wh = warehouse(spark, "stream_hourly_traffic")
+    return streamed.stream_hourly_traffic(
+        wh, stream_source(spark, root, "flight_records"), hub_icao(spark, root), f"{wh.location}/_checkpoint"
+    )
+
+
+def stream_flights_upsert(spark, root):
+    """Hub flights table kept current by upserting raw records as they stream in."""
+    from flightdeck.streaming import flights as streamed
+
+    wh = warehouse(spark, "stream_flights_upsert")
+    streamed.ensure_table(wh, initial=table(spark, root, "flights_loaded"))
+    return streamed.stream_flights_upsert(
+        wh, stream_source(spark, root, "flight_records"), hub_icao(spark, root), f"{wh.location}/_checkpoint"
+    )
+
+
+def stream_land_snapshots(spark, root):
+    """Hub raw records archived as JSON by run day and direction as they stream in."""
+    from flightdeck.streaming import archive as streamed
+
+    folder = new_folder(spark, "stream_raw_archive")
+    frame = streamed.stream_land_snapshots(
+        spark, stream_source(spark, root, "flight_records"), hub_icao(spark, root),
+        f"{folder}/archive", f"{folder}/_checkpoint",
+    )
+    return frame.select("run_date", "direction", *RECORD_FIELDS)
+
+
+def stream_ingest_snapshot_documents(spark, root):
+    """Snapshot documents turned into record rows as they arrive."""
+    from flightdeck.streaming import documents as streamed
+
+    folder = new_folder(spark, "stream_documents")
+    return streamed.stream_ingest_snapshot_documents(
+        spark, stream_source(spark, root, "snapshot_files"), f"{folder}/out", f"{folder}/_checkpoint"
+    )
+
+
+def stream_staged_traffic_load(spark, root):
+    """Staged traffic batches applied to the loaded traffic table as they arrive."""
+    from flightdeck.streaming import staged_traffic as streamed
+
+    wh = warehouse(spark, "stream_staged_traffic_load")
+    streamed.ensure_table(wh, initial=table(spark, root, "traffic_loaded"))
+    return streamed.stream_staged_traffic_load(
+        wh, stream_source(spark, root, "staged_traffic"), f"{wh.location}/_checkpoint"
+    )

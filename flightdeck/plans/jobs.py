@@ -12,6 +12,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightdeck.functions import duck_sql as _q
+
 from flightdeck.operators.casting import cast_flights, cast_traffic, drop_null_keys
 from flightdeck.operators.enrich import enrich_rows, with_arrival_country
 from flightdeck.operators.feed import airport_feed, flight_details
@@ -358,3 +360,45 @@ def reload_and_reenrich(wh: Warehouse, records: DataFrame, country_map: DataFram
     wh.drop(FLIGHTS_TABLE)
     reload_flights(wh, records, icao, strict=strict)
     return enrich_all_days(wh, country_map)
+
+
+# Reference SQL (DuckDB, hub airport) -------------------------------------------
+
+_DAY_FEED = f"SELECT * FROM feed WHERE run_date = {_q.RUN_DAY}"
+_KEYED = "scheduled_datetime IS NOT NULL AND flight_number IS NOT NULL AND operation_type IS NOT NULL"
+_DETAIL_LIST = ", ".join(f"w.{c}" for c in _q.DETAILS)
+
+#: Flights table after the hub's daily run for its busiest snapshot day.
+DAILY_RUN_SQL = f"""
+WITH feed AS ({_q.FEED}), day_feed AS ({_DAY_FEED}),
+tagged AS ({_q.TAGGED.replace("FROM feed", "FROM day_feed")}), details AS ({_q.DETAILS_CTE}),
+typed AS (SELECT * FROM ({_q.cast_select("details")}) WHERE {_KEYED}),
+w AS ({_q.upsert_into_loaded(_q.replay("typed"))})
+SELECT {_DETAIL_LIST},
+       CASE WHEN w.flight_date = {_q.RUN_DAY} THEN m.iso_country ELSE w.arrival_country END AS arrival_country
+FROM w LEFT JOIN ({_q.AIRPORT_MAP}) m ON w.arr_iata = m.iata_code
+"""
+
+#: Flights table dropped, rebuilt from every hub snapshot and re-enriched.
+RELOAD_AND_REENRICH_SQL = f"""
+WITH feed AS ({_q.FEED}), tagged AS ({_q.TAGGED}), details AS ({_q.DETAILS_CTE}),
+typed AS (SELECT * FROM ({_q.cast_select("details")}) WHERE {_KEYED}),
+w AS ({_q.replay("typed")})
+SELECT {_DETAIL_LIST}, CASE WHEN w.flight_date IS NOT NULL THEN m.iso_country END AS arrival_country
+FROM w LEFT JOIN ({_q.AIRPORT_MAP}) m ON w.arr_iata = m.iata_code
+"""
+
+_RECORD = "run_date, direction, flight_date, flight_status, departure, arrival, airline, flight"
+
+#: The hub's busiest snapshot day as archived records.
+LAND_SNAPSHOTS_SQL = f"WITH feed AS ({_q.FEED}) SELECT {_RECORD} FROM feed WHERE run_date = {_q.RUN_DAY}"
+
+#: Every hub feed row as archived records.
+ARCHIVED_FEED_SQL = f"WITH feed AS ({_q.FEED}) SELECT {_RECORD} FROM feed"
+
+#: The hub's busiest day's flight rows as staged text.
+STAGE_DAILY_CSV_SQL = f"""
+WITH feed AS ({_q.FEED}), day_feed AS ({_DAY_FEED}),
+tagged AS ({_q.TAGGED.replace("FROM feed", "FROM day_feed")}), details AS ({_q.DETAILS_CTE})
+SELECT {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _q.DETAILS)} FROM details
+"""

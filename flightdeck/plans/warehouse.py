@@ -209,3 +209,38 @@ def touched_days(rows: DataFrame, day_column) -> list:
     if len(found) > MAX_TOUCHED_PARTITIONS:
         raise ValueError("a single change touches too many day folders")
     return sorted(found)
+
+
+# Reference SQL (DuckDB): the tables as jobs over the loaded data leave them ------
+
+#: Row counts of both tables created over the loaded data.
+ENSURE_TABLES_SQL = (
+    "SELECT 'hourly_traffic' AS table_name, count(*) AS row_count FROM traffic_loaded "
+    "UNION ALL SELECT 'flights', count(*) FROM flights_loaded"
+)
+
+#: Row count check of the flights table.
+VALIDATE_BACKUP_SQL = "SELECT 'flights' AS table_name, count(*) AS row_count, count(*) > 0 AS ok FROM flights_loaded"
+
+#: Name and row count of the backup taken on the latest snapshot day.
+BACKUP_FLIGHTS_SQL = (
+    "SELECT 'flights_backup_' || strftime((SELECT max(run_date) FROM flight_records), '%Y_%m_%d') AS backup_table, "
+    "(SELECT count(*) FROM flights_loaded) AS row_count"
+)
+
+#: Tables after one backup on the latest snapshot day.
+LIST_TABLES_SQL = (
+    "SELECT 'hourly_traffic' AS table_name, false AS is_backup UNION ALL SELECT 'flights', false "
+    "UNION ALL SELECT 'flights_backup_' || strftime((SELECT max(run_date) FROM flight_records), '%Y_%m_%d'), true"
+)
+
+#: Tables left after dropping flights.
+DROP_FLIGHTS_SQL = "SELECT 'hourly_traffic' AS table_name FROM (SELECT count(*) FROM traffic_loaded)"
+
+#: Flights columns after ensuring arrival_country (it is already there).
+ENSURE_COLUMN_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                      WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END AS data_type
+FROM information_schema.columns WHERE table_name = 'flights_loaded'
+"""

@@ -136,3 +136,14 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
         F.col("direction"),
         F.explode("data").alias("_r"),
     ).select("run_date", "direction", *[F.col(f"_r.{c}").alias(c) for c in RECORD_FIELDS])
+
+
+#: Day and direction named by each snapshot file's name (DuckDB reference SQL).
+WITH_RUN_DATE_SQL = r"""
+SELECT snapshot_id,
+       TRY_CAST(NULLIF(regexp_extract(file_name, '^.*flights_(dep|arr)_(\d{4}-\d{2}-\d{2})', 2), '') AS DATE)
+         AS file_run_date,
+       CASE regexp_extract(file_name, '^.*flights_(dep|arr)_(\d{4}-\d{2}-\d{2})', 1)
+         WHEN 'dep' THEN 'departure' WHEN 'arr' THEN 'arrival' END AS file_direction
+FROM snapshot_files
+"""
