@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EDGE_SPACE = r"^\s+|\s+$"
+#: The white space trimmed from both ends: space, tab, newline, vertical tab,
+#: form feed and carriage return (the characters of ``\s`` in Java regexes).
+_WHITE_SPACE = " \t\n\u000b\f\r"
 _INTEGER = r"^[+-]?\d+$"
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 _DATE = r"^\d{4}-\d{2}-\d{2}$"
@@ -16,13 +18,13 @@ def clean_text(c: Column) -> Column:
 
     Inner spaces, case and Unicode are kept.
     """
-    trimmed = F.regexp_replace(c.cast("string"), _EDGE_SPACE, "")
+    trimmed = F.btrim(c.cast("string"), F.lit(_WHITE_SPACE))
     return F.when(trimmed != "", trimmed)
 
 
 def integer_text(c: Column, trim: bool = True) -> Column:
     """Integer text (optional sign and digits) to ``int``; anything else null."""
-    t = F.regexp_replace(c.cast("string"), _EDGE_SPACE, "") if trim else c.cast("string")
+    t = F.btrim(c.cast("string"), F.lit(_WHITE_SPACE)) if trim else c.cast("string")
     return F.when(t.rlike(_INTEGER), t.try_cast("int"))
 
 
@@ -43,4 +45,4 @@ def bigint_text(c: Column) -> Column:
 def date_text(c: Column) -> Column:
     """``YYYY-MM-DD`` text to a date; other shapes and impossible dates null."""
     t = c.cast("string")
-    return F.when(t.rlike(_DATE), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(_DATE), t.try_cast("date"))

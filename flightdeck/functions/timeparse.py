@@ -2,10 +2,9 @@
 
 The feed gives times as ``YYYY-MM-DDTHH:MM:SS`` with an optional fraction and
 an optional zone (``Z`` or ``+hh:mm`` / ``-hh:mm``); no zone means UTC.  The
-shape is checked with one regular expression; the fixed-position fields are
-then cut out with ``substring``, the local wall-clock time is built with
-``try_make_timestamp_ntz`` (impossible dates and times give null) and the
-offset is subtracted.  The result never depends on the session time zone.
+shape is checked with one regular expression, Spark's native cast reads the
+wall-clock part (impossible dates and times give null) and the offset is
+subtracted.  The result never depends on the session time zone.
 
 Callers should pass a column reference (not a long expression), since the
 text is read several times.
@@ -26,16 +25,17 @@ def _int(text: Column, pos: int, length: int) -> Column:
 
 
 def parse_utc(text: Column) -> Column:
-    """UTC instant of ISO 8601 time text as ``timestamp_ntz``; null if unparsable."""
-    rest = F.substring(text, 20, 64)
-    fraction = F.substring(F.rpad(F.regexp_extract(rest, r"^\.(\d+)", 1), 6, "0"), 1, 6)
-    seconds = F.concat(F.substring(text, 18, 2), F.lit("."), fraction).cast("decimal(8,6)")
-    local = F.try_make_timestamp_ntz(
-        _int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2), _int(text, 12, 2), _int(text, 15, 2), seconds
-    )
-    zone = F.regexp_extract(rest, r"([+-]\d{2}:\d{2})$", 1)
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset = F.when(zone != "", sign * (_int(zone, 2, 2) * 60 + _int(zone, 5, 2))).otherwise(F.lit(0))
+    """UTC instant of ISO 8601 time text as ``timestamp_ntz``; null if unparsable.
+
+    One ``rlike`` validates the shape.  Spark's own string-to-``timestamp_ntz``
+    cast then reads the wall-clock part (it ignores a zone suffix and returns
+    null for impossible dates and times), and the offset, when the text ends
+    in ``+hh:mm`` or ``-hh:mm``, is cut out by position and subtracted.
+    """
+    signed = F.substring(text, -6, 1).isin("+", "-") & (F.length(text) >= 25)
+    sign = F.when(F.substring(text, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset = F.when(signed, sign * (_int(text, -5, 2) * 60 + _int(text, -2, 2))).otherwise(F.lit(0))
+    local = text.try_cast("timestamp_ntz")
     return F.when(text.rlike(ISO_TIME_PATTERN), F.timestamp_add("MINUTE", -offset, local))
 
 

@@ -280,16 +280,23 @@ def reload_flights_from_documents(spark, root):
 
 
 def multi_airport_reload_flights(spark, root):
-    """Flights rows of every airport at once, written per airport and read back."""
+    """Flights rows of every airport at once, written clustered by airport and read back.
+
+    Rows are rebalanced by airport (AQE splits the hub's share over several
+    tasks) and sorted by airport within each file, so a reader of one airport
+    skips other files and row groups by their statistics.  One folder per
+    airport would instead leave thousands of tiny folders for the long tail
+    of small airports.
+    """
     records = table(spark, root, "flight_records")
     details = feed.flight_details(feed.all_airport_feeds(records), keep=("airport_icao", "run_date"))
     typed = casting.drop_null_keys(casting.cast_flights(details, strict=False, keep=("airport_icao", "run_date")))
     winners = merge.replay_batches(typed, extra_key=("airport_icao",)).drop("run_date")
     folder = new_folder(spark, "multi_airport_flights")
     (
-        winners.repartitionByRange("airport_icao", "scheduled_datetime")
+        winners.hint("rebalance", "airport_icao")
+        .sortWithinPartitions("airport_icao", "scheduled_datetime")
         .write.mode("overwrite")
-        .partitionBy("airport_icao")
         .parquet(folder)
     )
     return spark.read.parquet(folder).select("airport_icao", *DETAIL_COLUMNS)

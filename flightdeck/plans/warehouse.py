@@ -60,7 +60,7 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
@@ -103,15 +103,21 @@ class Warehouse:
         """Replace exactly the partitions present in ``rows``.
 
         ``insertInto`` binds by position, so the table's column order is
-        selected first.  The session setting is used (a writer option would
+        selected first.  A ``rebalance`` hint on the partition columns lets
+        AQE write about one file per partition, splitting a skewed one, instead
+        of one file per task and partition.  The session setting is used (a writer option would
         wipe other partitions of a catalog table) and restored afterwards.
         """
         columns = self.read(table).columns
+        parts = [c.name for c in self.spark.catalog.listColumns(self.name(table)) if c.isPartition]
+        out = rows.select(*columns)
+        if parts:
+            out = out.hint("rebalance", *parts)
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(key)
         self.spark.conf.set(key, "dynamic")
         try:
-            rows.select(*columns).write.insertInto(self.name(table), overwrite=True)
+            out.write.insertInto(self.name(table), overwrite=True)
         finally:
             self.spark.conf.set(key, previous)
 
@@ -147,7 +153,7 @@ class Warehouse:
         The folder column a table is partitioned by is layout, not data, and is
         left out.
         """
-        parts = {c.name for c in self.spark.catalog.listColumns(table, self.database) if c.isPartition}
+        parts = {c.name for c in self.spark.catalog.listColumns(self.name(table)) if c.isPartition}
         fields = [f for f in self.read(table).schema.fields if f.name not in parts]
         rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)]
         return self.spark.createDataFrame(rows, "position int, column_name string, data_type string")
@@ -177,7 +183,7 @@ class Warehouse:
         source = self.read(table)
         if source.isEmpty():
             raise BackupError(f"{table} has no rows; no backup made")
-        parts = [c.name for c in self.spark.catalog.listColumns(table, self.database) if c.isPartition]
+        parts = [c.name for c in self.spark.catalog.listColumns(self.name(table)) if c.isPartition]
         partitioned = f"PARTITIONED BY ({', '.join(parts)})" if parts else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(name)} USING parquet {partitioned} "
