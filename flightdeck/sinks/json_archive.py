@@ -12,22 +12,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.plans.joins import join_small
-from flightdeck.schemas import RECORD_FIELDS
+from flightdeck.schemas import ARRIVAL, DEPARTURE, RECORD_FIELDS
 
 PAGE_SIZE = 100
 
 
-def archive_documents(feed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Group feed rows into documents: run_date, direction and a ``data`` array."""
+def archive_documents(feed: DataFrame, page_size: int = PAGE_SIZE, both_directions: bool = True) -> DataFrame:
+    """Group feed rows into documents: run_date, direction and a ``data`` array.
+
+    With ``both_directions`` every day in the feed gets a document for each
+    direction, an empty ``{"data": []}`` one where a direction has no rows, so
+    rewriting a day always replaces both of its folders.
+    """
     sizes = feed.groupBy("run_date", "direction").agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(page_size))).cast("long").alias("_pages")
     )
     sized = join_small(feed, sizes, on=["run_date", "direction"], how="inner")
     page = F.pmod(F.xxhash64(*[F.col(c) for c in feed.columns]), F.col("_pages"))
     record = F.struct(*[F.col(c) for c in RECORD_FIELDS])
-    return sized.groupBy("run_date", "direction", page.alias("_page")).agg(
+    docs = sized.groupBy("run_date", "direction", page.alias("_page")).agg(
         F.collect_list(record).alias("data")
     ).select("data", "run_date", "direction")
+    if not both_directions:
+        return docs
+    grid = sizes.select("run_date").distinct().select(
+        "run_date", F.explode(F.array(F.lit(DEPARTURE), F.lit(ARRIVAL))).alias("direction")
+    )
+    missing = grid.join(sizes, ["run_date", "direction"], "left_anti")
+    empty = missing.select(F.array().cast(docs.schema["data"].dataType).alias("data"), "run_date", "direction")
+    return docs.unionByName(empty)
 
 
 def land_snapshots(feed: DataFrame, root: str, page_size: int = PAGE_SIZE) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 
 def write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    docs = archive_documents(batch).withColumn("batch_id", F.lit(batch_id))
+    docs = archive_documents(batch, both_directions=False).withColumn("batch_id", F.lit(batch_id))
     (
         docs.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
