@@ -52,6 +52,36 @@ def _sides(icao: str | None) -> Column:
     return F.filter(sides, lambda s: s["airport_icao"] == F.lit(icao))
 
 
+#: Leaves each job family reads from the raw records.  Pruning the structs to
+#: these before a feed is expanded lets the Parquet reader skip every other
+#: nested field (pruning does not reach through the expansion by itself).
+TRAFFIC_LEAVES = {"departure": ("icao", "scheduled"), "arrival": ("icao", "scheduled")}
+DETAIL_LEAVES = {
+    "departure": ("airport", "iata", "icao", "scheduled", "actual", "terminal", "gate", "delay"),
+    "arrival": ("airport", "iata", "icao", "scheduled", "actual", "terminal", "gate", "delay"),
+    "airline": ("name",),
+    "flight": ("number",),
+}
+
+
+def prune_records(records: DataFrame, leaves: dict) -> DataFrame:
+    """Keep only the given leaves of the nested record structs.
+
+    Downstream steps read leaves only, so a null struct may become a struct
+    of nulls; the plain struct keeps filters on its leaves pushable.
+    """
+    cols = []
+    for c in records.columns:
+        if c in leaves:
+            cols.append(F.struct(*[F.col(f"{c}.{leaf}").alias(leaf) for leaf in leaves[c]]).alias(c))
+        elif c in RECORD_FIELDS:
+            if c in ("flight_date", "flight_status"):
+                cols.append(F.col(c))
+        else:
+            cols.append(F.col(c))
+    return records.select(*cols)
+
+
 def airport_feed(records: DataFrame, icao: str) -> DataFrame:
     """One airport's departure and arrival feeds from the global raw records.
 

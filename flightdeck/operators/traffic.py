@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions import duck_sql as _q
 from flightdeck.functions import parse_utc
-from flightdeck.operators.feed import all_airport_feeds, airport_feed, own_scheduled
+from flightdeck.operators.feed import TRAFFIC_LEAVES, all_airport_feeds, airport_feed, own_scheduled, prune_records
 from flightdeck.schemas import ARRIVAL, DEPARTURE
 
 BUCKET = ("run_date", "date", "hour", "operation_type")
@@ -44,11 +44,11 @@ def hourly_buckets(feed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 def hourly_traffic(records: DataFrame, icao: str) -> DataFrame:
     """Scheduled departures and arrivals of one airport per run_date, date and hour."""
-    return hourly_buckets(airport_feed(records, icao))
+    return hourly_buckets(airport_feed(prune_records(records, TRAFFIC_LEAVES), icao))
 
 
 def _one_direction(records: DataFrame, icao: str, direction: str) -> DataFrame:
-    feed = airport_feed(records, icao).where(F.col("direction") == direction)
+    feed = airport_feed(prune_records(records, TRAFFIC_LEAVES), icao).where(F.col("direction") == direction)
     return hourly_buckets(feed).select("run_date", "date", "hour", "flights_count")
 
 
@@ -64,7 +64,7 @@ def hourly_arrivals(records: DataFrame, icao: str) -> DataFrame:
 
 def multi_airport_hourly_traffic(records: DataFrame) -> DataFrame:
     """``hourly_traffic`` of every airport in the records, tagged ``airport_icao``."""
-    return hourly_buckets(all_airport_feeds(records), by=("airport_icao",))
+    return hourly_buckets(all_airport_feeds(prune_records(records, TRAFFIC_LEAVES)), by=("airport_icao",))
 
 
 def latest_buckets(buckets: DataFrame) -> DataFrame:

@@ -115,14 +115,20 @@ def flatten_flights(spark, root):
     return feed.flatten_flights(table(spark, root, "flight_records"))
 
 
+def detail_feed(spark, root):
+    """The hub's feed with only the record leaves flight rows use."""
+    records = feed.prune_records(table(spark, root, "flight_records"), feed.DETAIL_LEAVES)
+    return feed.airport_feed(records, hub_icao(spark, root))
+
+
 def tag_movements(spark, root):
     """Hub feed rows flattened and tagged with direction and key time."""
-    return feed.tag_movements(airport_feed(spark, root))
+    return feed.tag_movements(detail_feed(spark, root))
 
 
 def flight_details(spark, root):
     """Hub movement rows with a flight number and a key time."""
-    return feed.flight_details(airport_feed(spark, root))
+    return feed.flight_details(detail_feed(spark, root))
 
 
 def date_and_hour(spark, root):
@@ -288,7 +294,7 @@ def multi_airport_reload_flights(spark, root):
     airport would instead leave thousands of tiny folders for the long tail
     of small airports.
     """
-    records = table(spark, root, "flight_records")
+    records = feed.prune_records(table(spark, root, "flight_records"), feed.DETAIL_LEAVES)
     details = feed.flight_details(feed.all_airport_feeds(records), keep=("airport_icao", "run_date"))
     typed = casting.drop_null_keys(casting.cast_flights(details, strict=False, keep=("airport_icao", "run_date")))
     winners = merge.replay_batches(typed, extra_key=("airport_icao",)).drop("run_date")
