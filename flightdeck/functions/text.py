@@ -18,8 +18,7 @@ def clean_text(c: Column) -> Column:
 
     Inner spaces, case and Unicode are kept.
     """
-    trimmed = F.btrim(c.cast("string"), F.lit(_WHITE_SPACE))
-    return F.when(trimmed != "", trimmed)
+    return F.nullif(F.btrim(c.cast("string"), F.lit(_WHITE_SPACE)), F.lit(""))
 
 
 def integer_text(c: Column, trim: bool = True) -> Column:

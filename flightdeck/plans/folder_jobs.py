@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions import date_and_hour as time_parts
 from flightdeck.functions import duck_sql as _q
-from flightdeck.operators import casting, enrich, feed, merge, quality, traffic
+from flightdeck.operators import casting, enrich, feed, merge, movements, quality, traffic
 from flightdeck.plans import jobs
 from flightdeck.plans.views import query_views as run_sql
 from flightdeck.plans.warehouse import Warehouse
@@ -294,9 +294,7 @@ def multi_airport_reload_flights(spark, root):
     airport would instead leave thousands of tiny folders for the long tail
     of small airports.
     """
-    records = feed.prune_records(table(spark, root, "flight_records"), feed.DETAIL_LEAVES)
-    details = feed.flight_details(feed.all_airport_feeds(records), keep=("airport_icao", "run_date"))
-    typed = casting.drop_null_keys(casting.cast_flights(details, strict=False, keep=("airport_icao", "run_date")))
+    typed = movements.typed_movements(table(spark, root, "flight_records"))
     winners = merge.replay_batches(typed, extra_key=("airport_icao",)).drop("run_date")
     folder = new_folder(spark, "multi_airport_flights")
     (

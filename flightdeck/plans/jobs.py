@@ -16,8 +16,9 @@ from flightdeck.functions import duck_sql as _q
 
 from flightdeck.operators.casting import cast_flights, cast_traffic, drop_null_keys
 from flightdeck.operators.enrich import enrich_rows, with_arrival_country
-from flightdeck.operators.feed import DETAIL_LEAVES, TRAFFIC_LEAVES, airport_feed, flight_details, prune_records
+from flightdeck.operators.feed import TRAFFIC_LEAVES, airport_feed, flight_details, prune_records
 from flightdeck.operators.merge import replay_batches, upsert_flights, upsert_traffic
+from flightdeck.operators.movements import typed_movements
 from flightdeck.operators.quality import check_constraints
 from flightdeck.operators.traffic import hourly_buckets, latest_buckets
 from flightdeck.plans.warehouse import Warehouse, touched_days
@@ -112,8 +113,7 @@ def replay_traffic_runs(wh: Warehouse, records: DataFrame, icao: str) -> DataFra
 def reload_flights(wh: Warehouse, records: DataFrame, icao: str, strict: bool = True) -> DataFrame:
     """Rebuild an airport's flights from every stored snapshot (no traffic, no countries)."""
     wh.ensure_tables()
-    details = flight_details(airport_feed(prune_records(records, DETAIL_LEAVES), icao))
-    merge_flights(wh, replay_batches(typed_feed_rows(details, strict)))
+    merge_flights(wh, replay_batches(typed_movements(records, icao, strict=strict)))
     return wh.flights()
 
 

@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.operators.casting import cast_flights, drop_null_keys
-from flightdeck.operators.feed import airport_feed, flight_details
 from flightdeck.operators.merge import replay_batches
+from flightdeck.operators.movements import typed_movements
 from flightdeck.plans.warehouse import Warehouse, touched_days
 from flightdeck.schemas import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHTS, FLIGHTS_PARTITION, UPDATED_COLUMNS, ddl
 from flightdeck.streaming.common import run_available
@@ -68,7 +67,7 @@ def merge_ranked(wh: Warehouse, typed: DataFrame) -> None:
 
 def stream_flights_upsert(wh: Warehouse, records: DataFrame, icao: str, checkpoint: str) -> DataFrame:
     """Upsert the streaming ``records`` of airport ``icao`` into the table."""
-    typed = drop_null_keys(cast_flights(flight_details(airport_feed(records, icao)), strict=False))
+    typed = typed_movements(records, icao)
     writer = typed.writeStream.foreachBatch(lambda batch, _id: merge_ranked(wh, batch))
     run_available(writer, checkpoint)
     return wh.read(TABLE).select(*FLIGHT_COLUMNS)
