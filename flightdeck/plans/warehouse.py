@@ -16,6 +16,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightdeck.plans.workspace import path_exists
 from flightdeck.schemas import (
     FLIGHT_COLUMNS,
     FLIGHTS,
@@ -76,15 +77,28 @@ class Warehouse:
     # creation --------------------------------------------------------------
 
     def ensure_tables(self) -> None:
-        """Create hourly traffic and flights if missing; existing data is kept."""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(TRAFFIC_TABLE)} ({ddl(TRAFFIC)}) "
-            f"USING parquet PARTITIONED BY ({TRAFFIC_PARTITION})"
-        )
+        """Create hourly traffic and flights if missing; existing data is kept.
+
+        A table missing from the catalog whose folder already holds data (a
+        new session without a persistent metastore) is attached over that
+        folder as it is, and its partitions are recovered.
+        """
+        self._ensure(TRAFFIC_TABLE, ddl(TRAFFIC), TRAFFIC_PARTITION)
+        self._ensure(FLIGHTS_TABLE, f"{ddl(FLIGHTS)}, `{FLIGHTS_PARTITION}` DATE", FLIGHTS_PARTITION)
+
+    def _ensure(self, table: str, columns: str, partition: str) -> None:
+        if self.exists(table):
+            return
+        folder = f"{self.location}/{table}" if self.location else None
+        if folder and path_exists(self.spark, folder):
+            self.spark.sql(
+                f"CREATE TABLE {self.name(table)} ({columns}) USING parquet PARTITIONED BY ({partition}) "
+                f"LOCATION '{folder}'"
+            )
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+            return
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(FLIGHTS_TABLE)} "
-            f"({ddl(FLIGHTS)}, `{FLIGHTS_PARTITION}` DATE) "
-            f"USING parquet PARTITIONED BY ({FLIGHTS_PARTITION})"
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet PARTITIONED BY ({partition})"
         )
 
     def load_flights(self, rows: DataFrame) -> None:

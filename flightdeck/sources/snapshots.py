@@ -99,13 +99,8 @@ def with_run_date(docs: DataFrame, path: Column | None = None) -> DataFrame:
     without such a part gives nulls.
     """
     name = F.col("file_name") if path is None else path
-    kind = F.regexp_extract(name, _FILE_DAY, 1)
-    day = F.regexp_extract(name, _FILE_DAY, 2)
-    return docs.select(
-        "snapshot_id",
-        F.when(day != "", F.try_to_date(day, "yyyy-MM-dd")).alias("file_run_date"),
-        F.when(kind == "dep", F.lit("departure")).when(kind == "arr", F.lit("arrival")).alias("file_direction"),
-    )
+    run_date, direction = _file_day_columns(name)
+    return docs.select("snapshot_id", run_date.alias("file_run_date"), direction.alias("file_direction"))
 
 
 def documents_feed(docs: DataFrame, icao: str) -> DataFrame:
@@ -147,3 +142,40 @@ SELECT snapshot_id,
          WHEN 'dep' THEN 'departure' WHEN 'arr' THEN 'arrival' END AS file_direction
 FROM snapshot_files
 """
+
+
+def _file_day_columns(name: Column) -> tuple[Column, Column]:
+    kind = F.regexp_extract(name, _FILE_DAY, 1)
+    day = F.regexp_extract(name, _FILE_DAY, 2)
+    run_date = F.when(day != "", F.try_to_date(day, "yyyy-MM-dd"))
+    direction = F.when(kind == "dep", F.lit("departure")).when(kind == "arr", F.lit("arrival"))
+    return run_date, direction
+
+
+def read_snapshot_files(spark: SparkSession, root: str, days=None) -> DataFrame:
+    """Raw per-file snapshot documents named ``flights_<dep|arr>_<YYYY-MM-DD>.json``.
+
+    Each file is read whole as one document (``wholetext``), so a file holding
+    one pretty-printed response is never split.  Output is shaped like
+    ``snapshot_files`` without the airport: ``snapshot_id`` (a stable hash of
+    the path), ``file_name``, ``direction`` and ``run_date`` from the name, and
+    ``body``.  ``days`` restricts the files read to those days, by name.
+    With no matching file the result is empty.
+    """
+    from pyspark.errors import AnalysisException
+
+    day_part = "*" if days is None else "{" + ",".join(str(d) for d in days) + "}"
+    pattern = f"{root}/flights_{{dep,arr}}_{day_part}.json"
+    schema = "snapshot_id bigint, file_name string, direction string, run_date date, body string"
+    try:
+        raw = spark.read.text(pattern, wholetext=True)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+    docs = raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
+    run_date, direction = _file_day_columns(F.col("file_name"))
+    return docs.select(
+        F.xxhash64("file_name").alias("snapshot_id"), "file_name", direction.alias("direction"),
+        run_date.alias("run_date"), "body",
+    )

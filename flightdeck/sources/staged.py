@@ -20,13 +20,15 @@ def _empty(spark: SparkSession, dataset: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def read_staged(spark: SparkSession, root: str, dataset: str = "detailed_flights") -> DataFrame:
+def read_staged(spark: SparkSession, root: str, dataset: str = "detailed_flights", days=None) -> DataFrame:
     """Every ``<prefix>_<YYYY-MM-DD>_csv`` folder under ``root`` as text rows.
 
     Columns are bound by header name, not position; ``run_date`` comes from
-    the folder name.  With no folders the result is empty, not an error.
+    the folder name.  ``days`` limits the folders read.  With no folders the
+    result is empty, not an error.
     """
-    pattern = f"{root}/{FOLDER_PREFIX[dataset]}_*_csv"
+    day_part = "*" if days is None else "{" + ",".join(str(d) for d in days) + "}"
+    pattern = f"{root}/{FOLDER_PREFIX[dataset]}_{day_part}_csv"
     try:
         raw = spark.read.options(**READ_OPTIONS).csv(pattern)
     except AnalysisException as exc:

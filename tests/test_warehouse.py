@@ -95,3 +95,36 @@ def test_drop_keeps_backups_and_lists_tables(spark, scratch):
     assert not os.path.exists(local(f"{scratch}/flights"))
     wh.ensure_tables()
     assert wh.flights().count() == 0
+
+
+def test_a_new_catalog_reattaches_existing_tables(spark, scratch):
+    wh = new_warehouse(spark, scratch)
+    wh.load_flights(spark.createDataFrame([flight("1"), flight("2", ts=dt.datetime(2025, 3, 4, 1))], FLIGHTS))
+    again = Warehouse.open(spark, f"t_{uuid.uuid4().hex[:10]}", scratch)
+    again.ensure_tables()
+    assert sorted(r["flight_number"] for r in again.flights().collect()) == ["1", "2"]
+    jobs.merge_flights(again, spark.createDataFrame([flight("3")[:20]], DETAIL_DDL))
+    assert again.flights().count() == 3
+
+
+def test_read_snapshot_files_by_name_and_day(spark, scratch):
+    import json
+
+    from flightdeck.sources.snapshots import explode_records, read_snapshot_files
+
+    folder = local(scratch)
+    os.makedirs(folder, exist_ok=True)
+    # Made-up API responses, pretty-printed over several lines like saved files.
+    docs = {"flights_dep_2025-03-01.json": {"data": [{"flight": {"number": "1"}}, {"flight": {"number": "2"}}]},
+            "flights_arr_2025-03-01.json": {"data": []},
+            "flights_arr_2025-03-02.json": {"data": [{"flight": {"number": "3"}}]}}
+    for name, doc in docs.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            json.dump(doc, fh, indent=2)
+    files = read_snapshot_files(spark, scratch)
+    assert sorted((r["direction"], str(r["run_date"])) for r in files.collect()) == [
+        ("arrival", "2025-03-01"), ("arrival", "2025-03-02"), ("departure", "2025-03-01")]
+    numbers = sorted(r["flight"]["number"] for r in explode_records(files).collect())
+    assert numbers == ["1", "2", "3"]
+    assert read_snapshot_files(spark, scratch, days=["2025-03-02"]).count() == 1
+    assert read_snapshot_files(spark, f"{scratch}/none").count() == 0
