@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions import date_and_hour as time_parts
 from flightdeck.functions import duck_sql as _q
-from flightdeck.operators import casting, enrich, feed, merge, movements, quality, traffic
+from flightdeck.operators import casting, enrich, feed, merge, movements, quality, reports, traffic
 from flightdeck.plans import jobs
 from flightdeck.plans.views import query_views as run_sql
 from flightdeck.plans.warehouse import Warehouse
@@ -465,6 +465,17 @@ WHERE f.direction = 'departure' GROUP BY ALL
 """
 
 
+def country_traffic(spark, root):
+    """Movements per flight date, direction and arrival country, after enriching every date."""
+    wh = warehouse(spark, "country_traffic", flights=True, root=root)
+    return reports.country_traffic(jobs.enrich_all_days(wh, country_map(spark, root)))
+
+
+def hourly_delays(spark, root):
+    """Movements and own-side delays per UTC date, hour and direction of the loaded flights."""
+    return reports.hourly_delays(table(spark, root, "flights_loaded"))
+
+
 # Streams -----------------------------------------------------------------------
 
 
