@@ -20,7 +20,6 @@ def spark():
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.codegen.hugeMethodLimit", "8000")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
