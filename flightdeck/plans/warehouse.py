@@ -36,6 +36,10 @@ MAX_TOUCHED_PARTITIONS = 100_000
 
 BACKUP_NAME = re.compile(r"_backup_\d{4}_\d{2}_\d{2}$")
 
+#: Tables declare dynamic partition overwrite themselves, so a rewrite never
+#: depends on (or changes) the session's setting.
+DYNAMIC_OVERWRITE = "OPTIONS ('partitionOverwriteMode' = 'dynamic')"
+
 
 class BackupError(RuntimeError):
     """A backup that cannot be made or that holds no rows."""
@@ -92,13 +96,14 @@ class Warehouse:
         folder = f"{self.location}/{table}" if self.location else None
         if folder and path_exists(self.spark, folder):
             self.spark.sql(
-                f"CREATE TABLE {self.name(table)} ({columns}) USING parquet PARTITIONED BY ({partition}) "
-                f"LOCATION '{folder}'"
+                f"CREATE TABLE {self.name(table)} ({columns}) USING parquet {DYNAMIC_OVERWRITE} "
+                f"PARTITIONED BY ({partition}) LOCATION '{folder}'"
             )
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
             return
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet PARTITIONED BY ({partition})"
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet {DYNAMIC_OVERWRITE} "
+            f"PARTITIONED BY ({partition})"
         )
 
     def load_flights(self, rows: DataFrame) -> None:
@@ -119,14 +124,19 @@ class Warehouse:
         ``insertInto`` binds by position, so the table's column order is
         selected first.  A ``rebalance`` hint on the partition columns lets
         AQE write about one file per partition, splitting a skewed one, instead
-        of one file per task and partition.  The session setting is used (a writer option would
-        wipe other partitions of a catalog table) and restored afterwards.
+        of one file per task and partition.  Tables made here declare dynamic
+        overwrite as a table option; for any other table the session setting
+        is switched for the write (a writer option would be ignored by
+        ``insertInto`` and wipe the other partitions).
         """
         columns = self.read(table).columns
         parts = [c.name for c in self.spark.catalog.listColumns(self.name(table)) if c.isPartition]
         out = rows.select(*columns)
         if parts:
             out = out.hint("rebalance", *parts)
+        if self._declares_dynamic_overwrite(table):
+            out.write.insertInto(self.name(table), overwrite=True)
+            return
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(key)
         self.spark.conf.set(key, "dynamic")
@@ -135,6 +145,12 @@ class Warehouse:
         finally:
             self.spark.conf.set(key, previous)
 
+    def _declares_dynamic_overwrite(self, table: str) -> bool:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where(
+            F.col("col_name") == "Storage Properties"
+        ).collect()
+        return any("partitionOverwriteMode=dynamic" in (r["data_type"] or "") for r in rows)
+
     def write_flights(self, rows: DataFrame) -> None:
         """Rewrite the day folders of flights that ``rows`` (21 columns) cover."""
         rows = rows.select(*FLIGHT_COLUMNS).withColumn(FLIGHTS_PARTITION, F.to_date("scheduled_datetime"))

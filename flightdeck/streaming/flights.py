@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.operators.merge import replay_batches
 from flightdeck.operators.movements import typed_movements
-from flightdeck.plans.warehouse import Warehouse, touched_days
+from flightdeck.plans.warehouse import DYNAMIC_OVERWRITE, Warehouse, touched_days
 from flightdeck.schemas import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHTS, FLIGHTS_PARTITION, UPDATED_COLUMNS, ddl
 from flightdeck.streaming.common import run_available
 
@@ -28,7 +28,7 @@ def ensure_table(wh: Warehouse, initial: DataFrame | None = None) -> None:
         return
     wh.spark.sql(
         f"CREATE TABLE {wh.name(TABLE)} ({ddl(FLIGHTS)}, `{SOURCE_RUN}` DATE, `{FLIGHTS_PARTITION}` DATE) "
-        f"USING parquet PARTITIONED BY ({FLIGHTS_PARTITION})"
+        f"USING parquet {DYNAMIC_OVERWRITE} PARTITIONED BY ({FLIGHTS_PARTITION})"
     )
     if initial is not None:
         rows = initial.select(*FLIGHT_COLUMNS).withColumn(SOURCE_RUN, F.lit(None).cast("date"))

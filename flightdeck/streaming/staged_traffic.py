@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.operators.casting import cast_traffic
 from flightdeck.operators.traffic import latest_buckets
-from flightdeck.plans.warehouse import Warehouse, touched_days
+from flightdeck.plans.warehouse import DYNAMIC_OVERWRITE, Warehouse, touched_days
 from flightdeck.schemas import TRAFFIC_COLUMNS, TRAFFIC_KEY
 from flightdeck.streaming.common import run_available
 
@@ -26,7 +26,7 @@ def ensure_table(wh: Warehouse, initial: DataFrame | None = None) -> None:
         return
     wh.spark.sql(
         f"CREATE TABLE {wh.name(TABLE)} (hour INT, operation_type STRING, flights_count INT, "
-        f"`{SOURCE_RUN}` DATE, date DATE) USING parquet PARTITIONED BY (date)"
+        f"`{SOURCE_RUN}` DATE, date DATE) USING parquet {DYNAMIC_OVERWRITE} PARTITIONED BY (date)"
     )
     if initial is not None:
         wh.overwrite_partitions(TABLE, initial.select(*TRAFFIC_COLUMNS).withColumn(SOURCE_RUN, F.lit(None).cast("date")))

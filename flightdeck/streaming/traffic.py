@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.operators.feed import airport_feed
 from flightdeck.operators.traffic import BUCKET, hourly_buckets
-from flightdeck.plans.warehouse import Warehouse, touched_days
+from flightdeck.plans.warehouse import DYNAMIC_OVERWRITE, Warehouse, touched_days
 from flightdeck.streaming.common import run_available
 
 TABLE = "hourly_traffic_by_run"
@@ -22,7 +22,7 @@ TABLE = "hourly_traffic_by_run"
 def ensure_table(wh: Warehouse) -> None:
     wh.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {wh.name(TABLE)} (date DATE, hour INT, operation_type STRING, "
-        f"flights_count BIGINT, run_date DATE) USING parquet PARTITIONED BY (run_date)"
+        f"flights_count BIGINT, run_date DATE) USING parquet {DYNAMIC_OVERWRITE} PARTITIONED BY (run_date)"
     )
 
 

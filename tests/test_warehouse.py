@@ -128,3 +128,23 @@ def test_read_snapshot_files_by_name_and_day(spark, scratch):
     assert numbers == ["1", "2", "3"]
     assert read_snapshot_files(spark, scratch, days=["2025-03-02"]).count() == 1
     assert read_snapshot_files(spark, f"{scratch}/none").count() == 0
+
+
+def test_rewrites_keep_other_partitions_whatever_the_session_setting(spark, scratch):
+    wh = new_warehouse(spark, scratch)
+    wh.ensure_tables()
+    spark.sql(f"CREATE TABLE {wh.name('plain')} (v INT, p INT) USING parquet PARTITIONED BY (p)")
+    key = "spark.sql.sources.partitionOverwriteMode"
+    assert spark.conf.get(key).lower() == "static"
+    for table in ("plain", "hourly_traffic"):
+        if table == "plain":
+            first, second = [(1, 1), (2, 2)], [(9, 2)]
+            ddl = "v int, p int"
+        else:
+            first = [(dt.date(2025, 3, 1), 1, "arrival", 1), (dt.date(2025, 3, 2), 1, "arrival", 2)]
+            second = [(dt.date(2025, 3, 2), 1, "arrival", 9)]
+            ddl = "date date, hour int, operation_type string, flights_count int"
+        wh.overwrite_partitions(table, spark.createDataFrame(first, ddl))
+        wh.overwrite_partitions(table, spark.createDataFrame(second, ddl))
+        assert wh.read(table).count() == 2
+    assert spark.conf.get(key).lower() == "static"
