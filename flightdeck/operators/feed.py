@@ -166,10 +166,6 @@ def flight_details(feed: DataFrame, keep: tuple[str, ...] = ("run_date",)) -> Da
     )
 
 
-def record_columns() -> list[Column]:
-    """The nested record fields, for rebuilding a record struct."""
-    return [F.col(c) for c in RECORD_FIELDS]
-
 
 # Reference SQL (DuckDB, hub airport) -------------------------------------------
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions import duck_sql as _q
 
-from flightdeck.schemas import DETAIL_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY, TRAFFIC_COLUMNS, TRAFFIC_KEY, UPDATED_COLUMNS
+from flightdeck.schemas import FLIGHT_COLUMNS, FLIGHT_KEY, TRAFFIC_COLUMNS, TRAFFIC_KEY, UPDATED_COLUMNS
 
 _IN_BATCH = "_in_batch"
 _MATCHED = "_matched"
@@ -104,10 +104,6 @@ def update_from(target: DataFrame, patch: DataFrame, key, columns) -> DataFrame:
     )
 
 
-def detail_columns():
-    """The 20 flight columns in table order."""
-    return list(DETAIL_COLUMNS)
-
 
 # Reference SQL (DuckDB) ----------------------------------------------------------
 

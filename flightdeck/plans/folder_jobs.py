@@ -27,11 +27,10 @@ from flightdeck.plans import jobs
 from flightdeck.plans.views import query_views as run_sql
 from flightdeck.plans.warehouse import Warehouse
 from flightdeck.plans.workspace import new_folder
-from flightdeck.schemas import DETAIL_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHTS_TABLE, RECORD_FIELDS, TRAFFIC_TABLE
+from flightdeck.schemas import DETAIL_COLUMNS, FLIGHTS_TABLE, RECORD_FIELDS, TRAFFIC_TABLE
 from flightdeck.sinks.json_archive import land_snapshots as write_archive
 from flightdeck.sources import snapshots
 from flightdeck.sources.airports import read_airports as read_airport_list
-from flightdeck.sources.staged import read_staged as read_staged_folders
 
 
 # Inputs and parameters -------------------------------------------------------

@@ -230,9 +230,12 @@ def staged_details(spark, root: str) -> DataFrame:
 # Backfill --------------------------------------------------------------------
 
 
-def _chunk_flights(wh: Warehouse, feed: DataFrame, country_map: DataFrame, days: list) -> DataFrame:
+def _chunk_flights(wh: Warehouse, feed: DataFrame, country_map: DataFrame, days: list) -> tuple[DataFrame, DataFrame]:
     """The flights rows of every day folder a chunk of daily runs changes.
 
+    Returns those rows and the persisted per-key summary they were built from
+    (the caller unpersists it after writing).
+
     Equal to running ``daily_run`` for each day in ``days`` in order, computed
     at once.  A key's row after run D is the winner of its latest run date
     up to D (or its stored row before its first run), so the country a row
