@@ -188,11 +188,14 @@ def daily_run(
 
     The day's feed is archived as JSON (if ``archive_root`` is given), counted
     into hourly traffic, upserted into flights, and then every flight of that
-    flight date gets its arrival country.  In strict mode bad text fails the
-    run before anything is written.  Rerunning the same day changes nothing.
+    flight date gets its arrival country.  The upsert and the enrichment are
+    computed together and written as one rewrite of the day folders they
+    touch.  In strict mode bad text fails the run before anything is written.
+    Rerunning the same day changes nothing.
     """
     day = _as_date(day)
     wh.ensure_tables()
+    wh.ensure_column(FLIGHTS_TABLE, "arrival_country", "string")
     feed = airport_feed(records, icao).where(F.col("run_date") == F.lit(day)).persist()
     try:
         if strict:
@@ -201,10 +204,12 @@ def daily_run(
             land_snapshots(feed, archive_root)
         buckets = hourly_buckets(feed).select(*TRAFFIC_KEY, "flights_count")
         merge_traffic(wh, buckets)
-        merge_flights(wh, replay_batches(typed_feed_rows(flight_details(feed), strict=False)))
+        flights, summary = flights_after_runs(wh, feed, country_map, [day])
+        wh.write_flights(flights)
+        summary.unpersist()
     finally:
         feed.unpersist()
-    return enrich_day(wh, country_map, day)
+    return wh.flights()
 
 
 def stage_daily_csv(records: DataFrame, icao: str, day, root: str) -> dict[str, str]:
@@ -230,7 +235,7 @@ def staged_details(spark, root: str) -> DataFrame:
 # Backfill --------------------------------------------------------------------
 
 
-def _chunk_flights(wh: Warehouse, feed: DataFrame, country_map: DataFrame, days: list) -> tuple[DataFrame, DataFrame]:
+def flights_after_runs(wh: Warehouse, feed: DataFrame, country_map: DataFrame, days: list) -> tuple[DataFrame, DataFrame]:
     """The flights rows of every day folder a chunk of daily runs changes.
 
     Returns those rows and the persisted per-key summary they were built from
@@ -346,7 +351,7 @@ def backfill_days(
                 traffic_days = touched_days(buckets, F.col("date"))
                 traffic = upsert_traffic(wh.traffic_slice(traffic_days), buckets)
                 traffic.write.mode("overwrite").parquet(f"{folder}/traffic")
-                flights, summary = _chunk_flights(wh, feed, country_map, days)
+                flights, summary = flights_after_runs(wh, feed, country_map, days)
                 flights.write.mode("overwrite").parquet(f"{folder}/flights")
                 summary.unpersist()
             finally:

@@ -71,6 +71,19 @@ def test_golden_two_day_run(spark, scratch):
     assert sorted(map(repr, wh.flights().collect())) == before
 
 
+def test_daily_run_equals_its_literal_steps(spark, scratch):
+    recs, countries = random_records(spark, 21), golden_airports(spark)
+    days = sorted(r[0] for r in recs.select("run_date").distinct().collect())
+    one, two = warehouse(spark, f"{scratch}-a"), warehouse(spark, f"{scratch}-b")
+    loaded_start(spark, one)
+    loaded_start(spark, two)
+    for day in days:
+        jobs.daily_run(one, recs, countries, HUB, day, strict=False)
+        literal_daily_run(two, recs, countries, day)
+        assert sorted(map(repr, one.flights().collect())) == sorted(map(repr, two.flights().collect()))
+    assert traffic_of(one) == traffic_of(two)
+
+
 def test_strict_daily_run_fails_before_writing(spark, scratch):
     wh = warehouse(spark, scratch)
     recs = records_frame(spark, [record(D15, "dep", "0101", "2024-01-15T06:10:00Z", delay=None),
@@ -111,6 +124,18 @@ def loaded_start(spark, wh):
                                           "date date, hour int, operation_type string, flights_count int"))
 
 
+def literal_daily_run(wh, recs, countries, day):
+    """The daily run as its separate steps: count, upsert, then enrich the day."""
+    from flightdeck.operators.feed import airport_feed, flight_details
+    from flightdeck.operators.merge import replay_batches
+    from flightdeck.operators.traffic import hourly_buckets
+
+    feed = airport_feed(recs, HUB).where(F.col("run_date") == F.lit(day))
+    jobs.merge_traffic(wh, hourly_buckets(feed).select("date", "hour", "operation_type", "flights_count"))
+    jobs.merge_flights(wh, replay_batches(jobs.typed_feed_rows(flight_details(feed), strict=False)))
+    jobs.enrich_day(wh, countries, day)
+
+
 @pytest.mark.parametrize("seed, step", [(1, 1), (2, 2), (3, 31)])
 def test_backfill_equals_daily_runs_in_order(spark, scratch, seed, step):
     recs, countries = random_records(spark, seed), golden_airports(spark)
@@ -118,7 +143,7 @@ def test_backfill_equals_daily_runs_in_order(spark, scratch, seed, step):
     loaded_start(spark, looped)
     days = sorted(r[0] for r in recs.select("run_date").distinct().collect())
     for day in days:
-        jobs.daily_run(looped, recs, countries, HUB, day, strict=False)
+        literal_daily_run(looped, recs, countries, day)
     filled = warehouse(spark, f"{scratch}-fill")
     loaded_start(spark, filled)
     jobs.backfill_days(filled, recs, countries, HUB, days_per_step=step)
