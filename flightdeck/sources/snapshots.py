@@ -63,7 +63,12 @@ def explode_records(docs: DataFrame, keep=("snapshot_id",), with_position: bool
     fields in the raw record shape.  A delay given as integer text becomes that
     integer; other non-integer delays are null.
     """
-    parsed = parse_documents(docs).where(F.col("reject_reason").isNull())
+    return explode_parsed(parse_documents(docs), keep, with_position)
+
+
+def explode_parsed(parsed: DataFrame, keep=("snapshot_id",), with_position: bool = True) -> DataFrame:
+    """``explode_records`` over documents already parsed by ``parse_documents``."""
+    parsed = parsed.where(F.col("reject_reason").isNull())
     gen = F.posexplode("_doc.data").alias("position", "_r") if with_position else F.explode("_doc.data").alias("_r")
     exploded = parsed.select(*[F.col(c) for c in keep], gen)
     position = [F.col("position").cast("int").alias("position")] if with_position else []
@@ -87,7 +92,12 @@ def ingest_snapshot_documents(docs: DataFrame, strict: bool = False) -> DataFram
 
 def rejected_documents(docs: DataFrame) -> DataFrame:
     """Broken documents with ``snapshot_id``, ``file_name`` and ``reason``."""
-    return parse_documents(docs).where(F.col("reject_reason").isNotNull()).select(
+    return rejected_parsed(parse_documents(docs))
+
+
+def rejected_parsed(parsed: DataFrame) -> DataFrame:
+    """``rejected_documents`` over documents already parsed by ``parse_documents``."""
+    return parsed.where(F.col("reject_reason").isNotNull()).select(
         "snapshot_id", "file_name", F.col("reject_reason").alias("reason")
     )
 

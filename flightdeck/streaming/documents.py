@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.sources.snapshots import DOCUMENT_COLUMNS, explode_records, rejected_documents
+from flightdeck.sources.snapshots import DOCUMENT_COLUMNS, explode_parsed, parse_documents, rejected_parsed
 from flightdeck.streaming.common import run_available
 
 
 def write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    batch = batch.persist()
+    """Parse the batch's bodies once; write its records and its rejected documents."""
+    parsed = parse_documents(batch).persist()
     try:
         for name, rows in (
-            ("records", explode_records(batch, keep=DOCUMENT_COLUMNS, with_position=False)),
-            ("rejected", rejected_documents(batch)),
+            ("records", explode_parsed(parsed, keep=DOCUMENT_COLUMNS, with_position=False)),
+            ("rejected", rejected_parsed(parsed)),
         ):
             (
                 rows.withColumn("batch_id", F.lit(batch_id))
@@ -29,7 +30,7 @@ def write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
                 .parquet(f"{root}/{name}")
             )
     finally:
-        batch.unpersist()
+        parsed.unpersist()
 
 
 def stream_ingest_snapshot_documents(spark: SparkSession, docs: DataFrame, root: str, checkpoint: str) -> DataFrame:
