@@ -2,8 +2,10 @@
 
 Records are grouped into pages of about ``page_size`` records, like the API's
 own pages, so no single document (and no single task) has to hold a whole
-day of a busy airport.  A page is chosen by a hash of the row, so a retried
-task rebuilds the very same pages.
+day of a busy airport.  A record's page comes from its position id
+(``monotonically_increasing_id``), not from its content, so even a record
+repeated millions of times is spread over many pages; over the same input
+splits a retried task assigns the same ids again.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ def archive_documents(feed: DataFrame, page_size: int = PAGE_SIZE, both_directio
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(page_size))).cast("long").alias("_pages")
     )
     sized = join_small(feed, sizes, on=["run_date", "direction"], how="inner")
-    page = F.pmod(F.xxhash64(*[F.col(c) for c in feed.columns]), F.col("_pages"))
+    page = F.pmod(F.monotonically_increasing_id(), F.col("_pages"))
     record = F.struct(*[F.col(c) for c in RECORD_FIELDS])
     docs = sized.groupBy("run_date", "direction", page.alias("_page")).agg(
         F.collect_list(record).alias("data")

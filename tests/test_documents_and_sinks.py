@@ -146,3 +146,11 @@ def test_bulk_staging_writes_one_folder_per_day(spark, scratch):
     back = read_staged(spark, scratch)
     expected = details.select("run_date", *[F.col(c).cast("string") for c in details.columns if c != "run_date"])
     assert sorted(map(repr, back.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_archive_pages_spread_exact_copies(spark):
+    copies = [record("2025-03-01", "dep", "0101", "2025-03-01T06:10:00Z")] * 500
+    hub_feed = airport_feed(records_frame(spark, copies).repartition(3), HUB)
+    pages = archive_documents(hub_feed, page_size=50).collect()
+    sizes = sorted(len(p["data"]) for p in pages if p["direction"] == "departure")
+    assert sum(sizes) == 500 and max(sizes) <= 100
