@@ -215,9 +215,10 @@ class Warehouse:
             raise BackupError(f"{table} has no rows; no backup made")
         parts = [c.name for c in self.spark.catalog.listColumns(self.name(table)) if c.isPartition]
         partitioned = f"PARTITIONED BY ({', '.join(parts)})" if parts else ""
+        hint = f"/*+ REBALANCE({', '.join(parts)}) */" if parts else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(name)} USING parquet {partitioned} "
-            f"AS SELECT * FROM {self.name(table)}"
+            f"AS SELECT {hint} * FROM {self.name(table)}"
         )
         return name
 
