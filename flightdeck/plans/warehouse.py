@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from flightdeck.plans.workspace import path_exists
 from flightdeck.schemas import (
     FLIGHT_COLUMNS,
+    FLIGHT_KEY,
     FLIGHTS,
     FLIGHTS_PARTITION,
     FLIGHTS_TABLE,
@@ -48,16 +49,24 @@ class BackupError(RuntimeError):
 class Warehouse:
     """A Spark database holding the hourly traffic and flights tables."""
 
-    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None, flight_buckets: int = 0):
         self.spark = spark
         self.database = database
         self.location = location
+        self.flight_buckets = flight_buckets
 
     @classmethod
-    def open(cls, spark: SparkSession, database: str, location: str) -> "Warehouse":
-        """Create the database at ``location`` if missing and return it."""
+    def open(cls, spark: SparkSession, database: str, location: str, flight_buckets: int = 0) -> "Warehouse":
+        """Create the database at ``location`` if missing and return it.
+
+        ``flight_buckets`` > 0 also buckets new flights tables by their key:
+        merges then read the touched day folders already partitioned by key
+        and only the batch is shuffled.  It pays off for large tables (each
+        day folder holds one file per bucket); small per-airport tables are
+        better left unbucketed, the default.
+        """
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
-        return cls(spark, database, location)
+        return cls(spark, database, location, flight_buckets)
 
     # names and reads -------------------------------------------------------
 
@@ -88,23 +97,21 @@ class Warehouse:
         folder as it is, and its partitions are recovered.
         """
         self._ensure(TRAFFIC_TABLE, ddl(TRAFFIC), TRAFFIC_PARTITION)
-        self._ensure(FLIGHTS_TABLE, f"{ddl(FLIGHTS)}, `{FLIGHTS_PARTITION}` DATE", FLIGHTS_PARTITION)
+        buckets = ""
+        if self.flight_buckets:
+            buckets = f"CLUSTERED BY ({', '.join(FLIGHT_KEY)}) INTO {int(self.flight_buckets)} BUCKETS"
+        self._ensure(FLIGHTS_TABLE, f"{ddl(FLIGHTS)}, `{FLIGHTS_PARTITION}` DATE", FLIGHTS_PARTITION, buckets)
 
-    def _ensure(self, table: str, columns: str, partition: str) -> None:
+    def _ensure(self, table: str, columns: str, partition: str, buckets: str = "") -> None:
         if self.exists(table):
             return
+        layout = f"USING parquet {DYNAMIC_OVERWRITE} PARTITIONED BY ({partition}) {buckets}"
         folder = f"{self.location}/{table}" if self.location else None
         if folder and path_exists(self.spark, folder):
-            self.spark.sql(
-                f"CREATE TABLE {self.name(table)} ({columns}) USING parquet {DYNAMIC_OVERWRITE} "
-                f"PARTITIONED BY ({partition}) LOCATION '{folder}'"
-            )
+            self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) {layout} LOCATION '{folder}'")
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
             return
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet {DYNAMIC_OVERWRITE} "
-            f"PARTITIONED BY ({partition})"
-        )
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) {layout}")
 
     def load_flights(self, rows: DataFrame) -> None:
         """Write existing flights rows (21 columns) into the flights table."""

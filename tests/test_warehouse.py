@@ -148,3 +148,23 @@ def test_rewrites_keep_other_partitions_whatever_the_session_setting(spark, scra
         wh.overwrite_partitions(table, spark.createDataFrame(second, ddl))
         assert wh.read(table).count() == 2
     assert spark.conf.get(key).lower() == "static"
+
+
+def test_bucketed_flights_merge_without_shuffling_the_table(spark, scratch):
+    from flightdeck.operators.merge import upsert_flights
+
+    wh = Warehouse.open(spark, f"t_{uuid.uuid4().hex[:10]}", scratch, flight_buckets=4)
+    wh.load_flights(spark.createDataFrame([flight(str(i), ts=dt.datetime(2025, 3, 1 + i % 3, 6)) for i in range(30)], FLIGHTS))
+    batch = spark.createDataFrame([flight("1", status="landed", ts=dt.datetime(2025, 3, 2, 6))[:20],
+                                   flight("99", ts=dt.datetime(2025, 3, 2, 6))[:20]], DETAIL_DDL)
+    merged = upsert_flights(wh.flights_slice([dt.date(2025, 3, 2)]), batch)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+    plain = Warehouse.open(spark, f"t_{uuid.uuid4().hex[:10]}", f"{scratch}-plain")
+    plain.load_flights(wh.flights())
+    plain_plan = upsert_flights(plain.flights_slice([dt.date(2025, 3, 2)]), batch)._jdf.queryExecution().executedPlan().toString()
+    assert plain_plan.count("Exchange hashpartitioning") == 2
+    jobs.merge_flights(wh, batch)
+    got = {r["flight_number"]: r["flight_status"] for r in wh.flights().collect()}
+    assert len(got) == 31 and got["1"] == "landed" and got["99"] is None
