@@ -8,6 +8,7 @@ again.  The day and the airport are always arguments: nothing reads a clock.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -342,7 +343,8 @@ def backfill_days(
             continue
         folder = done.get((first, last, "staged"))
         if folder is None:
-            folder = f"{wh.location}/_backfill/{icao}-{first.isoformat()}-{last.isoformat()}"
+            attempt = uuid.uuid4().hex[:12]
+            folder = f"{wh.location}/_backfill/{icao}-{first.isoformat()}-{last.isoformat()}-{attempt}"
             feed = airport_feed(records, icao).where(F.col("run_date").isin(days)).persist()
             try:
                 if archive_root is not None:
@@ -350,9 +352,9 @@ def backfill_days(
                 buckets = latest_buckets(hourly_buckets(feed))
                 traffic_days = touched_days(buckets, F.col("date"))
                 traffic = upsert_traffic(wh.traffic_slice(traffic_days), buckets)
-                traffic.write.mode("overwrite").parquet(f"{folder}/traffic")
+                traffic.write.parquet(f"{folder}/traffic")
                 flights, summary = flights_after_runs(wh, feed, country_map, days)
-                flights.write.mode("overwrite").parquet(f"{folder}/flights")
+                flights.write.parquet(f"{folder}/flights")
                 summary.unpersist()
             finally:
                 feed.unpersist()
