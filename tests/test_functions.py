@@ -27,6 +27,9 @@ TIMES = [
     ("2025-03-01 10:00:00", None),
     ("2025-03-01", None),
     ("2025-03-01T10:00:00+2:00", None),
+    ("2025-03-01T10:00:00+18:00", dt.datetime(2025, 2, 28, 16, 0)),
+    ("2025-03-01T10:00:00+18:01", None),
+    ("2025-03-01T10:00:00-19:00", None),
     (None, None),
 ]
 
