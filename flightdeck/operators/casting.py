@@ -61,18 +61,20 @@ def first_uncastable(cleaned: DataFrame, names=CASTABLE):
     return row[0]["_column"], row[0][row[0]["_column"]]
 
 
-def cast_flights(rows: DataFrame, strict: bool = True, keep: tuple[str, ...] = ("run_date",)) -> DataFrame:
+def cast_flights(
+    rows: DataFrame, strict: bool = True, keep: tuple[str, ...] = ("run_date",), checked=CASTABLE
+) -> DataFrame:
     """Type the twenty flight columns of staged or feed rows.
 
     Text columns are trimmed and empty text becomes null; ``flight_date`` is a
     date, the five times are UTC ``timestamp_ntz`` and the delays ``int``
     (decimals rounded down).  ``flight_number`` stays text, so ``0117`` keeps
-    its zero.  In strict mode a present value that does not cast raises
-    ``UncastableValueError`` naming the column and the text.
+    its zero.  In strict mode a present value of a ``checked`` column that
+    does not cast raises ``UncastableValueError`` naming the column and text.
     """
     cleaned = _cleaned(rows, DETAIL_COLUMNS, keep)
     if strict:
-        found = first_uncastable(cleaned)
+        found = first_uncastable(cleaned, checked)
         if found:
             raise UncastableValueError(f"column {found[0]!r} has text that does not cast: {found[1]!r}")
     return cleaned.select(*[F.col(c) for c in keep], *[_typed(c, F.col(c)).alias(c) for c in DETAIL_COLUMNS])

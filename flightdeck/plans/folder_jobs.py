@@ -276,12 +276,10 @@ def reload_flights(spark, root):
 def reload_flights_from_documents(spark, root):
     """Flights table rebuilt from the hub's raw JSON snapshot documents."""
     docs = table(spark, root, "snapshot_files")
-    icao = hub_icao(spark, root)
     wh = warehouse(spark, "reload_flights_from_documents", flights=True, root=root)
-    snapshots.rejected_documents(docs.where(F.col("airport_icao") == icao)).write.mode("overwrite").parquet(
-        f"{wh.location}/_rejected_documents"
+    return jobs.reload_flights_from_documents(
+        wh, docs, hub_icao(spark, root), quarantine=f"{wh.location}/_rejected_documents", strict=False
     )
-    return jobs.reload_flights_from_feed(wh, snapshots.documents_feed(docs, icao), strict=False)
 
 
 def multi_airport_reload_flights(spark, root):

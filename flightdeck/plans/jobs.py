@@ -33,6 +33,7 @@ from flightdeck.schemas import (
 )
 from flightdeck.sinks.csv import write_staged
 from flightdeck.sinks.json_archive import land_snapshots
+from flightdeck.sources.snapshots import documents_feed, rejected_documents
 from flightdeck.sources.staged import read_staged
 
 
@@ -118,10 +119,21 @@ def reload_flights(wh: Warehouse, records: DataFrame, icao: str, strict: bool =
     return wh.flights()
 
 
-def reload_flights_from_feed(wh: Warehouse, feed: DataFrame, strict: bool = True) -> DataFrame:
-    """Same as ``reload_flights`` for a feed built elsewhere (e.g. from documents)."""
+def reload_flights_from_documents(
+    wh: Warehouse, docs: DataFrame, icao: str, quarantine: str, strict: bool = True
+) -> DataFrame:
+    """Rebuild an airport's flights from its raw snapshot documents.
+
+    A record's direction is its document's.  Rejected documents are written
+    with their reason to ``quarantine`` and add nothing; a document fetched
+    twice adds nothing new.  In strict mode an unparsable key time fails the
+    job before anything is written.
+    """
     wh.ensure_tables()
-    merge_flights(wh, replay_batches(typed_feed_rows(flight_details(feed), strict)))
+    details = flight_details(documents_feed(docs, icao))
+    typed = drop_null_keys(cast_flights(details, strict=strict, checked=("scheduled_datetime",)))
+    rejected_documents(docs.where(F.col("airport_icao") == icao)).write.parquet(quarantine)
+    merge_flights(wh, replay_batches(typed))
     return wh.flights()
 
 

@@ -193,3 +193,27 @@ def test_reload_and_reenrich_restores_countries_only_through_the_map(spark, scra
     got = jobs.reload_and_reenrich(wh, recs, countries, HUB, strict=False).collect()
     assert all(r["arrival_country"] != "OLD" and r["arrival_country"] != "KEEP" for r in got)
     assert not any(r["flight_number"] in ("0777", "0778") for r in got)
+
+
+def test_reload_from_documents_quarantines_and_strict_checks_only_the_key(spark, scratch):
+    import json
+
+    from flightdeck.sources.snapshots import UNPARSABLE
+
+    # Made-up API responses: one good, one truncated, one with a junk delay and one with a junk key time.
+    good = {"flight_date": "2025-03-01", "departure": {"icao": HUB, "scheduled": "2025-03-01T06:10:00Z", "delay": "x"},
+            "arrival": {"iata": "A01"}, "flight": {"number": "0101"}}
+    junk_key = {"flight_date": "2025-03-01", "departure": {"icao": HUB, "scheduled": "TBA"}, "flight": {"number": "0102"}}
+    ddl = "snapshot_id bigint, file_name string, direction string, airport_icao string, run_date date, body string"
+    day = dt.date(2025, 3, 1)
+    rows = [(1, "a", "departure", HUB, day, json.dumps({"data": [good, good]})),
+            (2, "b", "departure", HUB, day, '{"data": [')]
+    wh = warehouse(spark, scratch)
+    got = jobs.reload_flights_from_documents(wh, spark.createDataFrame(rows, ddl), HUB, f"{scratch}/q").collect()
+    assert [r["flight_number"] for r in got] == ["0101"] and got[0]["dep_delay"] is None
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/q").collect()] == [(2, "b", UNPARSABLE)]
+    bad = rows + [(3, "c", "departure", HUB, day, json.dumps({"data": [junk_key]}))]
+    other = warehouse(spark, f"{scratch}-2")
+    with pytest.raises(UncastableValueError, match="TBA"):
+        jobs.reload_flights_from_documents(other, spark.createDataFrame(bad, ddl), HUB, f"{scratch}/q2")
+    assert other.flights().count() == 0
