@@ -189,3 +189,21 @@ def read_snapshot_files(spark: SparkSession, root: str, days=None) -> DataFrame:
         F.xxhash64("file_name").alias("snapshot_id"), "file_name", direction.alias("direction"),
         run_date.alias("run_date"), "body",
     )
+
+
+def stream_snapshot_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """``read_snapshot_files`` as a stream: each new document file is one row.
+
+    Files are read whole; only names of the form ``flights_<dep|arr>_*.json``
+    are picked up.
+    """
+    reader = spark.readStream.format("text").option("wholetext", "true").option("pathGlobFilter", "flights_*_*.json")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    raw = reader.load(root)
+    docs = raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
+    run_date, direction = _file_day_columns(F.col("file_name"))
+    return docs.select(
+        F.xxhash64("file_name").alias("snapshot_id"), "file_name", direction.alias("direction"),
+        run_date.alias("run_date"), "body",
+    )

@@ -115,3 +115,33 @@ def test_stream_documents_once_each(spark, scratch):
     assert sorted(map(repr, got.select(*expected.columns).collect())) == sorted(map(repr, expected.collect()))
     rejected = spark.read.parquet(f"{out}/rejected").select("snapshot_id").collect()
     assert sorted(r[0] for r in rejected) == [3, 4, 6]
+
+
+def test_document_files_stream_in_as_they_land(spark, scratch):
+    import json
+
+    from flightdeck.sources.snapshots import read_snapshot_files, stream_snapshot_files
+
+    folder = local(f"{scratch}/landing")
+    os.makedirs(folder)
+    # Made-up API responses saved as pretty-printed files, one per direction and day.
+    first = {"flights_dep_2025-03-01.json": {"data": [{"flight": {"number": "1"}}]},
+             "flights_arr_2025-03-01.json": {"error": {"code": "x"}}}
+    later = {"flights_dep_2025-03-02.json": {"data": [{"flight": {"number": "2"}}, {"flight": {"number": "3"}}]},
+             "notes.txt": {"data": []}}
+
+    def land(files):
+        for name, doc in files.items():
+            with open(os.path.join(folder, name), "w") as fh:
+                json.dump(doc, fh, indent=2)
+
+    out, checkpoint = f"{scratch}/out", f"{scratch}/ckpt"
+    land(first)
+    documents.stream_ingest_snapshot_documents(
+        spark, stream_snapshot_files(spark, f"{scratch}/landing").withColumn("airport_icao", F.lit(HUB)), out, checkpoint)
+    land(later)
+    got = documents.stream_ingest_snapshot_documents(
+        spark, stream_snapshot_files(spark, f"{scratch}/landing", files_per_batch=1).withColumn("airport_icao", F.lit(HUB)),
+        out, checkpoint)
+    assert sorted(r["flight"]["number"] for r in got.collect()) == ["1", "2", "3"]
+    assert read_snapshot_files(spark, f"{scratch}/landing").count() == 3
