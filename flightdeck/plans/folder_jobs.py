@@ -61,7 +61,8 @@ def enrichment_day(spark: SparkSession, root: str):
 
 def run_day(spark: SparkSession, root: str, icao: str):
     """The snapshot day with the most feed rows of ``icao``."""
-    return busiest(feed.airport_feed(table(spark, root, "flight_records"), icao), "run_date")
+    records = feed.prune_records(table(spark, root, "flight_records"), {"departure": ("icao",), "arrival": ("icao",)})
+    return busiest(feed.airport_feed(records, icao), "run_date")
 
 
 def backup_day(spark: SparkSession, root: str):
