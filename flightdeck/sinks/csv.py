@@ -63,7 +63,7 @@ def write_staged_days(spark, df: DataFrame, root: str, dataset: str, day_column:
     """
     incoming = f"{root}/_incoming-{uuid.uuid4().hex[:12]}"
     body = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns if c != day_column], F.col(day_column))
-    body.write.options(**WRITE_OPTIONS).partitionBy(day_column).csv(incoming)
+    body.hint("rebalance", day_column).write.options(**WRITE_OPTIONS).partitionBy(day_column).csv(incoming)
     written = []
     for sub in sorted(list_folders(spark, incoming)):
         if not sub.startswith(f"{day_column}="):
