@@ -474,6 +474,20 @@ def hourly_delays(spark, root):
     return reports.hourly_delays(table(spark, root, "flights_loaded"))
 
 
+#: Hub hourly counts from its snapshot documents (DuckDB reference SQL).
+HOURLY_TRAFFIC_FROM_DOCUMENTS_SQL = f"""
+WITH rows AS (SELECT * FROM ({snapshots.INGEST_SNAPSHOT_DOCUMENTS_SQL}) WHERE airport_icao = {_q.HUB}),
+timed AS (
+  SELECT run_date, direction,
+         {_q.parse_utc("CASE WHEN direction = 'departure' THEN departure.scheduled ELSE arrival.scheduled END")} AS ts
+  FROM rows
+)
+SELECT run_date, CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour, direction AS operation_type,
+       count(*) AS flights_count
+FROM timed WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+
 # Streams -----------------------------------------------------------------------
 
 

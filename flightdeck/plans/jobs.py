@@ -33,7 +33,7 @@ from flightdeck.schemas import (
 )
 from flightdeck.sinks.csv import write_staged
 from flightdeck.sinks.json_archive import land_snapshots
-from flightdeck.sources.snapshots import documents_feed, rejected_documents
+from flightdeck.sources.snapshots import INGEST_SNAPSHOT_DOCUMENTS_SQL, documents_feed, rejected_documents
 from flightdeck.sources.staged import read_staged
 
 
@@ -424,3 +424,16 @@ WITH feed AS ({_q.FEED}), day_feed AS ({_DAY_FEED}),
 tagged AS ({_q.TAGGED.replace("FROM feed", "FROM day_feed")}), details AS ({_q.DETAILS_CTE})
 SELECT {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _q.DETAILS)} FROM details
 """
+
+
+_HUB_DOCUMENT_FEED = (
+    "SELECT direction, snapshot_id, run_date, flight_date, flight_status, departure, arrival, airline, flight "
+    f"FROM ({INGEST_SNAPSHOT_DOCUMENTS_SQL}) WHERE airport_icao = {_q.HUB}"
+)
+
+#: Flights table after a reload from the hub's snapshot documents.
+RELOAD_FLIGHTS_FROM_DOCUMENTS_SQL = f"""
+WITH feed AS ({_HUB_DOCUMENT_FEED}), tagged AS ({_q.TAGGED}), details AS ({_q.DETAILS_CTE}),
+typed AS (SELECT * FROM ({_q.cast_select("details")}) WHERE {_KEYED})
+{_q.upsert_into_loaded(_q.replay("typed"))}
+"""

@@ -207,3 +207,74 @@ def stream_snapshot_files(spark: SparkSession, root: str, files_per_batch: int |
         F.xxhash64("file_name").alias("snapshot_id"), "file_name", direction.alias("direction"),
         run_date.alias("run_date"), "body",
     )
+
+
+# Reference SQL (DuckDB) for the document jobs ------------------------------------
+
+def _duck_text(path: str) -> str:
+    return f"json_extract_string(elem, '{path}')"
+
+
+def _duck_delay(path: str) -> str:
+    kind = f"json_type(elem, '{path}')"
+    text = _duck_text(path)
+    return (
+        f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({text} AS BIGINT) "
+        f"WHEN {kind} = 'VARCHAR' AND regexp_matches({text}, '^[+-]?\\d+$') THEN TRY_CAST({text} AS BIGINT) END"
+    )
+
+
+def _duck_struct(path: str, fields) -> str:
+    parts = ", ".join(f"{name} := {expr}" for name, expr in fields)
+    return f"CASE WHEN coalesce(json_type(elem, '{path}'), 'NULL') = 'NULL' THEN NULL ELSE struct_pack({parts}) END"
+
+
+def _duck_endpoint(side: str) -> str:
+    return _duck_struct(f"$.{side}", [
+        (n, _duck_delay(f"$.{side}.delay") if n == "delay" else _duck_text(f"$.{side}.{n}"))
+        for n in ("airport", "timezone", "iata", "icao", "terminal", "gate", "delay", "scheduled", "estimated", "actual")
+    ])
+
+
+_DUCK_RECORD = ", ".join([
+    f"{_duck_text('$.flight_date')} AS flight_date",
+    f"{_duck_text('$.flight_status')} AS flight_status",
+    f"{_duck_endpoint('departure')} AS departure",
+    f"{_duck_endpoint('arrival')} AS arrival",
+    f"{_duck_struct('$.airline', [(n, _duck_text(f'$.airline.{n}')) for n in ('name', 'iata', 'icao')])} AS airline",
+    _duck_struct("$.flight", [
+        ("number", _duck_text("$.flight.number")), ("iata", _duck_text("$.flight.iata")),
+        ("icao", _duck_text("$.flight.icao")),
+        ("codeshared", _duck_struct("$.flight.codeshared", [
+            (n, _duck_text(f"$.flight.codeshared.{n}"))
+            for n in ("airline_name", "airline_iata", "flight_number", "flight_icao")
+        ])),
+    ]) + " AS flight",
+])
+
+#: Elements of every valid document with their position (a valid body is a
+#: JSON object whose ``data`` is an array of objects).
+DOCUMENT_ELEMENTS_SQL = f"""
+WITH valid AS (
+  SELECT * FROM snapshot_files
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY'
+), positions AS (
+  SELECT *, unnest(range(CAST(json_array_length(body, '$.data') AS BIGINT))) AS position FROM valid
+), elements AS (
+  SELECT *, json_extract(body, '$.data[' || position || ']') AS elem FROM positions
+)
+SELECT snapshot_id, direction, airport_icao, run_date, CAST(position AS INTEGER) AS position, {_DUCK_RECORD}
+FROM elements
+"""
+
+#: One row per element of each valid document, with its position.
+EXPLODE_RECORDS_SQL = (
+    "SELECT snapshot_id, position, flight_date, flight_status, departure, arrival, airline, flight "
+    f"FROM ({DOCUMENT_ELEMENTS_SQL})"
+)
+
+#: Typed record rows of every valid document, with the document's columns.
+INGEST_SNAPSHOT_DOCUMENTS_SQL = (
+    "SELECT snapshot_id, direction, airport_icao, run_date, flight_date, flight_status, departure, arrival, "
+    f"airline, flight FROM ({DOCUMENT_ELEMENTS_SQL})"
+)
