@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.operators.feed import airport_feed
+from flightdeck.operators.feed import TRAFFIC_LEAVES, airport_feed, prune_records
 from flightdeck.operators.traffic import BUCKET, hourly_buckets
 from flightdeck.plans.warehouse import DYNAMIC_OVERWRITE, Warehouse, touched_days
 from flightdeck.streaming.common import run_available
@@ -43,7 +43,7 @@ def replace_counts(wh: Warehouse, updates: DataFrame) -> None:
 def stream_hourly_traffic(wh: Warehouse, records: DataFrame, icao: str, checkpoint: str) -> DataFrame:
     """Count ``records`` (a streaming DataFrame) into the per-run traffic table."""
     ensure_table(wh)
-    counts = hourly_buckets(airport_feed(records, icao))
+    counts = hourly_buckets(airport_feed(prune_records(records, TRAFFIC_LEAVES), icao))
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda batch, _id: replace_counts(wh, batch))
     run_available(writer, checkpoint)
     return wh.read(TABLE).select(*BUCKET, "flights_count")
