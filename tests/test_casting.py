@@ -1,4 +1,7 @@
-"""Typing of staged text, strict and lenient."""
+"""Typing of staged text, strict and lenient.
+
+The staged rows here, junk text included, are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Airport feeds, flattening, tagging and hourly counts."""
+"""Airport feeds, flattening, tagging and hourly counts.
+
+Hand-built records here are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""End-to-end jobs: the daily run, backfill, reloads and staged loads."""
+"""End-to-end jobs: the daily run, backfill, reloads and staged loads.
+
+Records, airports and documents here are made up for the tests.
+"""
 
 import datetime as dt
 import random

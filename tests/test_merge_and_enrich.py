@@ -1,4 +1,7 @@
-"""Replay, upserts, keyed updates and the arrival-country lookup."""
+"""Replay, upserts, keyed updates and the arrival-country lookup.
+
+Flights, batches and airports here are made up for the tests.
+"""
 
 import datetime as dt
 import random

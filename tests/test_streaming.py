@@ -1,4 +1,7 @@
-"""Streams: any order, any batch size, restarts neither lose nor repeat effects."""
+"""Streams: any order, any batch size, restarts neither lose nor repeat effects.
+
+Records, staged rows and documents here are made up for the tests.
+"""
 
 import datetime as dt
 import glob

@@ -1,4 +1,7 @@
-"""Tables: creation, partition rewrites, columns, backups, drops."""
+"""Tables: creation, partition rewrites, columns, backups, drops.
+
+Flights and documents here are made up for the tests.
+"""
 
 import datetime as dt
 import os
