@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_airports(spark: SparkSession, path: str) -> DataFrame:
+def read_airports(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """``iata_code`` and ``iso_country`` as text, copied unchanged.
 
-    A ``.csv`` path is read as header CSV with every column as text (no type
-    sniffing, no trimming, empty text kept); any other path as Parquet.
-    ``NA`` is a country code, never a missing value.
+    ``fmt`` is ``"csv"`` or ``"parquet"``; by default a path ending in
+    ``.parquet`` is Parquet and anything else a header CSV.  CSV is read with
+    every column as text: no type sniffing, no trimming, a quoted empty value
+    stays empty text, and ``NA`` is a country code, never a missing value.
     """
-    if path.endswith(".csv") or path.endswith("/"):
+    fmt = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
+    if fmt == "csv":
         df = (
             spark.read.option("header", True)
             .option("multiLine", True)
             .option("escape", '"')
-            .option("nullValue", None)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
@@ -29,4 +30,5 @@ def read_airports(spark: SparkSession, path: str) -> DataFrame:
 
 
 def select_airport_columns(df: DataFrame) -> DataFrame:
+    """The two columns the jobs use, as text."""
     return df.select(F.col("iata_code").cast("string"), F.col("iso_country").cast("string"))

@@ -154,3 +154,17 @@ def test_archive_pages_spread_exact_copies(spark):
     pages = archive_documents(hub_feed, page_size=50).collect()
     sizes = sorted(len(p["data"]) for p in pages if p["direction"] == "departure")
     assert sum(sizes) == 500 and max(sizes) <= 100
+
+
+def test_airport_csv_keeps_text_as_written(spark, scratch):
+    import os
+
+    from flightdeck.sources.airports import read_airports
+
+    folder = scratch[len("file:"):] if scratch.startswith("file:") else scratch
+    os.makedirs(folder, exist_ok=True)
+    # A made-up airport list with quotes, commas, Unicode, padding and empty values.
+    with open(os.path.join(folder, "airports.csv"), "w") as fh:
+        fh.write('airport_id,name,iso_country,iata_code\n1,"Big, ""Intl""",NA,ABC\n2,Łódź,PL,\n3,x,,""\n4,y, QA , abc \n')
+    got = [tuple(r) for r in read_airports(spark, f"{scratch}/airports.csv").collect()]
+    assert got == [("ABC", "NA"), (None, "PL"), ("", None), (" abc ", " QA ")]
