@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightdeck.sinks.csv import NULL_MARKER
+
 
 def read_airports(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """``iata_code`` and ``iso_country`` as text, copied unchanged.
 
     ``fmt`` is ``"csv"`` or ``"parquet"``; by default a path ending in
     ``.parquet`` is Parquet and anything else a header CSV.  CSV is read with
-    every column as text: no type sniffing, no trimming, a quoted empty value
-    stays empty text, and ``NA`` is a country code, never a missing value.
+    every column as text: no type sniffing, no trimming, an unquoted empty
+    field is null while a quoted empty value stays empty text, and ``NA`` is a
+    country code, never a missing value.
     """
     fmt = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
     if fmt == "csv":
@@ -20,6 +23,7 @@ def read_airports(spark: SparkSession, path: str, fmt: str | None = None) -> Dat
             spark.read.option("header", True)
             .option("multiLine", True)
             .option("escape", '"')
+            .option("nullValue", NULL_MARKER)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
