@@ -309,21 +309,24 @@ def flights_after_runs(wh: Warehouse, feed: DataFrame, country_map: DataFrame, d
 PROGRESS_TABLE = "backfill_progress"
 
 
-def _progress(wh: Warehouse, icao: str) -> dict:
+def _progress(wh: Warehouse, icao: str) -> tuple[set, dict]:
+    """Days already applied, and the staging folder recorded for each staged day."""
     if not wh.exists(PROGRESS_TABLE):
         wh.spark.sql(
-            f"CREATE TABLE {wh.name(PROGRESS_TABLE)} (airport STRING, first_day DATE, last_day DATE, "
-            f"state STRING, folder STRING) USING parquet"
+            f"CREATE TABLE {wh.name(PROGRESS_TABLE)} (airport STRING, day DATE, state STRING, folder STRING) "
+            f"USING parquet"
         )
     rows = wh.read(PROGRESS_TABLE).where(F.col("airport") == icao).collect()
-    return {(r["first_day"], r["last_day"], r["state"]): r["folder"] for r in rows}
+    applied = {r["day"] for r in rows if r["state"] == "applied"}
+    staged = {r["day"]: r["folder"] for r in rows if r["state"] == "staged"}
+    return applied, staged
 
 
-def _mark(wh: Warehouse, icao: str, first, last, state: str, folder: str) -> None:
-    row = wh.spark.createDataFrame(
-        [(icao, first, last, state, folder)], "airport string, first_day date, last_day date, state string, folder string"
+def _mark(wh: Warehouse, icao: str, days, state: str, folder: str) -> None:
+    rows = wh.spark.createDataFrame(
+        [(icao, day, state, folder) for day in days], "airport string, day date, state string, folder string"
     )
-    row.write.insertInto(wh.name(PROGRESS_TABLE))
+    rows.write.insertInto(wh.name(PROGRESS_TABLE))
 
 
 def backfill_days(
@@ -336,27 +339,26 @@ def backfill_days(
 ) -> DataFrame:
     """Run the daily job for every snapshot day in ascending order, as catch-up.
 
-    Days are applied in steps of ``days_per_step`` consecutive snapshot days;
-    one step computes the tables the daily runs of its days would leave, in
-    one pass.  Each step first writes its changed day folders to a staging
-    location and records that, then swaps them into the tables and records
-    that: an interrupted backfill resumes at the first unfinished step and
-    gives the same result.
+    Days not yet applied are taken in steps of ``days_per_step`` consecutive
+    snapshot days; one step computes the tables the daily runs of its days
+    would leave, in one pass.  Each step first writes its changed day folders
+    to its own staging folder and records its days as staged, then swaps the
+    folders into the tables and records its days as applied: an interrupted
+    backfill resumes at the first day not applied, reusing a step that was
+    staged but not swapped in, and gives the same result.
     """
     wh.ensure_tables()
     wh.ensure_column(FLIGHTS_TABLE, "arrival_country", "string")
-    run_days = touched_days(records, F.col("run_date"))
-    done = _progress(wh, icao)
+    applied, staged = _progress(wh, icao)
+    run_days = [d for d in touched_days(records, F.col("run_date")) if d not in applied]
     spark = wh.spark
     for start in range(0, len(run_days), days_per_step):
         days = run_days[start:start + days_per_step]
-        first, last = days[0], days[-1]
-        if (first, last, "applied") in done:
-            continue
-        folder = done.get((first, last, "staged"))
+        folders = {staged.get(d) for d in days}
+        folder = folders.pop() if len(folders) == 1 else None
         if folder is None:
-            attempt = uuid.uuid4().hex[:12]
-            folder = f"{wh.location}/_backfill/{icao}-{first.isoformat()}-{last.isoformat()}-{attempt}"
+            first, last = days[0], days[-1]
+            folder = f"{wh.location}/_backfill/{icao}-{first.isoformat()}-{last.isoformat()}-{uuid.uuid4().hex[:12]}"
             feed = airport_feed(records, icao).where(F.col("run_date").isin(days)).persist()
             try:
                 if archive_root is not None:
@@ -370,10 +372,10 @@ def backfill_days(
                 summary.unpersist()
             finally:
                 feed.unpersist()
-            _mark(wh, icao, first, last, "staged", folder)
+            _mark(wh, icao, days, "staged", folder)
         wh.write_traffic(spark.read.parquet(f"{folder}/traffic"))
         wh.write_flights(spark.read.parquet(f"{folder}/flights"))
-        _mark(wh, icao, first, last, "applied", folder)
+        _mark(wh, icao, days, "applied", folder)
     return wh.flights()
 
 

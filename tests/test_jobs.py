@@ -220,3 +220,13 @@ def test_reload_from_documents_quarantines_and_strict_checks_only_the_key(spark,
     with pytest.raises(UncastableValueError, match="TBA"):
         jobs.reload_flights_from_documents(other, spark.createDataFrame(bad, ddl), HUB, f"{scratch}/q2")
     assert other.flights().count() == 0
+
+
+def test_rerun_with_another_step_size_changes_nothing(spark, scratch):
+    recs, countries = random_records(spark, 6), golden_airports(spark)
+    wh = warehouse(spark, scratch)
+    loaded_start(spark, wh)
+    jobs.backfill_days(wh, recs, countries, HUB, days_per_step=4)
+    before = sorted(map(repr, wh.flights().collect()))
+    jobs.backfill_days(wh, recs, countries, HUB, days_per_step=1)
+    assert sorted(map(repr, wh.flights().collect())) == before
