@@ -56,3 +56,20 @@ def test_cast_traffic_binds_by_name(spark):
     assert list(got[0].asDict()) == ["run_date", "date", "hour", "operation_type", "flights_count"]
     assert tuple(got[0]) == (dt.date(2025, 3, 1), dt.date(2025, 3, 1), 6, "arrival", 4)
     assert got[1]["date"] is None and got[2]["hour"] is None
+
+
+def test_check_constraints_on_traffic_batches(spark):
+    from flightdeck.operators.quality import check_constraints
+    from flightdeck.schemas import TRAFFIC_COLUMNS, TRAFFIC_KEY
+
+    d = dt.date(2025, 3, 1)
+    typed = spark.createDataFrame(
+        [(d, d, 6, "arrival", 1), (d, d, 6, "arrival", 2), (d, None, None, "arrival", 3), (dt.date(2025, 3, 2), d, 6, "arrival", 1)],
+        "run_date date, date date, hour int, operation_type string, flights_count int",
+    )
+    got = sorted(repr(tuple(r)) for r in check_constraints(typed, key=TRAFFIC_KEY, not_null=TRAFFIC_COLUMNS).collect())
+    assert got == sorted(map(repr, [
+        (d, "duplicate_key", None, d, 6, "arrival", 2),
+        (d, "not_null", "date", None, None, None, 1),
+        (d, "not_null", "hour", None, None, None, 1),
+    ]))
