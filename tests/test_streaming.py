@@ -148,3 +148,19 @@ def test_document_files_stream_in_as_they_land(spark, scratch):
         out, checkpoint)
     assert sorted(r["flight"]["number"] for r in got.collect()) == ["1", "2", "3"]
     assert read_snapshot_files(spark, f"{scratch}/landing").count() == 3
+
+
+def test_stream_archive_restart_keeps_every_record_once(spark, scratch):
+    from flightdeck.operators.feed import airport_feed
+    from flightdeck.streaming.archive import stream_land_snapshots
+
+    recs = random_records(spark, 14)
+    files = split_into_files(recs, scratch, "run_date")
+    deliver(files[:3])
+    root, checkpoint = f"{scratch}/archive", f"{scratch}/ckpt"
+    stream_land_snapshots(spark, read_files(spark, f"{scratch}/src", recs.schema, files_per_batch=1), HUB, root, checkpoint)
+    deliver(files[3:])
+    got = stream_land_snapshots(spark, read_files(spark, f"{scratch}/src", recs.schema, files_per_batch=2), HUB, root, checkpoint)
+    cols = ["run_date", "direction", "flight_date", "flight_status", "departure", "arrival", "airline", "flight"]
+    expected = airport_feed(recs, HUB).select(*cols)
+    assert sorted(map(repr, got.select(*cols).collect())) == sorted(map(repr, expected.collect()))
