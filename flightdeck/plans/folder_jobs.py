@@ -71,6 +71,7 @@ def backup_day(spark: SparkSession, root: str):
 
 
 def country_map(spark: SparkSession, root: str) -> DataFrame:
+    """The airport map (one country per code) of the folder's airport list."""
     return enrich.airport_country_map(read_airport_list(spark, f"{root}/airports.parquet"))
 
 
@@ -214,10 +215,12 @@ def hourly_traffic(spark, root):
 
 
 def hourly_departures(spark, root):
+    """Hub departures per run date, UTC date and hour."""
     return traffic.hourly_departures(table(spark, root, "flight_records"), hub_icao(spark, root))
 
 
 def hourly_arrivals(spark, root):
+    """Hub arrivals per run date, UTC date and hour."""
     return traffic.hourly_arrivals(table(spark, root, "flight_records"), hub_icao(spark, root))
 
 

@@ -230,3 +230,19 @@ def test_rerun_with_another_step_size_changes_nothing(spark, scratch):
     before = sorted(map(repr, wh.flights().collect()))
     jobs.backfill_days(wh, recs, countries, HUB, days_per_step=1)
     assert sorted(map(repr, wh.flights().collect())) == before
+
+
+def test_command_line_daily_run_and_backup(spark, scratch):
+    import uuid as _uuid
+
+    from flightdeck.__main__ import parse, run
+
+    folder = f"{scratch}/in"
+    golden_records(spark).write.parquet(f"{folder}/records")
+    rows = [(k, f"A{k:02d}", "N" + chr(65 + k)) for k in range(25)] + [(100, "HUB", "PL")]
+    airports_frame(spark, rows).write.parquet(f"{folder}/airports.parquet")
+    common = ["--database", f"cli_{_uuid.uuid4().hex[:8]}", "--location", f"{scratch}/db",
+              "--records", f"{folder}/records", "--airports", f"{folder}/airports.parquet", "--icao", HUB]
+    assert run(spark, parse(["daily-run", *common, "--day", D15])) == 4
+    assert run(spark, parse(["daily-run", *common, "--day", D16])) == 5
+    assert run(spark, parse(["backup", *common, "--day", D16])) == 5
