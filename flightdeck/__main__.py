@@ -41,13 +41,14 @@ def parse(argv):
     p.add_argument("--day")
     p.add_argument("--archive", help="JSON archive root for the daily feed")
     p.add_argument("--days-per-step", type=int, default=31)
+    p.add_argument("--flight-buckets", type=int, default=0, help="bucket a new flights table by key into N buckets")
     p.add_argument("--lenient", action="store_true", help="turn unparsable text into null instead of failing")
     return p.parse_args(argv)
 
 
 def run(spark: SparkSession, args) -> int:
     """Run the job named in ``args``; returns the row count of the table it wrote."""
-    wh = Warehouse.open(spark, args.database, args.location)
+    wh = Warehouse.open(spark, args.database, args.location, flight_buckets=args.flight_buckets)
     wh.ensure_tables()
     strict = not args.lenient
     records = spark.read.parquet(args.records) if args.records else None
