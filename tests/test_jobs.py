@@ -246,3 +246,22 @@ def test_command_line_daily_run_and_backup(spark, scratch):
     assert run(spark, parse(["daily-run", *common, "--day", D15])) == 4
     assert run(spark, parse(["daily-run", *common, "--day", D16])) == 5
     assert run(spark, parse(["backup", *common, "--day", D16])) == 5
+
+
+def test_command_line_staged_loads(spark, scratch):
+    import uuid as _uuid
+
+    from flightdeck.__main__ import parse, run
+    from flightdeck.operators.feed import airport_feed, flight_details
+    from flightdeck.operators.traffic import hourly_buckets
+    from flightdeck.sinks.csv import write_staged_days
+
+    recs = golden_records(spark)
+    feed = airport_feed(recs, HUB)
+    staged = f"{scratch}/staged"
+    write_staged_days(spark, flight_details(feed), staged, "detailed_flights")
+    write_staged_days(spark, hourly_buckets(feed).select("run_date", "date", "hour", "flights_count", "operation_type"),
+                      staged, "daily_traffic")
+    common = ["--database", f"cli_{_uuid.uuid4().hex[:8]}", "--location", f"{scratch}/db", "--staged", staged]
+    assert run(spark, parse(["load-staged-traffic", *common])) == 4
+    assert run(spark, parse(["load-staged-flights", *common])) == 5
