@@ -278,10 +278,11 @@ def flights_after_runs(wh: Warehouse, feed: DataFrame, country_map: DataFrame, d
         F.min("run_date").alias("_first_run"),
         F.max(F.when(qualifies, F.struct(F.col("run_date"), F.col("arr_iata")))).alias("_seg"),
     ).persist()
-    touched = touched_days(summary, F.to_date("scheduled_datetime"))
     stored = wh.flights()
-    touched += touched_days(stored.where(F.col("flight_date").isin(days)), F.to_date("scheduled_datetime"))
-    old = wh.flights_slice(sorted(set(touched)))
+    keys_of_both = summary.select("scheduled_datetime").unionByName(
+        stored.where(F.col("flight_date").isin(days)).select("scheduled_datetime")
+    )
+    old = wh.flights_slice(touched_days(keys_of_both, F.to_date("scheduled_datetime")))
 
     joined = old.alias("t").join(summary.alias("s"), list(FLIGHT_KEY), "full_outer")
     in_feed = F.col("s._first_run").isNotNull()
