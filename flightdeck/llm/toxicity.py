@@ -24,8 +24,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from flightdeck.llm.common import record_batch
+from flightdeck.llm.common import record_batch, shipped
 
 MAX_LABELLED = 2000
 WINDOW, STRIDE = 32, 24
@@ -261,14 +262,14 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with a column ``toxicity`` from 0 to 1."""
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
-    kind = docs.schema.add("toxicity", "double")
+    get_model = shipped(docs.sparkSession, model)
+    kind = StructType([*docs.schema, StructField("toxicity", DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordFeatures()
+        model, words = get_model(), WordFeatures()
         for batch in batches:
             texts = [t or "" for t in batch["text"].to_pylist()]
-            found = [shipped.value.scores(texts[i : i + 200], words) for i in range(0, len(texts), 200)]
+            found = [model.scores(texts[i : i + 200], words) for i in range(0, len(texts), 200)]
             yield batch.append_column("toxicity", pa.array(np.concatenate(found) if found else [], pa.float64()))
 
     return docs.mapInArrow(score, kind)
