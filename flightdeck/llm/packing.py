@@ -56,7 +56,7 @@ def token_pieces(
                 ids = np.append(encoder.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype("<u4"), end)
                 first = (len(ids) - 1) % capacity + 1
                 for piece, stop in enumerate(range(first, len(ids) + 1, capacity)):
-                    start = max(0, stop - capacity) if piece else 0
+                    start = stop - capacity if piece else 0
                     blob = ids[start:stop].tobytes()
                     rows.append((doc_id, piece, start, stop - start, zlib.crc32(blob)))
                     if with_ids:

@@ -9,7 +9,7 @@ Texts with equal n-grams are joined once, as one.  No pair is ever written out:
 link count per text and the links of a spanning forest.  A component with more n-grams than a
 task should hold is cut into chunks, and every pair of chunks is checked in its own task.
 
-Defined results for odd rows: texts without words are like no other; a text shorter than an
+Defined results for odd rows: texts without words are copies of each other; a text shorter than an
 n-gram is one n-gram; rows without an id are left out; rows that repeat an id count as copies.
 """
 
@@ -131,7 +131,7 @@ def similar_documents(docs: DataFrame, n: int = 5, similarity: float = 0.8, reca
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     signed = stored(_signatures(docs, n, prefix_depth(similarity, recall)), "signatures")
     texts = stored(
-        signed.where("n_ngrams > 0").groupBy("ngrams")
+        signed.groupBy("ngrams")
         .agg(F.min_by(F.struct("doc_id", "n_ngrams", "keys"), "doc_id").alias("t"), F.count("*").alias("copies"))
         .select("ngrams", "t.*", "copies"),
         "texts",

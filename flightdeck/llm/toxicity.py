@@ -261,7 +261,8 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
 
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with a column ``toxicity`` from 0 to 1."""
+    """``docs`` with a column ``toxicity`` from 0 to 1, in place of any of that name."""
+    docs = docs.drop("toxicity")
     get_model = shipped(docs.sparkSession, model)
     kind = StructType([*docs.schema, StructField("toxicity", DoubleType())])
 
