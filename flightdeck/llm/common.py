@@ -16,6 +16,9 @@ from flightdeck.plans.workspace import new_folder
 #: ASCII white space; what lies between is a word.
 SPACE = b" \t\n\x0b\x0c\r"
 
+#: Removes a query's shuffle files when it ends; its result is on disk by then.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back.
@@ -23,7 +26,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage, so a lost executor costs a reread instead of a recomputation.
     """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    conf, before = df.sparkSession.conf, df.sparkSession.conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
