@@ -13,7 +13,7 @@ from __future__ import annotations
 HUB = "(SELECT arg_min(icao_code, airport_id) FROM airports WHERE airport_id IS NOT NULL)"
 
 #: Same shape rule as flightdeck.functions.timeparse.ISO_TIME_PATTERN.
-ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d(\.\d{1,9})?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?$"
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:[0-5]\d)?$"
 
 
 def parse_utc(t: str) -> str:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 #: The white space trimmed from both ends: space, tab, newline, vertical tab,
 #: form feed and carriage return (the characters of ``\s`` in Java regexes).
 _WHITE_SPACE = " \t\n\u000b\f\r"
-_INTEGER = r"^[+-]?\d+$"
-_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_INTEGER = r"^[+-]?\d+\z"
+_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
+_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def clean_text(c: Column) -> Column:
@@ -30,9 +30,10 @@ def integer_text(c: Column, trim: bool = True) -> Column:
 def floored_int(c: Column) -> Column:
     """Integer or decimal text to ``int``, rounding decimals down (12.7 -> 12, -2.5 -> -3)."""
     t = c.cast("string")
-    return F.when(
-        t.rlike(_DECIMAL), F.floor(t.try_cast("decimal(38,9)")).try_cast("int")
-    )
+    # By text, as a decimal type would round digits beyond its scale first.
+    whole = F.coalesce(F.substring_index(t, ".", 1).try_cast("decimal(38,0)"), F.lit(0))
+    below = t.startswith("-") & t.rlike(r"\.\d*[1-9]")
+    return F.when(t.rlike(_DECIMAL), (whole - below.cast("int")).try_cast("int"))
 
 
 def bigint_text(c: Column) -> Column:

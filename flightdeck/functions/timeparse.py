@@ -15,9 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Offsets run from -18:00 to +18:00, the range of an ISO 8601 zone offset.
 ISO_TIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d(\.\d{1,9})?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?$"
+    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:[0-5]\d)?\z"
 )
 
 
@@ -29,14 +28,14 @@ def parse_utc(text: Column) -> Column:
     """UTC instant of ISO 8601 time text as ``timestamp_ntz``; null if unparsable.
 
     One ``rlike`` validates the shape.  Spark's own string-to-``timestamp_ntz``
-    cast then reads the wall-clock part (it ignores a zone suffix and returns
-    null for impossible dates and times), and the offset, when the text ends
-    in ``+hh:mm`` or ``-hh:mm``, is cut out by position and subtracted.
+    cast then reads the wall-clock part (null for impossible dates and times),
+    and the offset, when the text ends in ``+hh:mm`` or ``-hh:mm``, is cut off
+    by position and subtracted.
     """
     signed = F.substring(text, -6, 1).isin("+", "-") & (F.length(text) >= 25)
     sign = F.when(F.substring(text, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset = F.when(signed, sign * (_int(text, -5, 2) * 60 + _int(text, -2, 2))).otherwise(F.lit(0))
-    local = text.try_cast("timestamp_ntz")
+    local = F.when(signed, F.left(text, F.length(text) - 6)).otherwise(text).try_cast("timestamp_ntz")
     return F.when(text.rlike(ISO_TIME_PATTERN), F.timestamp_add("MINUTE", -offset, local))
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from flightdeck.functions import duck_sql as _q
 
 from flightdeck.operators.merge import update_from
-from flightdeck.plans.joins import join_small
 from flightdeck.schemas import FLIGHT_KEY
 
 
@@ -37,7 +36,7 @@ def flights_on(flights: DataFrame, day) -> DataFrame:
 def with_arrival_country(rows: DataFrame, country_map: DataFrame) -> DataFrame:
     """Add ``arrival_country`` for ``arr_iata``; null when it is null or unmatched."""
     m = country_map.select(F.col("iata_code").alias("arr_iata"), F.col("iso_country").alias("arrival_country"))
-    return join_small(rows, m, on=["arr_iata"], how="left")
+    return rows.join(m, "arr_iata", "left")
 
 
 def lookup_arrival_country(flights: DataFrame, country_map: DataFrame, day) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions import duck_sql as _q
 
-from flightdeck.schemas import FLIGHT_COLUMNS, FLIGHT_KEY, TRAFFIC_COLUMNS, TRAFFIC_KEY, UPDATED_COLUMNS
+from flightdeck.schemas import DETAIL_COLUMNS, FLIGHT_COLUMNS, FLIGHT_KEY, TRAFFIC_COLUMNS, TRAFFIC_KEY, UPDATED_COLUMNS
 
 _IN_BATCH = "_in_batch"
 _MATCHED = "_matched"
@@ -43,8 +43,7 @@ def replay_batches(rows: DataFrame, key=FLIGHT_KEY, extra_key=()) -> DataFrame:
     return grouped.select(
         *[F.col(c) for c in extra_key],
         F.col("_w.run_date").alias("run_date"),
-        *[F.col(f"_w.{c}").alias(c) for c in UPDATED_COLUMNS],
-        *[F.col(c) for c in FLIGHT_KEY],
+        *[(F.col(f"_w.{c}") if c in UPDATED_COLUMNS else F.col(c)).alias(c) for c in DETAIL_COLUMNS],
     )
 
 
@@ -73,7 +72,7 @@ def upsert_traffic(target: DataFrame, batch: DataFrame) -> DataFrame:
 
     Buckets the batch omits are never removed.  Output: the table columns.
     """
-    b = batch.select(*[F.col(c) for c in TRAFFIC_KEY], F.col("flights_count").cast("int").alias("_count"))
+    b = batch.select(*[F.col(c) for c in TRAFFIC_KEY], F.col("flights_count").cast("int").alias("_count")).dropna(subset=["_count"])
     t = target.select(*TRAFFIC_COLUMNS)
     joined = t.join(b, list(TRAFFIC_KEY), "full_outer")
     return joined.select(

@@ -26,7 +26,7 @@ from flightdeck.operators import casting, enrich, feed, merge, movements, qualit
 from flightdeck.plans import jobs
 from flightdeck.plans.views import query_views as run_sql
 from flightdeck.plans.warehouse import Warehouse
-from flightdeck.plans.workspace import new_folder
+from flightdeck.plans.workspace import list_folders, new_folder
 from flightdeck.schemas import DETAIL_COLUMNS, FLIGHTS_TABLE, RECORD_FIELDS, TRAFFIC_TABLE
 from flightdeck.sinks.json_archive import land_snapshots as write_archive
 from flightdeck.sources import snapshots
@@ -495,10 +495,12 @@ FROM timed WHERE ts IS NOT NULL GROUP BY ALL
 
 
 def stream_source(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table of the folder read as a stream of its files."""
+    """A table of the folder, one file or a folder of part files, read as a stream of its files."""
     from flightdeck.streaming.common import read_files
 
     schema = table(spark, root, name).schema
+    if f"{name}.parquet" in list_folders(spark, root):
+        return read_files(spark, f"{root}/{name}.parquet", schema, files_per_batch=files_per_batch)
     return read_files(spark, root, schema, pattern=f"{name}.parquet", files_per_batch=files_per_batch)
 
 

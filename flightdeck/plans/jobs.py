@@ -80,7 +80,7 @@ def merge_traffic(wh: Warehouse, buckets: DataFrame) -> None:
 
 def staged_traffic_winners(staged: DataFrame) -> DataFrame:
     """Typed staged buckets reduced to the latest run date's (largest) count."""
-    typed = cast_traffic(staged).dropna(subset=list(TRAFFIC_KEY))
+    typed = cast_traffic(staged).dropna(subset=[*TRAFFIC_KEY, "flights_count"])
     return latest_buckets(typed)
 
 

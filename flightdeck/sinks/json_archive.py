@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.plans.joins import join_small
 from flightdeck.schemas import ARRIVAL, DEPARTURE, RECORD_FIELDS
 
 PAGE_SIZE = 100
@@ -29,7 +28,7 @@ def archive_documents(feed: DataFrame, page_size: int = PAGE_SIZE, both_directio
     sizes = feed.groupBy("run_date", "direction").agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(page_size))).cast("long").alias("_pages")
     )
-    sized = join_small(feed, sizes, on=["run_date", "direction"], how="inner")
+    sized = feed.join(sizes, ["run_date", "direction"])
     page = F.pmod(F.monotonically_increasing_id(), F.col("_pages"))
     record = F.struct(*[F.col(c) for c in RECORD_FIELDS])
     docs = sized.groupBy("run_date", "direction", page.alias("_page")).agg(

@@ -34,7 +34,7 @@ def ensure_table(wh: Warehouse, initial: DataFrame | None = None) -> None:
 
 def merge_ranked(wh: Warehouse, staged_batch: DataFrame) -> None:
     """Merge one micro-batch of staged text rows."""
-    typed = cast_traffic(staged_batch).dropna(subset=list(TRAFFIC_KEY))
+    typed = cast_traffic(staged_batch).dropna(subset=[*TRAFFIC_KEY, "flights_count"])
     best = latest_buckets(typed).persist()
     try:
         days = touched_days(best, F.col("date"))

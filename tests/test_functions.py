@@ -28,8 +28,10 @@ TIMES = [
     ("2025-03-01", None),
     ("2025-03-01T10:00:00+2:00", None),
     ("2025-03-01T10:00:00+18:00", dt.datetime(2025, 2, 28, 16, 0)),
-    ("2025-03-01T10:00:00+18:01", None),
-    ("2025-03-01T10:00:00-19:00", None),
+    ("2025-03-01T10:00:00+18:01", dt.datetime(2025, 2, 28, 15, 59)),
+    ("2025-03-01T10:00:00.123456789012+02:00", dt.datetime(2025, 3, 1, 8, 0, 0, 123456)),
+    ("2025-03-01T10:00:00+02:00\n", None),
+    ("2025-03-01T10:00:00-19:00", dt.datetime(2025, 3, 2, 5, 0)),
     (None, None),
 ]
 
@@ -92,3 +94,12 @@ def test_integer_text(spark, text, expected):
 def test_date_text(spark, text, expected):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(date_text(F.col("t"))).first()[0] == expected
+
+
+def test_decimals_are_floored_without_rounding_first(spark):
+    from flightdeck.functions.text import floored_int
+
+    cases = {"12.9999999999": 12, "-0.0000000001": -1, "-.5": -1, "-2.0": -2, "+3.7": 3, "7": 7, "7\n": None, "x": None}
+    rows = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = {r.t: r.n for r in rows.select("t", floored_int(rows.t).alias("n")).collect()}
+    assert got == cases

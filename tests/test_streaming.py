@@ -164,3 +164,16 @@ def test_stream_archive_restart_keeps_every_record_once(spark, scratch):
     cols = ["run_date", "direction", "flight_date", "flight_status", "departure", "arrival", "airline", "flight"]
     expected = airport_feed(recs, HUB).select(*cols)
     assert sorted(map(repr, got.select(*cols).collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_stream_source_reads_a_table_of_part_files(spark, data_dir, scratch):
+    """A table may be one file or a folder of part files; a stream reads all of either."""
+    from flightdeck.plans import folder_jobs
+
+    table = spark.read.parquet(f"{data_dir}/sf0.001/staged_traffic.parquet")
+    table.repartition(3).write.parquet(f"{scratch}/staged_traffic.parquet")
+    source = folder_jobs.stream_source(spark, scratch, "staged_traffic")
+    query = source.writeStream.format("memory").queryName("part_files").trigger(availableNow=True).option(
+        "checkpointLocation", f"{scratch}/_checkpoint").start()
+    query.awaitTermination()
+    assert spark.table("part_files").count() == table.count()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions import parse_utc
 
-SHAPE = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)(?:\.(\d{1,9}))?(Z|([+-])(\d{2}):(\d{2}))?$")
+SHAPE = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)(?:\.(\d+))?(Z|([+-])(\d{2}):(\d{2}))?\Z", re.ASCII)
 
 
 def python_reading(text):
@@ -18,7 +18,7 @@ def python_reading(text):
     if not m:
         return None
     y, mo, d, h, mi, s, frac, zone, sign, zh, zm = m.groups()
-    if zone and zone != "Z" and (int(zm) > 59 or int(zh) * 60 + int(zm) > 18 * 60):
+    if zone and zone != "Z" and int(zm) > 59:
         return None
     try:
         local = dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(s), int((frac or "0").ljust(6, "0")[:6]))
