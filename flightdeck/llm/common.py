@@ -16,25 +16,21 @@ from flightdeck.plans.workspace import new_folder
 #: ASCII white space; what lies between is a word.
 SPACE = b" \t\n\x0b\x0c\r"
 
-#: Removes a query's shuffle files when it ends; its result is on disk by then.
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back.
 
     Cuts the lineage, so a lost executor costs a reread instead of a recomputation.
     """
     path = new_folder(df.sparkSession, name)
-    conf, before = df.sparkSession.conf, df.sparkSession.conf.get(FREE_SHUFFLES)
-    conf.set(FREE_SHUFFLES, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        conf.set(FREE_SHUFFLES, before)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files of finished steps now, not at its next half-hourly collection."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def shipped(spark: SparkSession, value: Any) -> Callable[[], Any]:
     """Send ``value`` to every executor once; tasks call the result to get it."""
     sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm.common import numbers, record_batch, stored, texts_of
+from flightdeck.llm.common import free_shuffles, numbers, record_batch, stored, texts_of
 
 LENGTH = 200
 ANCHOR = 100
@@ -139,7 +139,7 @@ def _windows_hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             n = last - first + 1
             at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
             a, b = (Hashes(np.frombuffer(text, "u1"), base).of(at, at + LENGTH).view("i8") for base in BASES)
-            yield record_batch(row=np.full(len(at), row), first=np.repeat(first, n), at=at.astype("i4"), times=np.repeat(times, n), a=a, b=b)
+            yield record_batch(row=np.full(len(at), row), first=np.repeat(first, n), at=at.astype("i4"), times=np.repeat(times, n), a=a, b=(b >> 32).astype("i4"))
 
 
 def _by_row(runs: DataFrame, *columns: str) -> DataFrame:
@@ -167,6 +167,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     suspects = found.where("gram is not null").select("row", "first", "last", "gram").repartitionByRange(
         "gram", "row", "first").sortWithinPartitions("gram").mapInArrow(_repeated, run)
     texts = stored(rows.select("row", "text").join(_by_row(suspects, "first", "last", "gram"), "row"), "suspect-texts")
+    free_shuffles(docs.sparkSession)
 
     runs = stored(texts.mapInArrow(_runs_hashed, f"{run}, a long, b long"), "runs")
     forms = stored(runs.groupBy("a", "b").agg(
@@ -177,7 +178,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     several = forms.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     windows = stored(
         texts.select("row", "text").join(_by_row(forms.join(several, "gram"), "first", "last", "times"), "row")
-        .mapInArrow(_windows_hashed, "row long, first int, at int, times long, a long, b long"), "windows")
+        .mapInArrow(_windows_hashed, "row long, first int, at int, times long, a long, b int"), "windows")
+    free_shuffles(docs.sparkSession)
     shared = windows.groupBy("a", "b").agg(F.sum("times").alias("all")).where(F.col("all") > 1).select("a", "b")
     # All windows of a run hold its anchor, so what the shared ones cover has no gaps.
     partly = windows.where("times = 1").join(shared, ["a", "b"]).groupBy("row", F.col("first").alias("run")).agg(
