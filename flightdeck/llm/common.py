@@ -26,11 +26,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark remove the shuffle files of finished steps now, not at its next half-hourly collection."""
-    spark.sparkContext._jvm.System.gc()
-
-
 def shipped(spark: SparkSession, value: Any) -> Callable[[], Any]:
     """Send ``value`` to every executor once; tasks call the result to get it."""
     sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
