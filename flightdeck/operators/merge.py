@@ -8,7 +8,7 @@ same batch twice equals applying it once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightdeck.functions import duck_sql as _q
@@ -47,6 +47,47 @@ def replay_batches(rows: DataFrame, key=FLIGHT_KEY, extra_key=()) -> DataFrame:
     )
 
 
+def flight_versions(rows: DataFrame) -> DataFrame:
+    """Every version of each flight across run dates.
+
+    Each run date gives one row per key, by ``replay_batches``' tie rule.  A
+    version starts where any of the 17 updated columns differs from the key's
+    previous row (null equals null); run dates without the key change nothing.
+    Output: the 20 flight columns, ``valid_from`` and ``valid_to`` (the start of
+    the next version, null for the last).
+    """
+    per_run = replay_batches(rows.withColumn("_run", F.col("run_date")), extra_key=("_run",))
+    by_key = Window.partitionBy(*FLIGHT_KEY).orderBy("run_date")
+    values = F.struct(*[F.col(c) for c in UPDATED_COLUMNS])
+    compared = per_run.withColumn("_before", F.lag(values).over(by_key))
+    starts = compared.where(F.col("_before").isNull() | ~values.eqNullSafe(F.col("_before")))
+    return starts.select(
+        *DETAIL_COLUMNS, F.col("run_date").alias("valid_from"), F.lead("run_date").over(by_key).alias("valid_to")
+    )
+
+
+def changed_flights(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Keys whose rows differ between two states of the flights table.
+
+    ``change`` is added, removed or changed; ``changed_columns`` names the
+    differing columns of changed keys in table order.  Null equals null, and
+    text is compared exactly.
+    """
+    values = [c for c in FLIGHT_COLUMNS if c not in FLIGHT_KEY]
+    old = before.select(*FLIGHT_KEY, F.struct(*values).alias("_old"))
+    new = after.select(*FLIGHT_KEY, F.struct(*values).alias("_new"))
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c)) for c in values
+    ]))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    return (
+        old.join(new, list(FLIGHT_KEY), "full_outer")
+        .where(~F.col("_old").eqNullSafe(F.col("_new")))
+        .select(*FLIGHT_KEY, change.alias("change"), differing.alias("_differing"))
+        .select(*FLIGHT_KEY, "change", F.when(F.col("change") == "changed", F.col("_differing")).alias("changed_columns"))
+    )
+
+
 def upsert_flights(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch with unique keys into flights.
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions import duck_sql as _q
-from flightdeck.schemas import DEPARTURE
+from flightdeck.functions import clean_text, parse_utc
+from flightdeck.operators.feed import own_scheduled
+from flightdeck.schemas import ARRIVAL, DEPARTURE
 
 
 def country_traffic(flights: DataFrame) -> DataFrame:
@@ -22,6 +24,42 @@ def country_traffic(flights: DataFrame) -> DataFrame:
     )
 
 
+def airport_delay_summary(movements: DataFrame) -> DataFrame:
+    """Known departure and arrival delays per airport and UTC date of the key time.
+
+    Takes one row per airport and flight.  Only the delay on the airport's own
+    side counts; a null delay is unknown, and a day without a known delay has
+    the number 0 and a null mean.
+    """
+    departing = F.when(F.col("operation_type") == DEPARTURE, F.col("dep_delay"))
+    arriving = F.when(F.col("operation_type") == ARRIVAL, F.col("arr_delay"))
+    return movements.groupBy("airport_icao", F.to_date("scheduled_datetime").alias("date")).agg(
+        F.count(departing).alias("dep_delays"), F.avg(departing).alias("mean_dep_delay"),
+        F.count(arriving).alias("arr_delays"), F.avg(arriving).alias("mean_arr_delay"),
+    )
+
+
+def operating_movements(feed: DataFrame) -> DataFrame:
+    """An airport's physical movements: codeshare records folded into the operating flight.
+
+    One row per own-side scheduled time, direction and operating code, which is
+    the code of the flight a record shares or else its own.  ``flight_codes``
+    counts the distinct codes it was sold under; ``operator_seen`` tells whether
+    the operating flight's own record is among them.  Codes are compared in upper
+    case without edge spaces; records without a readable time or any code are
+    left out.
+    """
+    coded = feed.select(
+        parse_utc(own_scheduled()).alias("scheduled_datetime"), F.col("direction").alias("operation_type"),
+        F.upper(clean_text(F.col("flight.codeshared.flight_icao"))).alias("_shared"),
+        F.upper(clean_text(F.col("flight.icao"))).alias("_own"),
+    ).withColumn("operating_code", F.coalesce("_shared", "_own"))
+    kept = coded.where(F.col("scheduled_datetime").isNotNull() & F.col("operating_code").isNotNull())
+    return kept.groupBy("scheduled_datetime", "operation_type", "operating_code").agg(
+        F.count_distinct("_own").alias("flight_codes"), F.bool_or(F.col("_shared").isNull()).alias("operator_seen")
+    )
+
+
 def hourly_delays(flights: DataFrame) -> DataFrame:
     """Movements and own-side delay per UTC date, hour and direction of the key time.
 

@@ -1,7 +1,7 @@
 """Every job run over a folder of Parquet tables, one function per job.
 
 Each function takes a session and the folder holding the airport tables
-(``flight_records``, ``snapshot_files``, ``airports``, ``staged_flights``,
+(``flight_records``, ``snapshot_files``, ``snapshot_pages``, ``airports``, ``staged_flights``,
 ``staged_traffic``, ``flights_loaded``, ``traffic_loaded``) and returns the
 job's result as a DataFrame.  Jobs that write tables get a fresh database
 under the session's shared folder, first filled from the loaded tables when
@@ -25,7 +25,7 @@ from flightdeck.functions import duck_sql as _q
 from flightdeck.operators import casting, enrich, feed, merge, movements, quality, reports, traffic
 from flightdeck.plans import jobs
 from flightdeck.plans.views import query_views as run_sql
-from flightdeck.plans.warehouse import Warehouse
+from flightdeck.plans.warehouse import Warehouse, touched_days
 from flightdeck.plans.workspace import list_folders, new_folder
 from flightdeck.schemas import DETAIL_COLUMNS, FLIGHTS_TABLE, RECORD_FIELDS, TRAFFIC_TABLE
 from flightdeck.sinks.json_archive import land_snapshots as write_archive
@@ -323,7 +323,8 @@ def update_from(spark, root):
     day = enrichment_day(spark, root)
     wh = warehouse(spark, "update_from", flights=True, root=root)
     patch = enrich.lookup_arrival_country(wh.flights(), country_map(spark, root), day)
-    wh.write_flights(enrich.apply_country_patch(wh.flights(), patch))
+    patched = wh.flights_slice(touched_days(patch, F.to_date("scheduled_datetime")))
+    wh.write_flights(enrich.apply_country_patch(patched, patch))
     return wh.flights()
 
 
@@ -363,7 +364,68 @@ def backfill_days(spark, root):
     """The hub's daily runs for every snapshot day, applied in order."""
     icao = hub_icao(spark, root)
     wh = warehouse(spark, "backfill_days", flights=True, traffic_table=True, root=root)
-    return jobs.backfill_days(wh, table(spark, root, "flight_records"), country_map(spark, root), icao)
+    return jobs.backfill_days(wh, table(spark, root, "flight_records"), country_map(spark, root), icao, strict=False)
+
+
+def daily_run_from_documents(spark, root):
+    """The hub's daily run for its busiest day, from its raw JSON documents."""
+    icao = hub_icao(spark, root)
+    docs = table(spark, root, "snapshot_pages")
+    day = busiest(docs.where(F.col("airport_icao") == icao), "run_date")
+    wh = warehouse(spark, "daily_run_from_documents", flights=True, traffic_table=True, root=root)
+    return jobs.daily_run_from_documents(
+        wh, docs, country_map(spark, root), icao, day, quarantine=f"{wh.location}/_rejected_documents", strict=False
+    )
+
+
+def load_traffic_from_documents(spark, root):
+    """Traffic table after loading the hub's counts from all its raw JSON documents."""
+    wh = warehouse(spark, "load_traffic_from_documents", traffic_table=True, root=root)
+    return jobs.load_traffic_from_documents(
+        wh, table(spark, root, "snapshot_pages"), hub_icao(spark, root), quarantine=f"{wh.location}/_rejected_documents"
+    )
+
+
+def snapshot_coverage(spark, root):
+    """What was fetched per airport, direction and calendar day."""
+    return snapshots.snapshot_coverage(table(spark, root, "snapshot_pages"))
+
+
+def operating_movements(spark, root):
+    """The hub's physical movements, codeshares folded into the operating flight."""
+    docs = table(spark, root, "snapshot_pages")
+    return reports.operating_movements(snapshots.latest_documents_feed(docs, hub_icao(spark, root)))
+
+
+def airport_delay_summary(spark, root):
+    """Known departure and arrival delays per airport and UTC date."""
+    typed = movements.typed_movements(table(spark, root, "flight_records"))
+    return reports.airport_delay_summary(merge.replay_batches(typed, extra_key=("airport_icao",)))
+
+
+def flight_history(spark, root):
+    """Every version of the hub's flights across snapshots."""
+    wh = warehouse(spark, "flight_history")
+    return jobs.record_flight_history(wh, table(spark, root, "flight_records"), hub_icao(spark, root))
+
+
+def restore_flights(spark, root):
+    """Flights lost and brought back from the busiest staged day's backup and the batches since."""
+    staged = table(spark, root, "staged_flights")
+    day = busiest(staged, "run_date")
+    wh = warehouse(spark, "restore_flights", flights=True, root=root)
+    wh.backup(FLIGHTS_TABLE, day)
+    wh.drop(FLIGHTS_TABLE)
+    return jobs.restore_flights(wh, staged, day, strict=False)
+
+
+def compare_backup(spark, root):
+    """Flights that loading every staged batch added or changed since a backup."""
+    wh = warehouse(spark, "compare_backup", flights=True, root=root)
+    day = backup_day(spark, root)
+    wh.backup(FLIGHTS_TABLE, day)
+    jobs.load_staged_flights(wh, table(spark, root, "staged_flights"), strict=False)
+    return jobs.compare_backup(wh, day)
 
 
 def land_snapshots(spark, root):
@@ -372,7 +434,7 @@ def land_snapshots(spark, root):
     day = run_day(spark, root, icao)
     folder = new_folder(spark, "raw_archive")
     day_feed = feed.airport_feed(table(spark, root, "flight_records"), icao).where(F.col("run_date") == F.lit(day))
-    write_archive(day_feed, folder)
+    write_archive(day_feed, folder, days=[day])
     return snapshots.read_snapshots(spark, folder).select("run_date", "direction", *RECORD_FIELDS)
 
 

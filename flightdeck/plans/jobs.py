@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections import Counter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,12 +18,13 @@ from flightdeck.functions import duck_sql as _q
 
 from flightdeck.operators.casting import cast_flights, cast_traffic, drop_null_keys
 from flightdeck.operators.enrich import enrich_rows, with_arrival_country
-from flightdeck.operators.feed import TRAFFIC_LEAVES, airport_feed, flight_details, prune_records
-from flightdeck.operators.merge import replay_batches, upsert_flights, upsert_traffic
+from flightdeck.operators.feed import DETAIL_LEAVES, TRAFFIC_LEAVES, airport_feed, flight_details, prune_records
+from flightdeck.operators.merge import changed_flights, flight_versions, replay_batches, upsert_flights, upsert_traffic
 from flightdeck.operators.movements import typed_movements
 from flightdeck.operators.quality import check_constraints
 from flightdeck.operators.traffic import hourly_buckets, latest_buckets
-from flightdeck.plans.warehouse import Warehouse, touched_days
+from flightdeck.plans.warehouse import Warehouse, backup_name, touched_days
+from flightdeck.plans.workspace import delete_own_path
 from flightdeck.schemas import (
     DETAIL_COLUMNS,
     FLIGHT_COLUMNS,
@@ -33,7 +35,15 @@ from flightdeck.schemas import (
 )
 from flightdeck.sinks.csv import write_staged
 from flightdeck.sinks.json_archive import land_snapshots
-from flightdeck.sources.snapshots import INGEST_SNAPSHOT_DOCUMENTS_SQL, documents_feed, rejected_documents
+from flightdeck.sources.snapshots import (
+    INGEST_SNAPSHOT_DOCUMENTS_SQL,
+    RejectedDocumentsError,
+    documents_feed,
+    latest_documents_feed,
+    latest_fetches,
+    parse_documents,
+    rejected_documents,
+)
 from flightdeck.sources.staged import read_staged
 
 
@@ -137,6 +147,46 @@ def reload_flights_from_documents(
     return wh.flights()
 
 
+def load_traffic_from_documents(wh: Warehouse, docs: DataFrame, icao: str, quarantine: str) -> DataFrame:
+    """Load an airport's hourly counts from all its raw documents; the latest run date wins per bucket.
+
+    Each file counts by its last valid fetch.  Rejected documents are written
+    with their reason to ``quarantine``.
+    """
+    wh.ensure_tables()
+    rejected_documents(docs.where(F.col("airport_icao") == icao)).write.parquet(quarantine)
+    merge_traffic(wh, latest_buckets(hourly_buckets(latest_documents_feed(docs, icao))))
+    return wh.traffic()
+
+
+def record_flight_history(wh: Warehouse, records: DataFrame, icao: str) -> DataFrame:
+    """Write every version of an airport's flights across snapshots to ``flight_history``."""
+    versions = flight_versions(typed_movements(records, icao))
+    versions.hint("rebalance").write.mode("overwrite").saveAsTable(wh.name("flight_history"))
+    return wh.read("flight_history")
+
+
+def restore_flights(wh: Warehouse, staged: DataFrame, day, strict: bool = True) -> DataFrame:
+    """Replace flights by a day's backup, then load the staged batches from that day on.
+
+    A missing or empty backup fails the job before the table is touched.  The
+    backup stays, so a restore that stopped part-way is simply run again.
+    """
+    day = _as_date(day)
+    backup = backup_name(FLIGHTS_TABLE, day)
+    wh.validate(backup)
+    since = staged.where(F.col("run_date") >= F.lit(day))
+    winners = replay_batches(typed_feed_rows(since, strict=strict))
+    wh.drop(FLIGHTS_TABLE)
+    wh.load_flights(upsert_flights(wh.read(backup), winners))
+    return wh.flights()
+
+
+def compare_backup(wh: Warehouse, day) -> DataFrame:
+    """Flights added, removed or changed since a day's backup."""
+    return changed_flights(wh.read(backup_name(FLIGHTS_TABLE, _as_date(day))), wh.flights())
+
+
 def load_staged_flights(wh: Warehouse, staged: DataFrame, strict: bool = True) -> DataFrame:
     """Load every staged flight batch; the latest run date wins per key.
 
@@ -209,12 +259,43 @@ def daily_run(
     day = _as_date(day)
     wh.ensure_tables()
     wh.ensure_column(FLIGHTS_TABLE, "arrival_country", "string")
-    feed = airport_feed(records, icao).where(F.col("run_date") == F.lit(day)).persist()
+    if archive_root is None:
+        records = prune_records(records, DETAIL_LEAVES)
+    return _apply_day(wh, airport_feed(records, icao).where(F.col("run_date") == F.lit(day)), country_map, day,
+                      archive_root, strict)
+
+
+def daily_run_from_documents(
+    wh: Warehouse, docs: DataFrame, country_map: DataFrame, icao: str, day, quarantine: str, strict: bool = True
+) -> DataFrame:
+    """``daily_run`` from the raw documents fetched for an airport that day.
+
+    Each file counts by its last valid fetch, and a record's direction is its
+    document's.  Rejected documents are written with their reason to
+    ``quarantine``.  In strict mode a file without a valid fetch fails the run
+    before anything is written, as bad text does.
+    """
+    day = _as_date(day)
+    fetched = docs.where((F.col("airport_icao") == icao) & (F.col("run_date") == F.lit(day)))
+    if strict:
+        broken = latest_fetches(parse_documents(fetched)).where(F.col("_data").isNull()).first()
+        if broken:
+            raise RejectedDocumentsError(f"{broken['file_name']} has no valid document")
+        check_strict(latest_documents_feed(fetched, icao))
+    rejected_documents(fetched).write.parquet(quarantine)
+    wh.ensure_tables()
+    wh.ensure_column(FLIGHTS_TABLE, "arrival_country", "string")
+    return _apply_day(wh, latest_documents_feed(fetched, icao), country_map, day, None, strict=False)
+
+
+def _apply_day(wh: Warehouse, feed: DataFrame, country_map: DataFrame, day, archive_root, strict: bool) -> DataFrame:
+    """Bring one day's feed into both tables and enrich that flight date."""
+    feed = feed.persist()
     try:
         if strict:
             check_strict(feed)
         if archive_root is not None:
-            land_snapshots(feed, archive_root)
+            land_snapshots(feed, archive_root, days=[day])
         buckets = hourly_buckets(feed).select(*TRAFFIC_KEY, "flights_count")
         merge_traffic(wh, buckets)
         flights, summary = flights_after_runs(wh, feed, country_map, [day])
@@ -311,23 +392,32 @@ PROGRESS_TABLE = "backfill_progress"
 
 
 def _progress(wh: Warehouse, icao: str) -> tuple[set, dict]:
-    """Days already applied, and the staging folder recorded for each staged day."""
+    """Days already applied, and the days of each step that was staged but not applied.
+
+    A day replayed after a late one is noted as reopened, and counts as applied
+    again only after one more application.
+    """
     if not wh.exists(PROGRESS_TABLE):
         wh.spark.sql(
             f"CREATE TABLE {wh.name(PROGRESS_TABLE)} (airport STRING, day DATE, state STRING, folder STRING) "
             f"USING parquet"
         )
     rows = wh.read(PROGRESS_TABLE).where(F.col("airport") == icao).collect()
-    applied = {r["day"] for r in rows if r["state"] == "applied"}
-    staged = {r["day"]: r["folder"] for r in rows if r["state"] == "staged"}
-    return applied, staged
+    balance = Counter(r["day"] for r in rows if r["state"] == "applied")
+    balance.subtract(r["day"] for r in rows if r["state"] == "reopened")
+    finished = {r["folder"] for r in rows if r["state"] == "applied"}
+    staged = {}
+    for r in rows:
+        if r["state"] == "staged" and r["folder"] not in finished:
+            staged.setdefault(r["folder"], set()).add(r["day"])
+    return {day for day, times in balance.items() if times > 0}, staged
 
 
-def _mark(wh: Warehouse, icao: str, days, state: str, folder: str) -> None:
+def _mark(wh: Warehouse, icao: str, days, state: str, folder: str | None = None) -> None:
     rows = wh.spark.createDataFrame(
         [(icao, day, state, folder) for day in days], "airport string, day date, state string, folder string"
     )
-    rows.write.insertInto(wh.name(PROGRESS_TABLE))
+    rows.coalesce(1).write.insertInto(wh.name(PROGRESS_TABLE))
 
 
 def backfill_days(
@@ -337,33 +427,45 @@ def backfill_days(
     icao: str,
     days_per_step: int = 31,
     archive_root: str | None = None,
+    strict: bool = True,
 ) -> DataFrame:
     """Run the daily job for every snapshot day in ascending order, as catch-up.
 
-    Days not yet applied are taken in steps of ``days_per_step`` consecutive
-    snapshot days; one step computes the tables the daily runs of its days
-    would leave, in one pass.  Each step first writes its changed day folders
-    to its own staging folder and records its days as staged, then swaps the
-    folders into the tables and records its days as applied: an interrupted
-    backfill resumes at the first day not applied, reusing a step that was
-    staged but not swapped in, and gives the same result.
+    Days are taken from the first one not yet applied through the latest, so
+    days applied before a late one arrived are replayed after it and newer rows
+    win.  They go in steps of ``days_per_step`` consecutive snapshot days; one
+    step computes the tables the daily runs of its days would leave, in one pass.
+    Each step first writes its changed day folders to its own staging folder and
+    records its days as staged, then swaps the folders into the tables and
+    records its days as applied: an interrupted backfill resumes at the first day
+    not applied, reusing a step that was staged but not swapped in, and gives the
+    same result.  In strict mode bad text fails the job before any write.
     """
+    if archive_root is None:
+        records = prune_records(records, DETAIL_LEAVES)
     wh.ensure_tables()
     wh.ensure_column(FLIGHTS_TABLE, "arrival_country", "string")
     applied, staged = _progress(wh, icao)
-    run_days = [d for d in touched_days(records, F.col("run_date")) if d not in applied]
+    found = touched_days(records, F.col("run_date"))
+    missing = [d for d in found if d not in applied]
+    run_days = [d for d in found if missing and d >= missing[0]]
+    if strict and run_days:
+        check_strict(airport_feed(records, icao).where(F.col("run_date") >= F.lit(run_days[0])))
+    reopened = [d for d in run_days if d in applied]
+    if reopened:
+        _mark(wh, icao, reopened, "reopened")
     spark = wh.spark
-    for start in range(0, len(run_days), days_per_step):
-        days = run_days[start:start + days_per_step]
-        folders = {staged.get(d) for d in days}
-        folder = folders.pop() if len(folders) == 1 else None
-        if folder is None:
-            first, last = days[0], days[-1]
-            folder = f"{wh.location}/_backfill/{icao}-{first.isoformat()}-{last.isoformat()}-{uuid.uuid4().hex[:12]}"
+    # Only a step that starts where the work starts saw the tables as they are now.
+    ready = next((f for f, days in staged.items() if sorted(days) == run_days[:len(days)]), None)
+    start = 0
+    while start < len(run_days):
+        days = run_days[start:start + (len(staged[ready]) if ready else days_per_step)]
+        folder = ready or f"{wh.location}/_backfill/{icao}-{days[0]}-{days[-1]}-{uuid.uuid4().hex[:12]}"
+        if not ready:
             feed = airport_feed(records, icao).where(F.col("run_date").isin(days)).persist()
             try:
                 if archive_root is not None:
-                    land_snapshots(feed, archive_root)
+                    land_snapshots(feed, archive_root, days=days)
                 buckets = latest_buckets(hourly_buckets(feed))
                 traffic_days = touched_days(buckets, F.col("date"))
                 traffic = upsert_traffic(wh.traffic_slice(traffic_days), buckets)
@@ -377,6 +479,10 @@ def backfill_days(
         wh.write_traffic(spark.read.parquet(f"{folder}/traffic"))
         wh.write_flights(spark.read.parquet(f"{folder}/flights"))
         _mark(wh, icao, days, "applied", folder)
+        if not ready:
+            delete_own_path(spark, folder)
+        ready = None
+        start += len(days)
     return wh.flights()
 
 

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.plans.workspace import path_exists
+from flightdeck.plans.workspace import list_folders, make_folder, path_exists
 from flightdeck.schemas import (
     FLIGHT_COLUMNS,
     FLIGHT_KEY,
@@ -30,11 +31,6 @@ from flightdeck.schemas import (
     ddl,
 )
 
-#: Most distinct partition values one change may touch.  A change touches one
-#: folder per calendar day, so this bound is never near in practice; it keeps
-#: the list of days sent to the driver provably small.
-MAX_TOUCHED_PARTITIONS = 100_000
-
 BACKUP_NAME = re.compile(r"_backup_\d{4}_\d{2}_\d{2}$")
 
 #: Tables declare dynamic partition overwrite themselves, so a rewrite never
@@ -42,6 +38,12 @@ BACKUP_NAME = re.compile(r"_backup_\d{4}_\d{2}_\d{2}$")
 DYNAMIC_OVERWRITE = "OPTIONS ('partitionOverwriteMode' = 'dynamic')"
 
 
+def backup_name(table: str, day) -> str:
+    """The name of a table's backup of one day."""
+    day = day if isinstance(day, _dt.date) else _dt.date.fromisoformat(str(day))
+    return f"{table}_backup_{day:%Y_%m_%d}"
+
+
 class BackupError(RuntimeError):
     """A backup that cannot be made or that holds no rows."""
 
@@ -106,12 +108,20 @@ class Warehouse:
         if self.exists(table):
             return
         layout = f"USING parquet {DYNAMIC_OVERWRITE} PARTITIONED BY ({partition}) {buckets}"
-        folder = f"{self.location}/{table}" if self.location else None
+        folder = self._folder(table)
         if folder and path_exists(self.spark, folder):
             self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) {layout} LOCATION '{folder}'")
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
             return
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) {layout}")
+        place = f"LOCATION '{folder}'" if folder and folder != f"{self.location}/{table}" else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) {layout} {place}")
+
+    def _folder(self, table: str) -> str | None:
+        """The table's current folder: a new one after each drop that left files behind."""
+        if not self.location:
+            return None
+        drops = sum(f.startswith(f"{table}-") for f in list_folders(self.spark, f"{self.location}/_dropped"))
+        return f"{self.location}/{table}" + (f"-{drops}" if drops else "")
 
     def load_flights(self, rows: DataFrame) -> None:
         """Write existing flights rows (21 columns) into the flights table."""
@@ -204,8 +214,16 @@ class Warehouse:
         )
 
     def drop(self, table: str) -> None:
-        """Drop a table and its files if it exists; nothing else is touched."""
+        """Drop a table with its rows if it exists; nothing else is touched.
+
+        Files of a table attached from an earlier session outlive the drop, as
+        this session did not write them.  The drop is then noted beside the
+        tables, so the next table of that name starts empty in a new folder.
+        """
+        folder = self._folder(table)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        if folder and path_exists(self.spark, folder):
+            make_folder(self.spark, f"{self.location}/_dropped/{table}-{uuid.uuid4().hex}")
 
     def backup(self, table: str, day) -> str:
         """Make ``<table>_backup_YYYY_MM_DD`` unless it exists; return its name.
@@ -213,8 +231,7 @@ class Warehouse:
         The first backup of a day wins.  An empty source fails before anything
         is created.  The copy keeps the source's partitioning.
         """
-        day = day if isinstance(day, _dt.date) else _dt.date.fromisoformat(str(day))
-        name = f"{table}_backup_{day:%Y_%m_%d}"
+        name = backup_name(table, day)
         if self.exists(name):
             return name
         source = self.read(table)
@@ -247,12 +264,9 @@ class Warehouse:
 
 
 def touched_days(rows: DataFrame, day_column) -> list:
-    """Distinct non-null day values of ``rows``, bounded by ``MAX_TOUCHED_PARTITIONS``."""
+    """Distinct non-null day values of ``rows``, one per calendar day whatever the number of rows."""
     days = rows.select(day_column.alias("_day")).where(F.col("_day").isNotNull()).distinct()
-    found = [r["_day"] for r in days.limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
-    if len(found) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError("a single change touches too many day folders")
-    return sorted(found)
+    return sorted(r["_day"] for r in days.collect())
 
 
 # Reference SQL (DuckDB): the tables as jobs over the loaded data leave them ------

@@ -40,6 +40,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder on its Hadoop file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def rename_path(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder on its Hadoop file system, replacing nothing."""
     jvm = spark.sparkContext._jvm

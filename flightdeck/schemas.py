@@ -67,14 +67,6 @@ RECORD_AS_TEXT = StructType([
     StructField("flight", FLIGHT),
 ])
 
-#: One snapshot document: {"data": [records], ...}.  The extra column keeps
-#: the text of a body that is not valid JSON of this shape.
-CORRUPT_COLUMN = "_corrupt_body"
-DOCUMENT = StructType([
-    StructField("data", ArrayType(RECORD_AS_TEXT)),
-    StructField(CORRUPT_COLUMN, StringType()),
-])
-
 DEPARTURE = "departure"
 ARRIVAL = "arrival"
 

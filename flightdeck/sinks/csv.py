@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.plans.workspace import delete_own_path, list_folders, path_exists, rename_path
@@ -36,9 +36,20 @@ def folder_name(dataset: str, day) -> str:
     return f"{FOLDER_PREFIX[dataset]}_{day.isoformat()}_csv"
 
 
+def _marked(c: Column) -> Column:
+    """Text as written: text that looks like the null marker gets one more backslash."""
+    text = c.cast("string")
+    return F.when(text.rlike(r"^\\+N\z"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def unmarked(c: Column) -> Column:
+    """Text as it was before ``_marked``."""
+    return F.when(c.rlike(r"^\\\\+N\z"), F.substring(c, 2, 2**31 - 1)).otherwise(c)
+
+
 def as_text(df: DataFrame) -> DataFrame:
     """Every column as text: dates ``YYYY-MM-DD``, numbers as plain decimals."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    return df.select(*[_marked(F.col(c)).alias(c) for c in df.columns])
 
 
 def write_staged(df: DataFrame, root: str, dataset: str, day, single_file: bool = False) -> str:
@@ -62,7 +73,7 @@ def write_staged_days(spark, df: DataFrame, root: str, dataset: str, day_column:
     never replaced by this bulk path: use ``write_staged`` per day for that.
     """
     incoming = f"{root}/_incoming-{uuid.uuid4().hex[:12]}"
-    body = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns if c != day_column], F.col(day_column))
+    body = df.select(*[_marked(F.col(c)).alias(c) for c in df.columns if c != day_column], F.col(day_column))
     body.hint("rebalance", day_column).write.options(**WRITE_OPTIONS).partitionBy(day_column).csv(incoming)
     written = []
     for sub in sorted(list_folders(spark, incoming)):

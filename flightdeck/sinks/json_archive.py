@@ -18,10 +18,10 @@ from flightdeck.schemas import ARRIVAL, DEPARTURE, RECORD_FIELDS
 PAGE_SIZE = 100
 
 
-def archive_documents(feed: DataFrame, page_size: int = PAGE_SIZE, both_directions: bool = True) -> DataFrame:
+def archive_documents(feed: DataFrame, page_size: int = PAGE_SIZE, both_directions: bool = True, days=None) -> DataFrame:
     """Group feed rows into documents: run_date, direction and a ``data`` array.
 
-    With ``both_directions`` every day in the feed gets a document for each
+    With ``both_directions`` every day in ``days`` (by default those in the feed) gets a document for each
     direction, an empty ``{"data": []}`` one where a direction has no rows, so
     rewriting a day always replaces both of its folders.
     """
@@ -36,7 +36,10 @@ def archive_documents(feed: DataFrame, page_size: int = PAGE_SIZE, both_directio
     ).select("data", "run_date", "direction")
     if not both_directions:
         return docs
-    grid = sizes.select("run_date").distinct().select(
+    covered = sizes.select("run_date").distinct()
+    if days is not None:
+        covered = feed.sparkSession.createDataFrame([(day,) for day in days], "run_date date")
+    grid = covered.select(
         "run_date", F.explode(F.array(F.lit(DEPARTURE), F.lit(ARRIVAL))).alias("direction")
     )
     missing = grid.join(sizes, ["run_date", "direction"], "left_anti")
@@ -44,13 +47,13 @@ def archive_documents(feed: DataFrame, page_size: int = PAGE_SIZE, both_directio
     return docs.unionByName(empty)
 
 
-def land_snapshots(feed: DataFrame, root: str, page_size: int = PAGE_SIZE) -> None:
+def land_snapshots(feed: DataFrame, root: str, page_size: int = PAGE_SIZE, days=None) -> None:
     """Archive feed rows under ``root/run_date=D/direction=X/``.
 
-    Only the day and direction folders present in ``feed`` are replaced
-    (dynamic partition overwrite); other days stay.
+    Both direction folders of each of ``days`` are replaced, also those of a day
+    without rows; by default the days are those in ``feed``.  Other days stay.
     """
-    docs = archive_documents(feed, page_size)
+    docs = archive_documents(feed, page_size, days=days)
     (
         docs.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -1,10 +1,11 @@
 """Raw snapshot documents: parse, reject broken ones, explode the records.
 
 A document is one API response, ``{"pagination": {...}, "data": [records]}``.
-Bodies are parsed with ``from_json`` against the declared record shape, so no
-schema inference job runs and an empty ``data`` array still has fields.  A body
-that is not a JSON object of that shape is kept aside as ``unparsable``; one
-without a ``data`` array (such as an error response) as ``no_data_array``.
+A body is judged by its outer shape alone: text that is not one whole JSON value
+is kept aside as ``unparsable``, one without a ``data`` array (such as an error
+response) as ``no_data_array``.  Each element of ``data`` is then parsed by itself
+against the declared record shape, so one odd field costs that field, not the
+document.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.functions.text import bigint_text
-from flightdeck.schemas import CORRUPT_COLUMN, DOCUMENT, ENDPOINT_FIELDS, RECORD_FIELDS
+from flightdeck.schemas import ARRIVAL, DEPARTURE, ENDPOINT_FIELDS, RECORD_AS_TEXT, RECORD_FIELDS
 
 UNPARSABLE = "unparsable"
 NO_DATA_ARRAY = "no_data_array"
@@ -25,17 +26,20 @@ class RejectedDocumentsError(ValueError):
     """Snapshot documents that are broken, refused in strict mode."""
 
 
+#: A body set between two known fields.  The last one is only read when the body
+#: before it is one complete value, which truncated text or text after the closing
+#: brace is not.
+_ENVELOPE = "doc struct<data: array<string>>, complete int"
+
+
 def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``_doc`` (the parsed body) and ``reject_reason`` (null when valid)."""
-    parsed = docs.withColumn(
-        "_doc",
-        F.from_json(F.col(body), DOCUMENT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}),
-    )
-    reason = (
-        F.when(F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT_COLUMN}").isNotNull(), F.lit(UNPARSABLE))
-        .when(F.col("_doc.data").isNull(), F.lit(NO_DATA_ARRAY))
-    )
-    return parsed.withColumn("reject_reason", reason)
+    """Add ``_data`` (the elements' JSON texts, null if rejected) and ``reject_reason`` (null when valid)."""
+    enclosed = F.concat(F.lit('{"doc":'), F.col(body), F.lit(',"complete":1}'))
+    parsed = docs.withColumn("_parsed", F.from_json(enclosed, _ENVELOPE, {"mode": "PERMISSIVE"}))
+    complete = F.col("_parsed.complete").isNotNull()
+    data = F.when(complete, F.col("_parsed.doc.data"))
+    reason = F.when(~complete, F.lit(UNPARSABLE)).when(data.isNull(), F.lit(NO_DATA_ARRAY))
+    return parsed.select(*docs.columns, data.alias("_data"), reason.alias("reject_reason"))
 
 
 def _typed_endpoint(side: str) -> Column:
@@ -68,11 +72,12 @@ def explode_records(docs: DataFrame, keep=("snapshot_id",), with_position: bool
 
 def explode_parsed(parsed: DataFrame, keep=("snapshot_id",), with_position: bool = True) -> DataFrame:
     """``explode_records`` over documents already parsed by ``parse_documents``."""
-    parsed = parsed.where(F.col("reject_reason").isNull())
-    gen = F.posexplode("_doc.data").alias("position", "_r") if with_position else F.explode("_doc.data").alias("_r")
-    exploded = parsed.select(*[F.col(c) for c in keep], gen)
+    gen = F.posexplode("_data").alias("position", "_text") if with_position else F.explode("_data").alias("_text")
     position = [F.col("position").cast("int").alias("position")] if with_position else []
-    return exploded.select(*[F.col(c) for c in keep], *position, *_record_columns())
+    records = parsed.select(*[F.col(c) for c in keep], gen).select(
+        *[F.col(c) for c in keep], *position, F.from_json("_text", RECORD_AS_TEXT, {"mode": "PERMISSIVE"}).alias("_r")
+    )
+    return records.select(*[F.col(c) for c in keep], *[c for c in ["position"] if with_position], *_record_columns())
 
 
 DOCUMENT_COLUMNS = ("snapshot_id", "direction", "airport_icao", "run_date")
@@ -123,6 +128,58 @@ def documents_feed(docs: DataFrame, icao: str) -> DataFrame:
     return rows.select("direction", "snapshot_id", "run_date", *RECORD_FIELDS)
 
 
+def latest_fetches(parsed: DataFrame) -> DataFrame:
+    """One row per file of parsed documents, holding its last valid fetch.
+
+    A later fetch overwrites a file, but a later rejected one changes nothing.
+    Output: airport_icao, direction, run_date, file_name, ``snapshot_id`` and
+    ``_data`` (both null for a file without a valid fetch).
+    """
+    valid_id = F.when(F.col("_data").isNotNull(), F.col("snapshot_id"))
+    return parsed.groupBy("airport_icao", "direction", "run_date", "file_name").agg(
+        F.max(valid_id).alias("snapshot_id"), F.max_by("_data", valid_id).alias("_data")
+    )
+
+
+def latest_documents_feed(docs: DataFrame, icao: str) -> DataFrame:
+    """``documents_feed`` over each file's last valid fetch only."""
+    latest = latest_fetches(parse_documents(docs.where(F.col("airport_icao") == icao)))
+    return explode_parsed(latest, keep=("direction", "snapshot_id", "run_date"), with_position=False)
+
+
+def snapshot_coverage(docs: DataFrame) -> DataFrame:
+    """What was fetched per airport, direction and calendar day, to plan a backfill.
+
+    Days run from the first to the last run date of the whole table.  ``files``
+    counts distinct file names, ``rejected_files`` those never fetched well, and
+    ``records`` the elements of each file's last valid fetch.  ``status`` is the
+    first that applies of missed (no file), rejected, empty (no record), fetched.
+    """
+    span = docs.agg(F.min("run_date").alias("first"), F.max("run_date").alias("last")).first()
+    days = F.sequence(F.lit(span["first"]).cast("date"), F.lit(span["last"]).cast("date"))
+    calendar = (
+        docs.select("airport_icao").distinct()
+        .select("airport_icao", F.explode(F.array(F.lit(DEPARTURE), F.lit(ARRIVAL))).alias("direction"))
+        .select("airport_icao", "direction", F.explode(days).alias("run_date"))
+    )
+    sized = parse_documents(docs).withColumn("_data", F.size("_data").cast("long")).withColumn(
+        "_data", F.when(F.col("reject_reason").isNull(), F.col("_data"))
+    )
+    per_day = latest_fetches(sized).groupBy("airport_icao", "direction", "run_date").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("_data").isNull()).alias("rejected_files"),
+        F.sum("_data").alias("records"),
+    )
+    status = (
+        F.when(F.col("files") == 0, "missed")
+        .when(F.col("rejected_files") > 0, "rejected")
+        .when(F.col("records") == 0, "empty")
+        .otherwise("fetched")
+    )
+    covered = calendar.join(per_day, ["airport_icao", "direction", "run_date"], "left")
+    return covered.fillna(0, ["files", "rejected_files", "records"]).withColumn("status", status)
+
+
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Read a JSON archive written by ``land_snapshots`` back as record rows.
 
@@ -162,21 +219,21 @@ def _file_day_columns(name: Column) -> tuple[Column, Column]:
     return run_date, direction
 
 
-def read_snapshot_files(spark: SparkSession, root: str, days=None) -> DataFrame:
+def read_snapshot_files(spark: SparkSession, root: str, icao: str, days=None) -> DataFrame:
     """Raw per-file snapshot documents named ``flights_<dep|arr>_<YYYY-MM-DD>.json``.
 
     Each file is read whole as one document (``wholetext``), so a file holding
     one pretty-printed response is never split.  Output is shaped like
-    ``snapshot_files`` without the airport: ``snapshot_id`` (a stable hash of
-    the path), ``file_name``, ``direction`` and ``run_date`` from the name, and
-    ``body``.  ``days`` restricts the files read to those days, by name.
+    ``snapshot_files``: ``snapshot_id`` (a stable hash of the path),
+    ``file_name``, ``direction`` and ``run_date`` from the name, ``airport_icao``
+    (``icao``, whose feed the folder holds) and ``body``.  ``days`` restricts the files read to those days, by name.
     With no matching file the result is empty.
     """
     from pyspark.errors import AnalysisException
 
     day_part = "*" if days is None else "{" + ",".join(str(d) for d in days) + "}"
     pattern = f"{root}/flights_{{dep,arr}}_{day_part}.json"
-    schema = "snapshot_id bigint, file_name string, direction string, run_date date, body string"
+    schema = "snapshot_id bigint, file_name string, direction string, airport_icao string, run_date date, body string"
     try:
         raw = spark.read.text(pattern, wholetext=True)
     except AnalysisException as exc:
@@ -187,7 +244,7 @@ def read_snapshot_files(spark: SparkSession, root: str, days=None) -> DataFrame:
     run_date, direction = _file_day_columns(F.col("file_name"))
     return docs.select(
         F.xxhash64("file_name").alias("snapshot_id"), "file_name", direction.alias("direction"),
-        run_date.alias("run_date"), "body",
+        F.lit(icao).alias("airport_icao"), run_date.alias("run_date"), "body",
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from flightdeck.schemas import DETAIL_COLUMNS, STAGED_TRAFFIC_COLUMNS
-from flightdeck.sinks.csv import FOLDER_PREFIX, READ_OPTIONS
+from flightdeck.sinks.csv import FOLDER_PREFIX, READ_OPTIONS, unmarked
 
 STAGED_COLUMNS = {"detailed_flights": DETAIL_COLUMNS, "daily_traffic": STAGED_TRAFFIC_COLUMNS}
 
@@ -38,5 +38,5 @@ def read_staged(spark: SparkSession, root: str, dataset: str = "detailed_flights
     day = F.regexp_extract(F.col("_metadata.file_path"), r"_(\d{4}-\d{2}-\d{2})_csv/[^/]*$", 1)
     return raw.select(
         F.to_date(day).alias("run_date"),
-        *[F.col(c).cast("string").alias(c) for c in STAGED_COLUMNS[dataset]],
+        *[unmarked(F.col(c)).alias(c) for c in STAGED_COLUMNS[dataset]],
     )
