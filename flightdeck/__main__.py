@@ -7,14 +7,18 @@
 (or ``spark-submit flightdeck/__main__.py daily-run ...`` with the package
 shipped via ``--py-files``).
 
-Jobs: daily-run, backfill, reload, enrich-day, enrich-all, load-staged-flights,
-load-staged-traffic, backup.  Each prints the affected table's row count.
+Jobs: daily-run, backfill, reload, load-traffic, stage, enrich-day, enrich-all,
+load-staged-flights, load-staged-traffic, backup, restore, drop.  daily-run and
+reload take the raw JSON files of an airport (``--documents``) in place of
+``--records``; load-traffic always does.  Each job prints the row count of the
+table it wrote.
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -23,10 +27,11 @@ from flightdeck.plans import jobs
 from flightdeck.plans.warehouse import Warehouse
 from flightdeck.schemas import FLIGHTS_TABLE
 from flightdeck.sources.airports import read_airports
+from flightdeck.sources.snapshots import read_snapshot_files
 from flightdeck.sources.staged import read_staged
 
-JOBS = ("daily-run", "backfill", "reload", "enrich-day", "enrich-all", "load-staged-flights",
-        "load-staged-traffic", "backup")
+JOBS = ("daily-run", "backfill", "reload", "load-traffic", "stage", "enrich-day", "enrich-all",
+        "load-staged-flights", "load-staged-traffic", "backup", "restore", "drop")
 
 
 def parse(argv):
@@ -35,6 +40,7 @@ def parse(argv):
     p.add_argument("--database", required=True)
     p.add_argument("--location", required=True, help="shared folder of the database")
     p.add_argument("--records", help="Parquet raw flight records")
+    p.add_argument("--documents", help="folder of raw files flights_<dep|arr>_<YYYY-MM-DD>.json")
     p.add_argument("--airports", help="airport list (header CSV or Parquet)")
     p.add_argument("--staged", help="folder of dated staged CSV folders")
     p.add_argument("--icao")
@@ -53,11 +59,28 @@ def run(spark: SparkSession, args) -> int:
     strict = not args.lenient
     records = spark.read.parquet(args.records) if args.records else None
     countries = airport_country_map(read_airports(spark, args.airports)) if args.airports else None
-    if args.job == "daily-run":
+    days = [args.day] if args.job == "daily-run" else None
+    docs = read_snapshot_files(spark, args.documents, args.icao, days=days) if args.documents else None
+    quarantine = f"{args.location}/_rejected_documents/{uuid.uuid4().hex}"
+    if args.job == "daily-run" and docs is not None:
+        out = jobs.daily_run_from_documents(wh, docs, countries, args.icao, args.day, quarantine, strict=strict)
+    elif args.job == "reload" and docs is not None:
+        out = jobs.reload_flights_from_documents(wh, docs, args.icao, quarantine, strict=strict)
+    elif args.job == "load-traffic":
+        out = jobs.load_traffic_from_documents(wh, docs, args.icao, quarantine)
+    elif args.job == "stage":
+        jobs.stage_daily_csv(records, args.icao, args.day, args.staged)
+        out = read_staged(spark, args.staged, "detailed_flights", days=[args.day])
+    elif args.job == "restore":
+        out = jobs.restore_flights(wh, read_staged(spark, args.staged, "detailed_flights"), args.day, strict=strict)
+    elif args.job == "drop":
+        wh.drop(FLIGHTS_TABLE)
+        return 0
+    elif args.job == "daily-run":
         out = jobs.daily_run(wh, records, countries, args.icao, args.day, archive_root=args.archive, strict=strict)
     elif args.job == "backfill":
         out = jobs.backfill_days(wh, records, countries, args.icao, days_per_step=args.days_per_step,
-                                 archive_root=args.archive)
+                                 archive_root=args.archive, strict=strict)
     elif args.job == "reload":
         out = jobs.reload_flights(wh, records, args.icao, strict=strict)
     elif args.job == "enrich-day":

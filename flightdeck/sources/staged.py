@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -27,16 +29,38 @@ def read_staged(spark: SparkSession, root: str, dataset: str = "detailed_flights
     the folder name.  ``days`` limits the folders read.  With no folders the
     result is empty, not an error.
     """
-    day_part = "*" if days is None else "{" + ",".join(str(d) for d in days) + "}"
-    pattern = f"{root}/{FOLDER_PREFIX[dataset]}_{day_part}_csv"
+    prefix = f"{root}/{FOLDER_PREFIX[dataset]}"
+    pattern = f"{prefix}_" + ("*" if days is None else "{" + ",".join(str(d) for d in days) + "}") + "_csv"
     try:
-        raw = spark.read.options(**READ_OPTIONS).csv(pattern)
+        layouts = _days_by_header(spark, pattern, STAGED_COLUMNS[dataset])
+        if len(layouts) < 2:
+            return _read_folders(spark, pattern, dataset)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return _empty(spark, dataset)
         raise
-    day = F.regexp_extract(F.col("_metadata.file_path"), r"_(\d{4}-\d{2}-\d{2})_csv/[^/]*$", 1)
+    parts = [_read_folders(spark, [f"{prefix}_{day}_csv" for day in found], dataset) for found in layouts.values()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _folder_day() -> Column:
+    return F.regexp_extract(F.col("_metadata.file_path"), r"_(\d{4}-\d{2}-\d{2})_csv/[^/]*$", 1)
+
+
+def _days_by_header(spark: SparkSession, pattern: str, columns) -> dict[str, list[str]]:
+    """Days of the staged folders by their header line, as one CSV read binds all files by the first header."""
+    names = F.split(F.translate("value", '"', ""), ",")
+    is_header = F.size(F.array_except(F.array(*[F.lit(c) for c in columns]), names)) == 0
+    lines = spark.read.text(pattern).where(is_header).select("value", _folder_day().alias("day")).distinct()
+    layouts = {}
+    for line in lines.collect():
+        layouts.setdefault(line["value"], []).append(line["day"])
+    return layouts
+
+
+def _read_folders(spark: SparkSession, paths, dataset: str) -> DataFrame:
+    raw = spark.read.options(**READ_OPTIONS).csv(paths)
     return raw.select(
-        F.to_date(day).alias("run_date"),
+        F.to_date(_folder_day()).alias("run_date"),
         *[unmarked(F.col(c)).alias(c) for c in STAGED_COLUMNS[dataset]],
     )

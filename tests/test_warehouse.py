@@ -124,13 +124,13 @@ def test_read_snapshot_files_by_name_and_day(spark, scratch):
     for name, doc in docs.items():
         with open(os.path.join(folder, name), "w") as fh:
             json.dump(doc, fh, indent=2)
-    files = read_snapshot_files(spark, scratch)
+    files = read_snapshot_files(spark, scratch, "XHUB")
     assert sorted((r["direction"], str(r["run_date"])) for r in files.collect()) == [
         ("arrival", "2025-03-01"), ("arrival", "2025-03-02"), ("departure", "2025-03-01")]
     numbers = sorted(r["flight"]["number"] for r in explode_records(files).collect())
     assert numbers == ["1", "2", "3"]
-    assert read_snapshot_files(spark, scratch, days=["2025-03-02"]).count() == 1
-    assert read_snapshot_files(spark, f"{scratch}/none").count() == 0
+    assert read_snapshot_files(spark, scratch, "XHUB", days=["2025-03-02"]).count() == 1
+    assert read_snapshot_files(spark, f"{scratch}/none", "XHUB").count() == 0
 
 
 def test_rewrites_keep_other_partitions_whatever_the_session_setting(spark, scratch):
