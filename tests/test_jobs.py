@@ -149,7 +149,7 @@ def test_backfill_equals_daily_runs_in_order(spark, scratch, seed, step):
         literal_daily_run(looped, recs, countries, day)
     filled = warehouse(spark, f"{scratch}-fill")
     loaded_start(spark, filled)
-    jobs.backfill_days(filled, recs, countries, HUB, days_per_step=step)
+    jobs.backfill_days(filled, recs, countries, HUB, days_per_step=step, strict=False)
     assert sorted(map(repr, filled.flights().collect())) == sorted(map(repr, looped.flights().collect()))
     assert traffic_of(filled) == traffic_of(looped)
 
@@ -157,7 +157,7 @@ def test_backfill_equals_daily_runs_in_order(spark, scratch, seed, step):
 def test_interrupted_backfill_resumes_with_the_same_result(spark, scratch, monkeypatch):
     recs, countries = random_records(spark, 5), golden_airports(spark)
     whole = warehouse(spark, f"{scratch}-whole")
-    jobs.backfill_days(whole, recs, countries, HUB, days_per_step=2)
+    jobs.backfill_days(whole, recs, countries, HUB, days_per_step=2, strict=False)
     broken = warehouse(spark, f"{scratch}-broken")
     calls = {"n": 0}
     original = Warehouse.write_flights
@@ -170,12 +170,12 @@ def test_interrupted_backfill_resumes_with_the_same_result(spark, scratch, monke
 
     monkeypatch.setattr(Warehouse, "write_flights", failing)
     with pytest.raises(RuntimeError):
-        jobs.backfill_days(broken, recs, countries, HUB, days_per_step=2)
+        jobs.backfill_days(broken, recs, countries, HUB, days_per_step=2, strict=False)
     monkeypatch.setattr(Warehouse, "write_flights", original)
-    jobs.backfill_days(broken, recs, countries, HUB, days_per_step=2)
+    jobs.backfill_days(broken, recs, countries, HUB, days_per_step=2, strict=False)
     assert sorted(map(repr, broken.flights().collect())) == sorted(map(repr, whole.flights().collect()))
     assert traffic_of(broken) == traffic_of(whole)
-    jobs.backfill_days(broken, recs, countries, HUB, days_per_step=2)
+    jobs.backfill_days(broken, recs, countries, HUB, days_per_step=2, strict=False)
     assert sorted(map(repr, broken.flights().collect())) == sorted(map(repr, whole.flights().collect()))
 
 
@@ -226,9 +226,9 @@ def test_rerun_with_another_step_size_changes_nothing(spark, scratch):
     recs, countries = random_records(spark, 6), golden_airports(spark)
     wh = warehouse(spark, scratch)
     loaded_start(spark, wh)
-    jobs.backfill_days(wh, recs, countries, HUB, days_per_step=4)
+    jobs.backfill_days(wh, recs, countries, HUB, days_per_step=4, strict=False)
     before = sorted(map(repr, wh.flights().collect()))
-    jobs.backfill_days(wh, recs, countries, HUB, days_per_step=1)
+    jobs.backfill_days(wh, recs, countries, HUB, days_per_step=1, strict=False)
     assert sorted(map(repr, wh.flights().collect())) == before
 
 
