@@ -2,8 +2,9 @@
 
 Texts become templates: words in lower case, with typed placeholders for numbers, capitalised
 words and units.  Windows of five template words are hash-joined with the benchmark's.  A
-document holds an item when it has most of the item's windows and the changed values are
-consistent: each value of the item stands for one value throughout the document's copy.
+document holds an item when some place in it has most of the item's windows and the changed values
+are consistent: each value of the item stands for one value throughout that copy.  Places are judged
+one by one, as texts full of questions repeat a template with other values.
 
 Defined results for odd rows: null or empty texts and items match nothing; items with fewer than
 ``MIN_WINDOWS`` telling windows are too short to tell from chance and match nothing; rows that
@@ -23,6 +24,9 @@ WINDOW = 5
 MIN_SHARE = 0.8
 MIN_WINDOWS = 3
 
+#: How many words a copy may grow or shrink by, as by longer names, and still be read as lying in one place.
+SHIFT = 4
+
 #: Windows with fewer plain words than this would match by their placeholders alone.
 PLAIN_WORDS = 3
 
@@ -108,13 +112,24 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
         )
         for block in range(n_blocks)
     ))
-    first = hits.groupBy("doc_id", "item_id", "n_windows", "item_at").agg(F.min_by("pairs", "at").alias("pairs"))
+    enough = F.size(F.array_distinct("hits.item_at")) / F.col("n_windows") >= min_share
+    # A place is where the item would start.  The null place is the whole document, for copies torn apart by other text.
+    placed = (
+        hits.groupBy("doc_id", "item_id", "n_windows").agg(F.collect_list(F.struct("item_at", "at", "pairs")).alias("hits")).where(enough)
+        .select("doc_id", "item_id", "n_windows", F.explode("hits").alias("hit"))
+        .select("doc_id", "item_id", "n_windows", "hit.*", (F.col("hit.at") - F.col("hit.item_at")).alias("start"))
+        .withColumn("place", F.explode(F.concat(F.array(F.lit(None).cast("int")), F.sequence(F.col("start") - SHIFT, F.col("start") + SHIFT))))
+    )
+    nearest = placed.groupBy("doc_id", "item_id", "n_windows", "place", "item_at").agg(
+        F.min_by("pairs", F.struct(F.abs(F.col("place") - F.col("start")), "at")).alias("pairs"))
     pairs = F.array_distinct(F.flatten("pairs"))
     return (
-        first.groupBy("doc_id", "item_id", "n_windows").agg(F.count("*").alias("n"), F.collect_list("pairs").alias("pairs"))
+        nearest.groupBy("doc_id", "item_id", "n_windows", "place").agg(F.count("*").alias("n"), F.collect_list("pairs").alias("pairs"))
         .select("doc_id", "item_id", (F.col("n") / F.col("n_windows")).alias("share"), pairs.alias("pairs"))
         .where((F.col("share") >= min_share) & (F.size("pairs") == F.size(F.array_distinct("pairs.item"))))
-        .select("doc_id", "item_id", "share", F.size(F.filter("pairs", lambda p: p["item"] != p["doc"])).alias("n_changed"))
+        .withColumn("n_changed", F.size(F.filter("pairs", lambda p: p["item"] != p["doc"])))
+        .groupBy("doc_id", "item_id").agg(F.min(F.struct((-F.col("share")).alias("missed"), "n_changed")).alias("best"))
+        .select("doc_id", "item_id", (-F.col("best.missed")).alias("share"), "best.n_changed")
     )
 
 

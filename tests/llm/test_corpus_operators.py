@@ -121,6 +121,19 @@ def test_changed_benchmark_questions_are_found_if_consistent(spark, docs, empty)
     assert decontamination.contaminated(docs, benchmark).count() == decontamination.contaminated(empty, benchmark).count() == 0
 
 
+def test_benchmark_questions_are_found_among_their_likes(spark):
+    # Questions made up for this test.
+    twice = "Anna has 12 apples and some pears in her bag. Ben has 5 apples and some pears in her bag."
+    once = "Every morning Carl walks 3 miles along the river before he opens the shop at the corner."
+    benchmark = spark.createDataFrame([(1, twice), (2, once)], "item_id long, text string")
+    like = once.replace("Carl", "Dora").replace("3", "8")
+    moved = "Anna Maria has 7 apples and some pears in her bag. Ben has 5 apples and some pears in her bag."
+    torn = once.replace("river", "river (" + "so they say " * 9 + ") river")
+    texts = spark.createDataFrame([(1, twice), (2, f"{like} {once}"), (3, moved), (4, torn)], "doc_id long, text string")
+    got = {(r.doc_id, r.item_id): r.n_changed for r in decontamination.contaminated(texts, benchmark, 0.6).collect()}
+    assert got == {(1, 1): 0, (2, 2): 0, (3, 1): 2, (4, 2): 0}
+
+
 def test_shards_keep_to_their_limit(docs, rows, empty):
     shards = sharding.sharded(docs, 3000)
     sizes = shards.groupBy("shard").agg(F.sum("n_bytes").alias("size"), F.count("*").alias("n")).collect()
