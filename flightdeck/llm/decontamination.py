@@ -1,9 +1,10 @@
 """Find benchmark questions in documents, also where numbers, names or units were changed.
 
 Texts become templates: words in lower case, with typed placeholders for numbers, capitalised
-words and units.  Windows of five template words are hash-joined with the benchmark's.  A
-document holds an item when some place in it has most of the item's windows and the changed values
-are consistent: each value of the item stands for one value throughout that copy.  Places are judged
+words and units.  Windows of five template words are hash-joined with the benchmark's, also with
+names in lower case instead of placeholders, for copies in capitals or without any.  A document
+holds an item when some place in it has most of the item's windows and the changed values are
+consistent: each value of the item stands for one value throughout that copy.  Places are judged
 one by one, as texts full of questions repeat a template with other values.
 
 Defined results for odd rows: null or empty texts and items match nothing; items with fewer than
@@ -74,14 +75,19 @@ def _window_hashes(template: Column) -> Column:
 
 
 def _windows(table: DataFrame, key: str) -> DataFrame:
-    """``key, words, template, at, window``: a row for each window of each text."""
+    """``key, words, template, at, window``: a row for each window of each text, and another for its form with
+    names in lower case if that differs."""
     templated = F.transform(F.array(words_of(F.col("text"))), lambda w: F.struct(w.alias("words"), template_of(w).alias("template")))[0]
     hashed = F.transform(F.array(templated), lambda t: F.struct(
-        t["words"].alias("words"), t["template"].alias("template"), _window_hashes(t["template"]).alias("windows")
+        t["words"].alias("words"), t["template"].alias("template"), _window_hashes(t["template"]).alias("windows"),
+        _window_hashes(F.zip_with(t["template"], t["words"], lambda kind, w: F.when(
+            kind == "<name>", F.lower(F.rtrim(w, F.lit(".!?")))).otherwise(kind))).alias("lower_windows"),
     ))[0]
+    placed = F.concat(*(F.transform(f"t.{c}", lambda w, at: F.struct(at.alias("at"), w.alias("window"))) for c in ("windows", "lower_windows")))
+    differing = F.filter(placed, lambda w, i: (i < F.size("t.windows")) | (w["window"] != F.get("t.windows", w["at"])))
     return table.where(F.col(key).isNotNull()).select(key, hashed.alias("t")).select(
-        key, F.col("t.words").alias("words"), F.col("t.template").alias("template"), F.posexplode_outer("t.windows").alias("at", "window")
-    )
+        key, F.col("t.words").alias("words"), F.col("t.template").alias("template"), F.explode_outer(differing).alias("w")
+    ).select(key, "words", "template", "w.at", "w.window")
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
@@ -106,7 +112,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
             "doc_id", "item_id", "n_windows", "item_at", "at",
             F.filter(
                 F.zip_with("values", F.slice("words", F.col("at") + 1, WINDOW), lambda a, b: F.when(
-                    a.isNotNull(), F.struct(a.alias("item"), F.rtrim(b, F.lit(".!?")).alias("doc")))),
+                    a.isNotNull(), F.struct(a.alias("item"), F.lower(F.rtrim(b, F.lit(".!?"))).alias("doc")))),
                 lambda pair: pair.isNotNull(),
             ).alias("pairs"),
         )
@@ -127,7 +133,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
         nearest.groupBy("doc_id", "item_id", "n_windows", "place").agg(F.count("*").alias("n"), F.collect_list("pairs").alias("pairs"))
         .select("doc_id", "item_id", (F.col("n") / F.col("n_windows")).alias("share"), pairs.alias("pairs"))
         .where((F.col("share") >= min_share) & (F.size("pairs") == F.size(F.array_distinct("pairs.item"))))
-        .withColumn("n_changed", F.size(F.filter("pairs", lambda p: p["item"] != p["doc"])))
+        .withColumn("n_changed", F.size(F.filter("pairs", lambda p: F.lower(p["item"]) != p["doc"])))
         .groupBy("doc_id", "item_id").agg(F.min(F.struct((-F.col("share")).alias("missed"), "n_changed")).alias("best"))
         .select("doc_id", "item_id", (-F.col("best.missed")).alias("share"), "best.n_changed")
     )

@@ -134,6 +134,15 @@ def test_benchmark_questions_are_found_among_their_likes(spark):
     assert got == {(1, 1): 0, (2, 2): 0, (3, 1): 2, (4, 2): 0}
 
 
+def test_benchmark_questions_are_found_in_any_case(spark):
+    # A question made up for this test.
+    item = "Anna has 12 apples and gives 5 apples to Ben, so how many apples does Anna keep today?"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = spark.createDataFrame([(1, item.upper()), (2, item.lower()), (3, item)], "doc_id long, text string")
+    got = {r.doc_id: (r.share, r.n_changed) for r in decontamination.contaminated(texts, benchmark).collect()}
+    assert got == {1: (1.0, 0), 2: (1.0, 0), 3: (1.0, 0)}
+
+
 def test_shards_keep_to_their_limit(docs, rows, empty):
     shards = sharding.sharded(docs, 3000)
     sizes = shards.groupBy("shard").agg(F.sum("n_bytes").alias("size"), F.count("*").alias("n")).collect()
