@@ -7,9 +7,11 @@ holds an item when some place in it has most of the item's windows and the chang
 consistent: each value of the item stands for one value throughout that copy.  Places are judged
 one by one, as texts full of questions repeat a template with other values.
 
-Defined results for odd rows: null or empty texts and items match nothing; items with fewer than
-``MIN_WINDOWS`` telling windows are too short to tell from chance and match nothing; rows that
-repeat an id count as one document or item.
+Items with fewer than ``MIN_WINDOWS`` telling windows can't be told from chance once values are
+changed; they are found where a document holds all their words in order, in any case.
+
+Defined results for odd rows: null texts and items, and those without words, match nothing; rows
+that repeat an id count as one document or item.
 """
 
 from __future__ import annotations
@@ -101,23 +103,58 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return telling.join(counts, "item_id")
 
 
+def _joined(found: DataFrame, items: DataFrame) -> DataFrame:
+    """``found`` with the rows of ``items`` that have the same ``window``."""
+    n_blocks = max(1, -(-items.count() // BLOCK_WINDOWS))
+    return reduce(DataFrame.unionByName, (
+        found.join(F.broadcast(items.where(F.pmod(F.hash("item_id"), F.lit(n_blocks)) == block)), "window") for block in range(n_blocks)
+    ))
+
+
+def _word_hashes(text: Column) -> Column:
+    """A hash per word, whatever its case and the mark after it."""
+    bare = F.transform(words_of(text), lambda w: F.lower(F.rtrim(w, F.lit(".!?"))))
+    return F.transform(F.array_remove(bare, ""), lambda w: F.xxhash64(w))
+
+
+def _held_whole(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """``doc_id, item_id``: items whose whole sequence of words a document holds; None if no item has words."""
+    whole = stored(items.select("item_id", _word_hashes(F.col("text")).alias("words")).where(F.size("words") > 0).select(
+        "item_id", F.size("words").alias("n_words"), F.xxhash64("words").alias("window")).distinct(), "short-items")
+    lengths = [row["n_words"] for row in whole.select("n_words").distinct().collect()]
+    if not lengths:
+        return None
+    windows = F.flatten(F.transform(F.array(*map(F.lit, lengths)), lambda n: F.transform(
+        F.when(F.size("words") >= n, F.sequence(F.lit(1), F.size("words") - n + 1)).otherwise(F.array().cast("array<int>")),
+        lambda at: F.xxhash64(F.slice("words", at, n)),
+    )))
+    found = docs.where("doc_id is not null").select("doc_id", _word_hashes(F.col("text")).alias("words")).select(
+        "doc_id", F.explode_outer(windows).alias("window"))
+    return _joined(found, whole).select("doc_id", "item_id").distinct()
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """``doc_id, item_id, share, n_changed``: items held by documents, the share of their windows found, and
     how many of their values were changed."""
     items = stored(benchmark_windows(benchmark), "benchmark-windows")
-    n_blocks = max(1, -(-items.count() // BLOCK_WINDOWS))
+    short = benchmark.where("item_id is not null").join(items.select("item_id").distinct(), "item_id", "left_anti")
+    whole = _held_whole(docs, short)
+    changed = _held_in_part(docs, items, min_share)
+    return changed if whole is None else changed.unionByName(
+        whole.select("doc_id", "item_id", F.lit(1.0).alias("share"), F.lit(0).alias("n_changed")))
+
+
+def _held_in_part(docs: DataFrame, items: DataFrame, min_share: float) -> DataFrame:
+    """The same for items with enough windows, given as ``benchmark_windows``."""
     found = _windows(docs.select("doc_id", "text"), "doc_id").select("doc_id", "words", "at", "window")
-    hits = reduce(DataFrame.unionByName, (
-        found.join(F.broadcast(items.where(F.pmod(F.hash("item_id"), F.lit(n_blocks)) == block)), "window").select(
-            "doc_id", "item_id", "n_windows", "item_at", "at",
-            F.filter(
-                F.zip_with("values", F.slice("words", F.col("at") + 1, WINDOW), lambda a, b: F.when(
-                    a.isNotNull(), F.struct(a.alias("item"), F.lower(F.rtrim(b, F.lit(".!?"))).alias("doc")))),
-                lambda pair: pair.isNotNull(),
-            ).alias("pairs"),
-        )
-        for block in range(n_blocks)
-    ))
+    hits = _joined(found, items).select(
+        "doc_id", "item_id", "n_windows", "item_at", "at",
+        F.filter(
+            F.zip_with("values", F.slice("words", F.col("at") + 1, WINDOW), lambda a, b: F.when(
+                a.isNotNull(), F.struct(a.alias("item"), F.lower(F.rtrim(b, F.lit(".!?"))).alias("doc")))),
+            lambda pair: pair.isNotNull(),
+        ).alias("pairs"),
+    )
     enough = F.size(F.array_distinct("hits.item_at")) / F.col("n_windows") >= min_share
     # A place is where the item would start.  The null place is the whole document, for copies torn apart by other text.
     placed = (

@@ -143,6 +143,16 @@ def test_benchmark_questions_are_found_in_any_case(spark):
     assert got == {1: (1.0, 0), 2: (1.0, 0), 3: (1.0, 0)}
 
 
+def test_short_benchmark_questions_are_found_word_for_word(spark):
+    # Questions made up for this test.
+    benchmark = spark.createDataFrame([(1, "What is 12 times 7?"), (2, "Who was Ada?"), (3, " ?! ")], "item_id long, text string")
+    texts = spark.createDataFrame([
+        (1, "Quiz: what is 12 times 7 ? Who was Ada? Who was Ada?"), (2, "What is 12 times 8?"), (3, "Who was"), (4, None), (5, "WHO WAS ADA"),
+    ], "doc_id long, text string")
+    got = sorted(tuple(r) for r in decontamination.contaminated(texts, benchmark).collect())
+    assert got == [(1, 1, 1.0, 0), (1, 2, 1.0, 0), (5, 2, 1.0, 0)]
+
+
 def test_shards_keep_to_their_limit(docs, rows, empty):
     shards = sharding.sharded(docs, 3000)
     sizes = shards.groupBy("shard").agg(F.sum("n_bytes").alias("size"), F.count("*").alias("n")).collect()
