@@ -1,9 +1,10 @@
 """Quality rules judged by host: documents of a host whose pages mostly fail are left out.
 
-Each document is measured once, by DataFrame expressions alone.  Failures are then counted per
+Each document is measured once, by DataFrame expressions alone.  It fails if it is short, repeats
+itself, is full of symbols, or has words of unlikely length.  Failures are then counted per
 host (the ``source`` column), each host's failure rate is shrunk towards the rate of all hosts
-with a beta prior fitted to them, and hosts above a limit take their documents with them.  The
-shrinking keeps a host of three documents from being condemned for two short ones.
+with a beta prior fitted to them, and hosts far above the others take their documents with them.
+The shrinking keeps a host of three documents from being condemned for two short ones.
 
 Defined results for odd rows: a null text has no words and fails; documents without a host are
 judged together, as one host; rows that repeat an id are judged one by one.
@@ -20,9 +21,17 @@ from flightdeck.llm.common import stored
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
-#: Hosts whose shrunk failure rate is above this are left out whole.
+#: Hosts whose shrunk failure rate is above this are left out whole, whatever the others' rates.
 MAX_FAILURE_RATE = 0.8
 
+#: So many deviations of the prior above its mean, and at least twice the mean, a host is left out too.
+HOST_DEVIATIONS = 3
+
+#: Documents with more symbols a word, a larger share of repeated lines, or another mean word length fail.
+MAX_SYMBOLS = 0.1
+MAX_DUP_LINES = 0.4
+WORD_LENGTHS = (3, 10)
+
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` worked out once however often ``use`` names it."""
@@ -81,30 +90,39 @@ def measured(docs: DataFrame) -> DataFrame:
     return docs.select(
         "doc_id", F.col("source").alias("host"), figures.alias("f"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        _let(lines, lambda x: F.struct(
+            F.size(x).cast("long").alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup"))).alias("lines"),
     ).select(
-        "doc_id", "host", "f.n_words", "f.word_chars", "n_symbols", "n_dup_lines", "f.n_repeat_words",
-    ).withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+        "doc_id", "host", "f.n_words", "f.word_chars", "n_symbols", F.col("lines.n").alias("n_lines"),
+        F.col("lines.n_dup").alias("n_dup_lines"), "f.n_repeat_words",
+    ).withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).withColumn(
+        "failed", F.col("base_failed") | (F.col("n_symbols") > MAX_SYMBOLS * F.col("n_words"))
+        | (F.col("n_dup_lines") > MAX_DUP_LINES * F.col("n_lines"))
+        | ~F.col("word_chars").between(WORD_LENGTHS[0] * F.col("n_words"), WORD_LENGTHS[1] * F.col("n_words")),
+    )
 
 
-def host_verdicts(figures: DataFrame, max_rate: float = MAX_FAILURE_RATE) -> DataFrame:
-    """``host, n_docs, failure_rate, host_failed`` from documents with ``host`` and ``base_failed``."""
+def host_verdicts(figures: DataFrame, max_rate: float = MAX_FAILURE_RATE, failed: str = "base_failed") -> DataFrame:
+    """``host, n_docs, failure_rate, host_failed`` from documents with ``host`` and the column ``failed`` names."""
     hosts = figures.groupBy("host").agg(
-        F.count("*").alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed")
+        F.count("*").alias("n_docs"), F.sum(F.col(failed).cast("long")).alias("n_failed")
     )
     rate = F.col("n_failed") / F.col("n_docs")
     # One row: the mean and variance of the hosts' own rates, for the prior by the method of moments.
     mean, variance = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
     strength = min(1e6, max(1.0, mean * (1 - mean) / variance - 1)) if variance else 1e6 if mean is not None else 1.0
     shrunk = (F.col("n_failed") + (mean or 0.0) * strength) / (F.col("n_docs") + strength)
+    if mean is not None:
+        deviation = (mean * (1 - mean) / (strength + 1)) ** 0.5
+        max_rate = min(max_rate, mean + max(HOST_DEVIATIONS * deviation, mean))
     return hosts.select("host", "n_docs", shrunk.alias("failure_rate"), (shrunk > max_rate).alias("host_failed"))
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's figures, whether it fails on its own, and whether it is kept."""
+    """Every document's figures, whether it is short or repeats itself, and whether it is kept."""
     figures = stored(measured(spark.read.parquet(f"{folder}/documents.parquet")), "quality-figures")
-    verdicts = host_verdicts(figures)
+    verdicts = host_verdicts(figures, failed="failed")
     return figures.join(verdicts, figures["host"].eqNullSafe(verdicts["host"])).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~F.col("host_failed")).alias("kept"), "failure_rate",
+        (~F.col("failed") & ~F.col("host_failed")).alias("kept"), "failure_rate",
     )

@@ -110,6 +110,20 @@ def test_host_rules_measure_and_shrink(docs, rows, empty):
     assert host_rules.host_verdicts(host_rules.measured(empty)).count() == 0
 
 
+def test_host_rules_judge_symbols_lines_words_and_bad_hosts(spark, scratch):
+    plain = " ".join(f"word{i}" for i in range(60))
+    lines = "\n".join([plain, *["a line seen again"] * 4])
+    texts = [plain, plain + " #" * 20, lines, " ".join(f"{i:02}" for i in range(60)), " ".join(f"{i:012}" for i in range(60))]
+    rows = [(i, text, "mixed") for i, text in enumerate(texts)]
+    rows += [(10 + i, plain, f"good{i % 30}") for i in range(600)]
+    rows += [(1000 + i, plain if i % 2 else plain + " #" * 20, "bad") for i in range(200)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: (r.base_failed, r.kept) for r in host_rules.judged_documents(spark, scratch).collect()}
+    assert [got[i] for i in range(1, 5)] == [(False, False)] * 4
+    assert all(got[10 + i] == (False, True) for i in range(600))
+    assert not any(got[1000 + i][1] for i in range(200))
+
+
 def test_changed_benchmark_questions_are_found_if_consistent(spark, docs, empty):
     # Questions made up for this test.
     item = "Anna has 12 apples and gives 5 apples to Ben, so how many apples does Anna keep today?"
