@@ -24,7 +24,8 @@ from flightdeck.llm.common import record_batch
 from flightdeck.llm.training_pages import labelled_pages
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|template|svg|iframe|textarea|select|noscript)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^'\">]|\"[^\"]*\"|'[^']*')*/>"
+    r"|<(script|style|title|template|svg|iframe|textarea|select|noscript)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.S | re.I,
 )

@@ -210,3 +210,8 @@ def test_main_text_of_held_out_layouts(spark):
     assert sum(a == b for a, b in zip(expected, found)) >= 95
     odd = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "<article><p>a &lt; b&nbsp;c<p>d")], "page_id long, url string, html string")
     assert {r.page_id: (r.text, r.n_chars) for r in main_text.main_texts(odd, field).collect()} == {1: ("", 0), 2: ("", 0), 3: ("a < b c\nd", 9)}
+
+
+def test_text_after_a_self_closed_drawing_is_read():
+    page = """<p>Before</p><svg class="a>b" /><p>Between</p><svg width="1"><path d="M0"/><text>Drawn</text></svg><p>After</p>"""
+    assert [text for _, text, _ in main_text.blocks_of(page)] == ["Before", "Between", "After"]
