@@ -7,8 +7,6 @@ at most.  ``run`` applies them all.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +44,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    ranks = packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return packing.pack(stored(packing.token_pieces(docs, ranks, with_ids=False), "token-pieces"))
+    return packing.pack(stored(packing.corpus_pieces(docs), "token-pieces"))
 
 
 STAGES = [

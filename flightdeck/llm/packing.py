@@ -12,6 +12,7 @@ rows that repeat an id are packed like any others.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -36,24 +37,32 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def read_special_tokens(path: str) -> dict[str, int]:
+    """The texts that a tokenizer file gives an id of their own."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def token_pieces(
-    docs: DataFrame, ranks: dict[bytes, int], capacity: int = 2048, end_id: int = 0, with_ids: bool = True
+    docs: DataFrame, ranks: dict[bytes, int], capacity: int = 2048, end_id: int = 0, with_ids: bool = True,
+    special_tokens: dict[str, int] | None = None,
 ) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` and, if asked for, ``ids`` of each document's token pieces.
 
     A document is its token ids and then ``end_id``.  One longer than ``capacity`` is cut into
-    pieces of that length, of which only the first may be shorter.
+    pieces of that length, of which only the first may be shorter.  Each of ``special_tokens`` in a
+    text is one id.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
-        encoder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        encoder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special_tokens or {})
         end = np.array([end_id], "<u4")
         for batch in batches:
             rows, blobs = [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype("<u4"), end)
+                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4"), end)
                 first = (len(ids) - 1) % capacity + 1
                 for piece, stop in enumerate(range(first, len(ids) + 1, capacity)):
                     start = stop - capacity if piece else 0
@@ -132,8 +141,12 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIEC
     )
 
 
+def corpus_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token pieces, without ids, by the tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return token_pieces(docs, read_ranks(f"{path}.tiktoken"), with_ids=False, special_tokens=read_special_tokens(f"{path}.json"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies when packed into sequences of 2048 tokens."""
-    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return pack(stored(token_pieces(docs, ranks, with_ids=False), "token-pieces"))
+    return pack(stored(corpus_pieces(spark.read.parquet(f"{folder}/documents.parquet")), "token-pieces"))

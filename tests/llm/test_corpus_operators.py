@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import json
 import math
 import random
 import re
@@ -73,6 +75,19 @@ def test_best_fit_packing_is_gapless_and_loses_nothing(spark):
         assert [o for o, _ in own] == [0, *np.cumsum([n for _, n in own])[:-1]]
 
 
+def test_special_tokens_in_texts_are_one_id(spark, scratch, monkeypatch, tmp_path):
+    ranks = {bytes([i]): i for i in range(256)}
+    lines = [base64.b64encode(token) + b" %d" % i for token, i in ranks.items()]
+    (tmp_path / "byte_bpe_50k.tiktoken").write_bytes(b"\n".join(lines))
+    (tmp_path / "byte_bpe_50k.json").write_text(json.dumps({"added_tokens": [{"id": 256, "content": "<|endoftext|>"}]}))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    docs = spark.createDataFrame([(1, "a<|endoftext|>b")], "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    assert [r.length for r in packing.packed_documents(spark, scratch).collect()] == [4]
+    special = packing.read_special_tokens(str(tmp_path / "byte_bpe_50k.json"))
+    assert packing.token_pieces(docs, ranks, special_tokens=special).first().ids == [97, 256, 98, 0]
+
+
 def test_repeated_passages_match_brute_force(docs, rows, empty):
     texts = [(i, (t or "").encode()) for i, t, _ in rows]
     seen = Counter(t[k : k + 200] for _, t in texts for k in range(len(t) - 199))
