@@ -8,10 +8,10 @@
 shipped via ``--py-files``).
 
 Jobs: daily-run, backfill, reload, load-traffic, stage, enrich-day, enrich-all,
-load-staged-flights, load-staged-traffic, backup, restore, drop.  daily-run and
-reload take the raw JSON files of an airport (``--documents``) in place of
-``--records``; load-traffic always does.  Each job prints the row count of the
-table it wrote.
+load-staged-flights, load-new-batches, load-staged-traffic, backup, restore, drop.
+daily-run, reload and stage take the raw JSON files of an airport (``--documents``)
+in place of ``--records``; load-traffic always does.  Each job prints the row count
+of the table it wrote.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import SparkSession
 
 from flightdeck.operators.enrich import airport_country_map
 from flightdeck.plans import jobs
+from flightdeck.plans.new_batches import load_new_batches
 from flightdeck.plans.warehouse import Warehouse
 from flightdeck.schemas import FLIGHTS_TABLE
 from flightdeck.sources.airports import read_airports
@@ -31,7 +32,7 @@ from flightdeck.sources.snapshots import read_snapshot_files
 from flightdeck.sources.staged import read_staged
 
 JOBS = ("daily-run", "backfill", "reload", "load-traffic", "stage", "enrich-day", "enrich-all",
-        "load-staged-flights", "load-staged-traffic", "backup", "restore", "drop")
+        "load-staged-flights", "load-new-batches", "load-staged-traffic", "backup", "restore", "drop")
 
 
 def parse(argv):
@@ -59,7 +60,7 @@ def run(spark: SparkSession, args) -> int:
     strict = not args.lenient
     records = spark.read.parquet(args.records) if args.records else None
     countries = airport_country_map(read_airports(spark, args.airports)) if args.airports else None
-    days = [args.day] if args.job == "daily-run" else None
+    days = [args.day] if args.job in ("daily-run", "stage") and args.day else None
     docs = read_snapshot_files(spark, args.documents, args.icao, days=days) if args.documents else None
     quarantine = f"{args.location}/_rejected_documents/{uuid.uuid4().hex}"
     if args.job == "daily-run" and docs is not None:
@@ -68,6 +69,10 @@ def run(spark: SparkSession, args) -> int:
         out = jobs.reload_flights_from_documents(wh, docs, args.icao, quarantine, strict=strict)
     elif args.job == "load-traffic":
         out = jobs.load_traffic_from_documents(wh, docs, args.icao, quarantine)
+    elif args.job == "stage" and docs is not None:
+        out = jobs.stage_days_from_documents(docs, args.icao, args.staged, quarantine)
+    elif args.job == "load-new-batches":
+        out = load_new_batches(wh, args.staged, strict=strict)
     elif args.job == "stage":
         jobs.stage_daily_csv(records, args.icao, args.day, args.staged)
         out = read_staged(spark, args.staged, "detailed_flights", days=[args.day])

@@ -43,7 +43,8 @@ def typed_movements(records: DataFrame, icao: str | None = None, strict: bool =
         *[clean_text(F.col(c)).alias(c) for c in _LEAF_NAMES],
     )
     if strict:
-        found = first_uncastable(cleaned, [c for c in CASTABLE if c != "scheduled_datetime"])
+        loaded = F.exists("_sides", lambda side: F.when(side["direction"] == DEPARTURE, F.col("_has_dep")).otherwise(F.col("_has_arr")))
+        found = first_uncastable(cleaned.where(loaded), [c for c in CASTABLE if c != "scheduled_datetime"])
         if found:
             raise UncastableValueError(f"column {found[0]!r} has text that does not cast: {found[1]!r}")
     typed = cleaned.select(

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -447,6 +448,14 @@ def stage_daily_csv(spark, root):
     return jobs.staged_details(spark, folder)
 
 
+def stage_days_from_documents(spark, root):
+    """Every fetched day of the hub's raw documents staged as CSV; the flight rows read back as text."""
+    folder = new_folder(spark, "staged_days")
+    return jobs.stage_days_from_documents(
+        table(spark, root, "snapshot_pages"), hub_icao(spark, root), f"{folder}/staged", quarantine=f"{folder}/rejected"
+    )
+
+
 # Table maintenance -----------------------------------------------------------
 
 
@@ -490,6 +499,16 @@ def list_tables(spark, root):
     return wh.tables()
 
 
+def reopen_database(spark, root):
+    """Tables and row counts that a later session finds where the database and a backup were stored."""
+    first = warehouse(spark, "reopen_database", flights=True, traffic_table=True, root=root)
+    first.backup(FLIGHTS_TABLE, backup_day(spark, root))
+    later = Warehouse.open(spark, f"{first.database}_again", first.location)
+    counts = (later.read(t["table_name"]).agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(t["table_name"]))
+              for t in later.tables().collect())
+    return later.tables().join(reduce(DataFrame.unionByName, counts), "table_name").select("table_name", "is_backup", "row_count")
+
+
 def drop_flights(spark, root):
     """Tables left after dropping flights (twice, to show it is harmless)."""
     wh = warehouse(spark, "drop_flights", flights=True, traffic_table=True, root=root)
@@ -581,9 +600,9 @@ def stream_flights_upsert(spark, root):
     from flightdeck.streaming import flights as streamed
 
     wh = warehouse(spark, "stream_flights_upsert")
-    streamed.ensure_table(wh, initial=table(spark, root, "flights_loaded"))
     return streamed.stream_flights_upsert(
-        wh, stream_source(spark, root, "flight_records"), hub_icao(spark, root), f"{wh.location}/_checkpoint"
+        wh, stream_source(spark, root, "flight_records"), hub_icao(spark, root), f"{wh.location}/_checkpoint",
+        initial=table(spark, root, "flights_loaded"),
     )
 
 

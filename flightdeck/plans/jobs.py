@@ -33,12 +33,13 @@ from flightdeck.schemas import (
     TRAFFIC_KEY,
     UPDATED_COLUMNS,
 )
-from flightdeck.sinks.csv import write_staged
+from flightdeck.sinks.csv import write_staged, write_staged_days
 from flightdeck.sinks.json_archive import land_snapshots
 from flightdeck.sources.snapshots import (
     INGEST_SNAPSHOT_DOCUMENTS_SQL,
     RejectedDocumentsError,
     documents_feed,
+    explode_parsed,
     latest_documents_feed,
     latest_fetches,
     parse_documents,
@@ -85,6 +86,11 @@ def merge_traffic(wh: Warehouse, buckets: DataFrame) -> None:
         buckets.unpersist()
 
 
+def _keep_rejected(docs: DataFrame, quarantine: str) -> None:
+    """Add the rejected documents, with their reason, to the quarantine as a folder of this call."""
+    rejected_documents(docs).write.parquet(f"{quarantine}/load={uuid.uuid4().hex}")
+
+
 # Traffic ---------------------------------------------------------------------
 
 
@@ -142,7 +148,7 @@ def reload_flights_from_documents(
     wh.ensure_tables()
     details = flight_details(documents_feed(docs, icao))
     typed = drop_null_keys(cast_flights(details, strict=strict, checked=("scheduled_datetime",)))
-    rejected_documents(docs.where(F.col("airport_icao") == icao)).write.parquet(quarantine)
+    _keep_rejected(docs.where(F.col("airport_icao") == icao), quarantine)
     merge_flights(wh, replay_batches(typed))
     return wh.flights()
 
@@ -154,7 +160,7 @@ def load_traffic_from_documents(wh: Warehouse, docs: DataFrame, icao: str, quara
     with their reason to ``quarantine``.
     """
     wh.ensure_tables()
-    rejected_documents(docs.where(F.col("airport_icao") == icao)).write.parquet(quarantine)
+    _keep_rejected(docs.where(F.col("airport_icao") == icao), quarantine)
     merge_traffic(wh, latest_buckets(hourly_buckets(latest_documents_feed(docs, icao))))
     return wh.traffic()
 
@@ -211,13 +217,12 @@ def enrich_day(wh: Warehouse, country_map: DataFrame, day) -> DataFrame:
     """Set ``arrival_country`` of every flight with ``flight_date = day``.
 
     Rows of that flight date can sit in several day folders (the flight date
-    is not the key's date), so the folders holding them are found first and
-    rewritten whole.
+    is not the key's date), so the folders holding them are looked up first and
+    rewritten whole; the rest of the table is not read.
     """
     day = _as_date(day)
     wh.ensure_column(FLIGHTS_TABLE, "arrival_country", "string")
-    selected = wh.flights().where(F.col("flight_date") == F.lit(day))
-    days = touched_days(selected, F.to_date("scheduled_datetime"))
+    days = wh.days_with_flight_date(day)
     if days:
         wh.write_flights(enrich_rows(wh.flights_slice(days), country_map, days=[day]))
     return wh.flights()
@@ -282,7 +287,7 @@ def daily_run_from_documents(
         if broken:
             raise RejectedDocumentsError(f"{broken['file_name']} has no valid document")
         check_strict(latest_documents_feed(fetched, icao))
-    rejected_documents(fetched).write.parquet(quarantine)
+    _keep_rejected(fetched, quarantine)
     wh.ensure_tables()
     wh.ensure_column(FLIGHTS_TABLE, "arrival_country", "string")
     return _apply_day(wh, latest_documents_feed(fetched, icao), country_map, day, None, strict=False)
@@ -321,6 +326,31 @@ def stage_daily_csv(records: DataFrame, icao: str, day, root: str) -> dict[str,
     }
 
 
+def stage_days_from_documents(docs: DataFrame, icao: str, root: str, quarantine: str, days=None) -> DataFrame:
+    """Write every fetched day of an airport's raw documents as dated CSV folders, ready to load.
+
+    Each run date with a valid document gets a folder of hourly counts and one of flight
+    rows; existing folders of these days are replaced.  Each file counts by its last valid
+    fetch, and a record's direction is its document's.  Rejected documents are written with
+    their reason to ``quarantine``.  Returns the flight rows read back.
+    """
+    docs = docs.where(F.col("airport_icao") == icao)
+    if days is not None:
+        docs = docs.where(F.col("run_date").isin([_as_date(d) for d in days]))
+    _keep_rejected(docs, quarantine)
+    latest = latest_fetches(parse_documents(docs)).where(F.col("_data").isNotNull()).persist()
+    try:
+        found = touched_days(latest, F.col("run_date"))
+        feed = explode_parsed(latest, keep=("direction", "snapshot_id", "run_date"), with_position=False).persist()
+        buckets = hourly_buckets(feed).select("run_date", "date", "hour", "flights_count", "operation_type")
+        write_staged_days(docs.sparkSession, buckets, root, "daily_traffic", days=found)
+        write_staged_days(docs.sparkSession, flight_details(feed), root, "detailed_flights", days=found)
+        feed.unpersist()
+    finally:
+        latest.unpersist()
+    return read_staged(docs.sparkSession, root, "detailed_flights", days=found)
+
+
 def staged_details(spark, root: str) -> DataFrame:
     """The staged flight folders under ``root`` as text rows (without run_date)."""
     return read_staged(spark, root, "detailed_flights").select(*DETAIL_COLUMNS)

@@ -14,10 +14,11 @@ import datetime as _dt
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.plans.workspace import list_folders, make_folder, path_exists
+from flightdeck.plans.workspace import folder_stamps, list_folders, make_folder, path_exists
 from flightdeck.schemas import (
     FLIGHT_COLUMNS,
     FLIGHT_KEY,
@@ -59,7 +60,10 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, database: str, location: str, flight_buckets: int = 0) -> "Warehouse":
-        """Create the database at ``location`` if missing and return it.
+        """Open the database stored at ``location``, or create it there.
+
+        In a session whose catalog doesn't know them yet, all stored tables and
+        finished backups are attached, so they can be read, checked and restored.
 
         ``flight_buckets`` > 0 also buckets new flights tables by their key:
         merges then read the touched day folders already partitioned by key
@@ -68,7 +72,9 @@ class Warehouse:
         better left unbucketed, the default.
         """
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
-        return cls(spark, database, location, flight_buckets)
+        wh = cls(spark, database, location, flight_buckets)
+        wh._attach_stored()
+        return wh
 
     # names and reads -------------------------------------------------------
 
@@ -104,6 +110,33 @@ class Warehouse:
             buckets = f"CLUSTERED BY ({', '.join(FLIGHT_KEY)}) INTO {int(self.flight_buckets)} BUCKETS"
         self._ensure(FLIGHTS_TABLE, f"{ddl(FLIGHTS)}, `{FLIGHTS_PARTITION}` DATE", FLIGHTS_PARTITION, buckets)
 
+    def _attach_stored(self) -> None:
+        """Attach the tables whose folders the catalog doesn't know, by the schema of their files."""
+        for folder in list_folders(self.spark, self.location):
+            table = re.sub(r"-\d+$", "", folder)
+            place = f"{self.location}/{folder}"
+            if folder[0] in "_." or self.exists(table) or self._folder(table) != place:
+                continue
+            unfinished_backup = BACKUP_NAME.search(table) and not path_exists(self.spark, f"{place}/_SUCCESS")
+            if unfinished_backup or table in (TRAFFIC_TABLE, FLIGHTS_TABLE):  # the latter are attached as declared
+                continue
+            parts, below = [], place
+            while level := next((f for f in list_folders(self.spark, below) if "=" in f), None):
+                parts.append(f"`{level.split('=')[0]}`")
+                below = f"{below}/{level}"
+            try:
+                schema = self.spark.read.parquet(place).schema
+            except AnalysisException as error:  # a folder without any Parquet file
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+                continue
+            layout = f"USING parquet {DYNAMIC_OVERWRITE}" + (f" PARTITIONED BY ({', '.join(parts)})" if parts else "")
+            self.spark.sql(f"CREATE TABLE {self.name(table)} ({ddl(schema)}) {layout} LOCATION '{place}'")
+            if parts:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+        if any(path_exists(self.spark, self._folder(t)) and not self.exists(t) for t in (TRAFFIC_TABLE, FLIGHTS_TABLE)):
+            self.ensure_tables()
+
     def _ensure(self, table: str, columns: str, partition: str, buckets: str = "") -> None:
         if self.exists(table):
             return
@@ -123,6 +156,36 @@ class Warehouse:
         drops = sum(f.startswith(f"{table}-") for f in list_folders(self.spark, f"{self.location}/_dropped"))
         return f"{self.location}/{table}" + (f"-{drops}" if drops else "")
 
+    def mark(self, name: str) -> None:
+        """Note beside the tables that a step is done; a later session finds it too."""
+        make_folder(self.spark, f"{self.location}/_done/{name}")
+
+    def marked(self, name: str) -> bool:
+        return path_exists(self.spark, f"{self.location}/_done/{name}")
+
+    def days_with_flight_date(self, day) -> list:
+        """The day folders of flights that hold rows of a flight date.
+
+        They come from a small table of each folder's flight dates.  Only folders
+        written since the last call are read to bring it up to date.
+        """
+        index = "flight_dates_by_folder"
+        if not self.exists(index):
+            self.spark.sql(f"CREATE TABLE {self.name(index)} (flight_date DATE, stamp BIGINT, {FLIGHTS_PARTITION} DATE) "
+                           f"USING parquet {DYNAMIC_OVERWRITE} PARTITIONED BY ({FLIGHTS_PARTITION})")
+        folder = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(FLIGHTS_TABLE)}").where("col_name = 'Location'").first()["data_type"]
+        stamps = folder_stamps(self.spark, folder).select(
+            F.regexp_extract("folder", r"=(\d{4}-\d{2}-\d{2})$", 1).cast("date").alias(FLIGHTS_PARTITION), "stamp")
+        known = self.read(index).select(FLIGHTS_PARTITION, "stamp").distinct()
+        changed = stamps.join(known, [FLIGHTS_PARTITION, "stamp"], "left_anti")
+        stale = {r[FLIGHTS_PARTITION]: r["stamp"] for r in changed.collect()}
+        if stale:
+            dates = self.read(FLIGHTS_TABLE).where(F.col(FLIGHTS_PARTITION).isin(list(stale))).select("flight_date", FLIGHTS_PARTITION).distinct()
+            self.overwrite_partitions(index, dates.join(changed, FLIGHTS_PARTITION))
+        found = self.read(index).where(F.col("flight_date") == F.lit(day)).select(FLIGHTS_PARTITION).distinct()
+        # A folder that is gone, as after a drop, can still be listed.
+        return sorted(r[FLIGHTS_PARTITION] for r in found.join(stamps, FLIGHTS_PARTITION, "left_semi").collect())
+
     def load_flights(self, rows: DataFrame) -> None:
         """Write existing flights rows (21 columns) into the flights table."""
         self.ensure_tables()

@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -74,3 +75,37 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
+def first_line(spark: SparkSession, folder: str) -> str | None:
+    """The first line of one of the folder's data files, read without the rest; None if all are empty."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(conf)
+    for status in fs.listStatus(hpath):
+        path = status.getPath()
+        if status.isDirectory() or not status.getLen() or path.getName()[0] in "_.":
+            continue
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        stream = fs.open(path)
+        try:
+            lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
+                codec.createInputStream(stream) if codec else stream, "UTF-8"))
+            line = lines.readLine()
+        finally:
+            stream.close()
+        if line:
+            return line
+    return None
+
+
+def folder_stamps(spark: SparkSession, root: str) -> DataFrame:
+    """``folder, stamp`` of each folder under ``root`` that holds files; a stamp changes when its files do.
+
+    Files are listed, not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    parts = F.regexp_extract("path", r"([^/]+)/([^/]+)$", 1).alias("folder"), F.hash("path", "length", "modificationTime").alias("file")
+    return files.select(*parts).groupBy("folder").agg(F.array_sort(F.collect_list("file")).alias("files")).select(
+        "folder", F.xxhash64("files").alias("stamp"))

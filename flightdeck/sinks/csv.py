@@ -65,17 +65,23 @@ def write_staged(df: DataFrame, root: str, dataset: str, day, single_file: bool
     return path
 
 
-def write_staged_days(spark, df: DataFrame, root: str, dataset: str, day_column: str = "run_date") -> list[str]:
+def write_staged_days(spark, df: DataFrame, root: str, dataset: str, day_column: str = "run_date", days=None) -> list[str]:
     """Write one staged folder per value of ``day_column`` in a single job.
 
     The rows are written once, split by day, into a fresh folder and each day's
-    sub-folder is then renamed to its dated name.  Existing day folders are
-    never replaced by this bulk path: use ``write_staged`` per day for that.
+    sub-folder is then renamed to its dated name.  Without ``days``, a folder that
+    exists is an error.  With them, exactly these days are written: their existing
+    folders are replaced one by one, and a day without rows gets an empty one.
     """
+    written = []
+    if days is not None:
+        existing = [d for d in days if path_exists(spark, f"{root}/{folder_name(dataset, d)}")]
+        for day in existing:
+            written.append(write_staged(df.where(F.col(day_column) == F.lit(day)).drop(day_column), root, dataset, day))
+        df = df.where(F.col(day_column).isin([d for d in days if d not in existing]))
     incoming = f"{root}/_incoming-{uuid.uuid4().hex[:12]}"
     body = df.select(*[_marked(F.col(c)).alias(c) for c in df.columns if c != day_column], F.col(day_column))
     body.hint("rebalance", day_column).write.options(**WRITE_OPTIONS).partitionBy(day_column).csv(incoming)
-    written = []
     for sub in sorted(list_folders(spark, incoming)):
         if not sub.startswith(f"{day_column}="):
             continue
@@ -86,4 +92,7 @@ def write_staged_days(spark, df: DataFrame, root: str, dataset: str, day_column:
         rename_path(spark, f"{incoming}/{sub}", target)
         written.append(target)
     delete_own_path(spark, incoming)
+    for day in days or ():
+        if f"{root}/{folder_name(dataset, day)}" not in written:
+            written.append(write_staged(df.limit(0).drop(day_column), root, dataset, day))
     return written

@@ -1,11 +1,11 @@
 """The raw JSON archive: ``{"data": [records]}`` documents per day and direction.
 
-Records are grouped into pages of about ``page_size`` records, like the API's
+Records are grouped into pages of at most ``page_size`` records, like the API's
 own pages, so no single document (and no single task) has to hold a whole
-day of a busy airport.  A record's page comes from its position id
-(``monotonically_increasing_id``), not from its content, so even a record
-repeated millions of times is spread over many pages; over the same input
-splits a retried task assigns the same ids again.
+day of a busy airport.  Pages are numbered as the feed is read, which takes one
+pass and no count beforehand: each task sorts its records by day and direction and
+starts a page every ``page_size`` records.  A record repeated millions of times is
+spread over many pages, and a retried task numbers its pages alike.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.schemas import ARRIVAL, DEPARTURE, RECORD_FIELDS
+from flightdeck.schemas import ARRIVAL, DEPARTURE, RECORD, RECORD_FIELDS
 
 PAGE_SIZE = 100
 
@@ -21,30 +21,31 @@ PAGE_SIZE = 100
 def archive_documents(feed: DataFrame, page_size: int = PAGE_SIZE, both_directions: bool = True, days=None) -> DataFrame:
     """Group feed rows into documents: run_date, direction and a ``data`` array.
 
-    With ``both_directions`` every day in ``days`` (by default those in the feed) gets a document for each
-    direction, an empty ``{"data": []}`` one where a direction has no rows, so
-    rewriting a day always replaces both of its folders.
+    With ``both_directions`` every day in ``days`` (by default those in the feed) also gets an
+    empty ``{"data": []}`` document for each direction, so rewriting a day always replaces both
+    of its folders.
     """
-    sizes = feed.groupBy("run_date", "direction").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(page_size))).cast("long").alias("_pages")
+    paged = feed.sortWithinPartitions("run_date", "direction").withColumn(
+        "_page", F.floor(F.monotonically_increasing_id() / F.lit(page_size))
     )
-    sized = feed.join(sizes, ["run_date", "direction"])
-    page = F.pmod(F.monotonically_increasing_id(), F.col("_pages"))
     record = F.struct(*[F.col(c) for c in RECORD_FIELDS])
-    docs = sized.groupBy("run_date", "direction", page.alias("_page")).agg(
-        F.collect_list(record).alias("data")
-    ).select("data", "run_date", "direction")
-    if not both_directions:
-        return docs
-    covered = sizes.select("run_date").distinct()
-    if days is not None:
-        covered = feed.sparkSession.createDataFrame([(day,) for day in days], "run_date date")
-    grid = covered.select(
-        "run_date", F.explode(F.array(F.lit(DEPARTURE), F.lit(ARRIVAL))).alias("direction")
+    if both_directions and days is None:
+        # Each record also stands for an empty page of both directions, which collapses to one per day.
+        places = F.array(
+            F.struct(F.col("direction"), F.col("_page"), record.alias("record")),
+            *[F.struct(F.lit(d).alias("direction"), F.lit(-1).cast("long").alias("_page"), F.lit(None).cast(RECORD).alias("record"))
+              for d in (DEPARTURE, ARRIVAL)],
+        )
+        paged = paged.select("run_date", F.explode(places).alias("_place")).select("run_date", "_place.*")
+    else:
+        paged = paged.select("run_date", "direction", "_page", record.alias("record"))
+    docs = paged.groupBy("run_date", "direction", "_page").agg(F.collect_list("record").alias("data")).select(
+        "data", "run_date", "direction"
     )
-    missing = grid.join(sizes, ["run_date", "direction"], "left_anti")
-    empty = missing.select(F.array().cast(docs.schema["data"].dataType).alias("data"), "run_date", "direction")
-    return docs.unionByName(empty)
+    if not both_directions or days is None:
+        return docs
+    grid = feed.sparkSession.createDataFrame([(day, d) for day in days for d in (DEPARTURE, ARRIVAL)], "run_date date, direction string")
+    return docs.unionByName(grid.select(F.array().cast(docs.schema["data"].dataType).alias("data"), "run_date", "direction"))
 
 
 def land_snapshots(feed: DataFrame, root: str, page_size: int = PAGE_SIZE, days=None) -> None:

@@ -27,8 +27,8 @@ class RejectedDocumentsError(ValueError):
 
 
 #: A body set between two known fields.  The last one is only read when the body
-#: before it is one complete value, which truncated text or text after the closing
-#: brace is not.
+#: before it is complete, which truncated text or text after the closing brace is
+#: not; a body that goes on after its value adds fields of its own.
 _ENVELOPE = "doc struct<data: array<string>>, complete int"
 
 
@@ -36,7 +36,7 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_data`` (the elements' JSON texts, null if rejected) and ``reject_reason`` (null when valid)."""
     enclosed = F.concat(F.lit('{"doc":'), F.col(body), F.lit(',"complete":1}'))
     parsed = docs.withColumn("_parsed", F.from_json(enclosed, _ENVELOPE, {"mode": "PERMISSIVE"}))
-    complete = F.col("_parsed.complete").isNotNull()
+    complete = F.col("_parsed.complete").isNotNull() & (F.size(F.json_object_keys(enclosed)) == 2)
     data = F.when(complete, F.col("_parsed.doc.data"))
     reason = F.when(~complete, F.lit(UNPARSABLE)).when(data.isNull(), F.lit(NO_DATA_ARRAY))
     return parsed.select(*docs.columns, data.alias("_data"), reason.alias("reject_reason"))
@@ -248,7 +248,7 @@ def read_snapshot_files(spark: SparkSession, root: str, icao: str, days=None) ->
     )
 
 
-def stream_snapshot_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_snapshot_files(spark: SparkSession, root: str, icao: str, files_per_batch: int | None = None) -> DataFrame:
     """``read_snapshot_files`` as a stream: each new document file is one row.
 
     Files are read whole; only names of the form ``flights_<dep|arr>_*.json``
@@ -262,7 +262,7 @@ def stream_snapshot_files(spark: SparkSession, root: str, files_per_batch: int |
     run_date, direction = _file_day_columns(F.col("file_name"))
     return docs.select(
         F.xxhash64("file_name").alias("snapshot_id"), "file_name", direction.alias("direction"),
-        run_date.alias("run_date"), "body",
+        F.lit(icao).alias("airport_icao"), run_date.alias("run_date"), "body",
     )
 
 

@@ -1,73 +1,36 @@
 """Flights kept current by upserting raw records as they stream in.
 
-The stream's flights table carries, per key, the run date its row came from.
-A micro-batch's rows replace a stored row only if they rank higher under the
-replay rule (later run date; on a tie the 17 updated columns, descending,
-nulls last), so old snapshots arriving late never undo newer ones and the
-final table equals a one-shot reload whatever the batch order.
+Each micro-batch appends its own winners to the flight log and rewrites nothing else; the log is
+compacted every so many batches.  Old snapshots arriving late never undo newer ones, and the
+result equals a one-shot reload whatever the batch order.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flightdeck.operators.merge import replay_batches
 from flightdeck.operators.movements import typed_movements
-from flightdeck.plans.warehouse import DYNAMIC_OVERWRITE, Warehouse, touched_days
-from flightdeck.schemas import FLIGHT_COLUMNS, FLIGHT_KEY, FLIGHTS, FLIGHTS_PARTITION, UPDATED_COLUMNS, ddl
+from flightdeck.plans.flight_log import FlightLog
+from flightdeck.plans.warehouse import Warehouse
+from flightdeck.schemas import FLIGHT_COLUMNS
 from flightdeck.streaming.common import run_available
 
-TABLE = "flights_current"
-SOURCE_RUN = "source_run_date"
-
-
-def ensure_table(wh: Warehouse, initial: DataFrame | None = None) -> None:
-    """Create the table; fill it from ``initial`` flights (ranked below any run)."""
-    if wh.exists(TABLE):
-        return
-    wh.spark.sql(
-        f"CREATE TABLE {wh.name(TABLE)} ({ddl(FLIGHTS)}, `{SOURCE_RUN}` DATE, `{FLIGHTS_PARTITION}` DATE) "
-        f"USING parquet {DYNAMIC_OVERWRITE} PARTITIONED BY ({FLIGHTS_PARTITION})"
-    )
-    if initial is not None:
-        rows = initial.select(*FLIGHT_COLUMNS).withColumn(SOURCE_RUN, F.lit(None).cast("date"))
-        wh.overwrite_partitions(TABLE, rows.withColumn(FLIGHTS_PARTITION, F.to_date("scheduled_datetime")))
-
-
-def _rank(prefix: str, run_column: str):
-    return F.struct(F.col(f"{prefix}.{run_column}"), *[F.col(f"{prefix}.{c}") for c in UPDATED_COLUMNS])
-
 
-def merge_ranked(wh: Warehouse, typed: DataFrame) -> None:
-    """Merge one micro-batch of typed feed rows into the table."""
-    winners = replay_batches(typed).persist()
-    try:
-        days = touched_days(winners, F.to_date("scheduled_datetime"))
-        if not days:
-            return
-        stored = (
-            wh.read(TABLE).where(F.col(FLIGHTS_PARTITION).isin(days)).drop(FLIGHTS_PARTITION)
-            .withColumn("_stored", F.lit(True))
-        )
-        joined = stored.alias("t").join(winners.alias("b"), list(FLIGHT_KEY), "full_outer")
-        newer = F.col("b.run_date").isNotNull() & (
-            F.col("t._stored").isNull() | (_rank("b", "run_date") > _rank("t", SOURCE_RUN))
-        )
-        merged = joined.select(
-            *[F.when(newer, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in UPDATED_COLUMNS],
-            *[F.col(c) for c in FLIGHT_KEY],
-            F.col("t.arrival_country").alias("arrival_country"),
-            F.when(newer, F.col("b.run_date")).otherwise(F.col(f"t.{SOURCE_RUN}")).alias(SOURCE_RUN),
-        )
-        wh.overwrite_partitions(TABLE, merged.withColumn(FLIGHTS_PARTITION, F.to_date("scheduled_datetime")))
-    finally:
-        winners.unpersist()
+def stream_flights_upsert(
+    wh: Warehouse, records: DataFrame, icao: str, checkpoint: str, initial: DataFrame | None = None, compact_every: int = 100
+) -> DataFrame:
+    """Upsert the streaming ``records`` of airport ``icao``; ``initial`` flights fill the log when it is new."""
+    log = FlightLog(wh)
+    log.ensure(initial)
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        log.append(replay_batches(batch), f"stream-{stream}-{batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            log.compact()
 
-def stream_flights_upsert(wh: Warehouse, records: DataFrame, icao: str, checkpoint: str) -> DataFrame:
-    """Upsert the streaming ``records`` of airport ``icao`` into the table."""
-    typed = typed_movements(records, icao)
-    writer = typed.writeStream.foreachBatch(lambda batch, _id: merge_ranked(wh, batch))
-    run_available(writer, checkpoint)
-    return wh.read(TABLE).select(*FLIGHT_COLUMNS)
+    run_available(typed_movements(records, icao).writeStream.foreachBatch(upsert), checkpoint)
+    return log.rows().select(*FLIGHT_COLUMNS)

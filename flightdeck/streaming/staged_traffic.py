@@ -21,15 +21,19 @@ SOURCE_RUN = "source_run_date"
 
 
 def ensure_table(wh: Warehouse, initial: DataFrame | None = None) -> None:
-    """Create the table; fill it from ``initial`` traffic (ranked below any run)."""
-    if wh.exists(TABLE):
+    """Create the table; fill it from ``initial`` traffic (ranked below any run).
+
+    If an earlier call stopped before it was done, the table is filled again.
+    """
+    if wh.marked(f"{TABLE}-filled"):
         return
     wh.spark.sql(
-        f"CREATE TABLE {wh.name(TABLE)} (hour INT, operation_type STRING, flights_count INT, "
+        f"CREATE TABLE IF NOT EXISTS {wh.name(TABLE)} (hour INT, operation_type STRING, flights_count INT, "
         f"`{SOURCE_RUN}` DATE, date DATE) USING parquet {DYNAMIC_OVERWRITE} PARTITIONED BY (date)"
     )
     if initial is not None:
         wh.overwrite_partitions(TABLE, initial.select(*TRAFFIC_COLUMNS).withColumn(SOURCE_RUN, F.lit(None).cast("date")))
+    wh.mark(f"{TABLE}-filled")
 
 
 def merge_ranked(wh: Warehouse, staged_batch: DataFrame) -> None:

@@ -42,13 +42,14 @@ def open_warehouse(spark, folder, name):
 def test_one_odd_field_costs_only_that_field(spark):
     good, odd = flight("1"), flight("2", arrival="oops", airline=[])
     whole = json.dumps({"data": [good, odd, None, "text"]})
-    bodies = [whole, whole + " x", whole + "}", whole[:-3], None, "", "[]", '{"data": {}}', '{"data": "[1]"}', ' {"data": []} ']
+    bodies = [whole, whole + " x", whole + "}", whole[:-3], None, "", "[]", '{"data": {}}', '{"data": "[1]"}', ' {"data": []} ',
+              whole + ',"x":{}', whole + ',"complete":2', whole + "," + whole]
     docs = docs_frame(spark, [("f", DAY, "departure", b) for b in bodies])
     rows = snapshots.explode_records(docs).orderBy("position").collect()
     assert [(r["snapshot_id"], r["flight"] and r["flight"]["number"]) for r in rows] == [(0, "1"), (0, "2"), (0, None), (0, None)]
     assert rows[1]["arrival"] is None and rows[1]["airline"] is None and rows[1]["departure"]["icao"] == HUB
     reasons = {r["snapshot_id"]: r["reason"] for r in snapshots.rejected_documents(docs).collect()}
-    assert reasons == {**dict.fromkeys([1, 2, 3, 4, 5], "unparsable"), **dict.fromkeys([6, 7, 8], "no_data_array")}
+    assert reasons == {**dict.fromkeys([1, 2, 3, 4, 5, 10, 11, 12], "unparsable"), **dict.fromkeys([6, 7, 8], "no_data_array")}
 
 
 def test_coverage_counts_each_file_by_its_last_valid_fetch(spark):

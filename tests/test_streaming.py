@@ -73,7 +73,6 @@ def test_stream_flights_upsert_late_snapshots_do_not_undo_newer(spark, scratch):
     recs = random_records(spark, 12)
     files = split_into_files(recs, scratch, "run_date", descending=True)
     wh = new_warehouse(spark, scratch)
-    flights.ensure_table(wh)
     checkpoint = f"{scratch}/ckpt"
     deliver(files[:2])
     flights.stream_flights_upsert(wh, read_files(spark, f"{scratch}/src", recs.schema, files_per_batch=1), HUB, checkpoint)
@@ -141,13 +140,12 @@ def test_document_files_stream_in_as_they_land(spark, scratch):
     out, checkpoint = f"{scratch}/out", f"{scratch}/ckpt"
     land(first)
     documents.stream_ingest_snapshot_documents(
-        spark, stream_snapshot_files(spark, f"{scratch}/landing").withColumn("airport_icao", F.lit(HUB)), out, checkpoint)
+        spark, stream_snapshot_files(spark, f"{scratch}/landing", HUB), out, checkpoint)
     land(later)
     got = documents.stream_ingest_snapshot_documents(
-        spark, stream_snapshot_files(spark, f"{scratch}/landing", files_per_batch=1).withColumn("airport_icao", F.lit(HUB)),
-        out, checkpoint)
+        spark, stream_snapshot_files(spark, f"{scratch}/landing", HUB, files_per_batch=1), out, checkpoint)
     assert sorted(r["flight"]["number"] for r in got.collect()) == ["1", "2", "3"]
-    assert read_snapshot_files(spark, f"{scratch}/landing").count() == 3
+    assert read_snapshot_files(spark, f"{scratch}/landing", HUB).count() == 3
 
 
 def test_stream_archive_restart_keeps_every_record_once(spark, scratch):
