@@ -404,6 +404,26 @@ def airport_delay_summary(spark, root):
     return reports.airport_delay_summary(merge.replay_batches(typed, extra_key=("airport_icao",)))
 
 
+def airline_reliability(spark, root):
+    """Flights, cancellations and arrival delay per operating airline of all raw records."""
+    return reports.airline_reliability(table(spark, root, "flight_records"))
+
+
+def country_gaps(spark, root):
+    """Arrival codes of the loaded flights that the airport list gives no single country."""
+    return reports.country_gaps(table(spark, root, "flights_loaded"), read_airport_list(spark, f"{root}/airports.parquet"))
+
+
+def forecast_traffic(spark, root):
+    """Movements to expect per hour in the week after the loaded traffic ends."""
+    return reports.forecast_traffic(table(spark, root, "traffic_loaded"))
+
+
+def document_format_report(spark, root):
+    """Fields and value types in the records of all raw documents."""
+    return snapshots.document_format_report(table(spark, root, "snapshot_pages"))
+
+
 def flight_history(spark, root):
     """Every version of the hub's flights across snapshots."""
     wh = warehouse(spark, "flight_history")

@@ -25,13 +25,14 @@ def new_batches(wh: Warehouse, root: str) -> DataFrame:
     return found.join(wh.read(LOADED), ["day", "stamp"], "left_anti")
 
 
-def load_new_batches(wh: Warehouse, root: str, strict: bool = True) -> DataFrame:
+def load_new_batches(wh: Warehouse, root: str, strict: bool = True, compact_every: int = 30) -> DataFrame:
     """Load the new staged folders under ``root``; returns the flights and the run date each row comes from.
 
     A row replaces one of an earlier run date, or of the same run date if its folder was written anew; late
     batches never undo later ones.  The first load starts from the flights table, whose rows count as
     older than every batch.  Which folders are loaded is noted last, so a load that stopped part-way is simply
-    run again.  In strict mode text that doesn't cast fails the load before anything is written.
+    run again.  In strict mode text that doesn't cast fails the load before anything is written.  A load appends
+    its own rows only; every so many loads the log of changes is compacted.
     """
     wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(LOADED)} (day DATE, stamp BIGINT, load BIGINT) USING parquet")
     batches = new_batches(wh, root).collect()
@@ -43,7 +44,8 @@ def load_new_batches(wh: Warehouse, root: str, strict: bool = True) -> DataFrame
     if batches:
         number = (wh.read(LOADED).agg(F.max("load")).first()[0] or 0) + 1
         log.append(winners, f"staged-{number}", number)
-        log.compact()
+        if number % compact_every == 0:
+            log.compact()
         noted = wh.spark.createDataFrame([(b["day"], b["stamp"], number) for b in batches], "day date, stamp long, load long")
         noted.coalesce(1).write.insertInto(wh.name(LOADED))
     return log.rows().select(*FLIGHT_COLUMNS, SOURCE_RUN)

@@ -104,21 +104,30 @@ class Warehouse:
         new session without a persistent metastore) is attached over that
         folder as it is, and its partitions are recovered.
         """
+        self._ensure_traffic()
+        self._ensure_flights()
+
+    def _ensure_traffic(self) -> None:
         self._ensure(TRAFFIC_TABLE, ddl(TRAFFIC), TRAFFIC_PARTITION)
+
+    def _ensure_flights(self) -> None:
         buckets = ""
         if self.flight_buckets:
             buckets = f"CLUSTERED BY ({', '.join(FLIGHT_KEY)}) INTO {int(self.flight_buckets)} BUCKETS"
         self._ensure(FLIGHTS_TABLE, f"{ddl(FLIGHTS)}, `{FLIGHTS_PARTITION}` DATE", FLIGHTS_PARTITION, buckets)
 
     def _attach_stored(self) -> None:
-        """Attach the tables whose folders the catalog doesn't know, by the schema of their files."""
+        """Attach the tables whose folders the catalog doesn't know, as declared or by the schema of their files."""
+        declared = {TRAFFIC_TABLE: self._ensure_traffic, FLIGHTS_TABLE: self._ensure_flights}
         for folder in list_folders(self.spark, self.location):
             table = re.sub(r"-\d+$", "", folder)
             place = f"{self.location}/{folder}"
             if folder[0] in "_." or self.exists(table) or self._folder(table) != place:
                 continue
-            unfinished_backup = BACKUP_NAME.search(table) and not path_exists(self.spark, f"{place}/_SUCCESS")
-            if unfinished_backup or table in (TRAFFIC_TABLE, FLIGHTS_TABLE):  # the latter are attached as declared
+            if table in declared:
+                declared[table]()
+                continue
+            if BACKUP_NAME.search(table) and not path_exists(self.spark, f"{place}/_SUCCESS"):  # it was never finished
                 continue
             parts, below = [], place
             while level := next((f for f in list_folders(self.spark, below) if "=" in f), None):
@@ -134,8 +143,6 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {self.name(table)} ({ddl(schema)}) {layout} LOCATION '{place}'")
             if parts:
                 self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
-        if any(path_exists(self.spark, self._folder(t)) and not self.exists(t) for t in (TRAFFIC_TABLE, FLIGHTS_TABLE)):
-            self.ensure_tables()
 
     def _ensure(self, table: str, columns: str, partition: str, buckets: str = "") -> None:
         if self.exists(table):

@@ -180,6 +180,36 @@ def snapshot_coverage(docs: DataFrame) -> DataFrame:
     return covered.fillna(0, ["files", "rejected_files", "records"]).withColumn("status", status)
 
 
+def document_format_report(docs: DataFrame) -> DataFrame:
+    """Every field and value type in the records of valid documents, with the first and last day seen.
+
+    A field is the path of names from the record down; the record itself has an empty one.  Objects are
+    entered, arrays are not.  Records are first counted by their shape, of which there are few, and one record
+    of each shape is then taken apart level by level.  In a document that repeats a name within an object,
+    records count without their fields.
+    """
+    parsed = parse_documents(docs).where(F.col("reject_reason").isNull())
+    bare = F.concat(F.lit('{"data":['), F.array_join(F.array_repeat(F.lit("{}"), F.size("_data")), ","), F.lit("]}"))
+    records = F.variant_get(F.coalesce(F.try_parse_json("body"), F.parse_json(bare)), "$.data", "array<variant>")
+    values = parsed.select("run_date", F.explode(records).alias("value"))
+    level = values.groupBy(F.schema_of_variant("value").alias("shape")).agg(
+        F.first("value").alias("value"), F.count(F.lit(1)).alias("records"),
+        F.min("run_date").alias("first_run_date"), F.max("run_date").alias("last_run_date"),
+    ).drop("shape").withColumn("path", F.array().cast("array<string>")).persist()
+    kind = F.regexp_extract(F.schema_of_variant("value"), r"^\w+", 0)
+    json_type = F.coalesce(*[F.when(kind == k, v) for k, v in {
+        "OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}.items()], F.lit("number"))
+    fields = level
+    while not level.isEmpty():
+        fields = fields if fields is level else fields.unionByName(level)
+        inner = level.where(kind == "OBJECT").lateralJoin(
+            docs.sparkSession.tvf.variant_explode(F.col("value").outer()).select(F.col("key"), F.col("value").alias("_inner")))
+        level = inner.select(
+            F.col("_inner").alias("value"), "records", "first_run_date", "last_run_date", F.array_append("path", F.col("key")).alias("path"))
+    return fields.groupBy(F.array_join("path", ".").alias("field"), json_type.alias("json_type")).agg(
+        F.sum("records").alias("records"), F.min("first_run_date").alias("first_run_date"), F.max("last_run_date").alias("last_run_date"))
+
+
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Read a JSON archive written by ``land_snapshots`` back as record rows.
 
