@@ -22,11 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightdeck.llm.byte_bpe import ByteBpe
 from flightdeck.llm.common import numbers, record_batch, stored
 
-#: How the byte-level BPE vocabulary splits text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 #: Pieces that one task packs together: enough that the part-filled sequences don't matter.
 GROUP_PIECES = 60_000
 
@@ -45,24 +43,23 @@ def read_special_tokens(path: str) -> dict[str, int]:
 
 def token_pieces(
     docs: DataFrame, ranks: dict[bytes, int], capacity: int = 2048, end_id: int = 0, with_ids: bool = True,
-    special_tokens: dict[str, int] | None = None,
+    special_tokens: dict[str, int] | None = None, tokenizer_json: str = "",
 ) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` and, if asked for, ``ids`` of each document's token pieces.
 
     A document is its token ids and then ``end_id``.  One longer than ``capacity`` is cut into
     pieces of that length, of which only the first may be shorter.  Each of ``special_tokens`` in a
-    text is one id.
+    text is one id.  ``tokenizer_json``, the text of the tokenizer file, serves texts with very long runs of
+    white space.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        encoder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special_tokens or {})
+        encoder = ByteBpe(ranks, tokenizer_json, special_tokens)
         end = np.array([end_id], "<u4")
         for batch in batches:
             rows, blobs = [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4"), end)
+                ids = np.append(encoder.ids(text.as_py() or ""), end)
                 first = (len(ids) - 1) % capacity + 1
                 for piece, stop in enumerate(range(first, len(ids) + 1, capacity)):
                     start = stop - capacity if piece else 0
@@ -144,7 +141,10 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIEC
 def corpus_pieces(docs: DataFrame) -> DataFrame:
     """The documents' token pieces, without ids, by the tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
-    return token_pieces(docs, read_ranks(f"{path}.tiktoken"), with_ids=False, special_tokens=read_special_tokens(f"{path}.json"))
+    with open(f"{path}.json", encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    return token_pieces(
+        docs, read_ranks(f"{path}.tiktoken"), with_ids=False, special_tokens=read_special_tokens(f"{path}.json"), tokenizer_json=tokenizer_json)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
