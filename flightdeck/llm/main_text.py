@@ -6,14 +6,16 @@ pages, weighs these together with its neighbours' labels, and the best labelling
 the Viterbi algorithm.
 
 Defined results for odd rows: null and empty pages, and pages without an article, have an empty
-text; unclosed and crossed tags are closed where a browser would, near enough; a tag that never
-ends is text.
+text; unclosed and crossed tags are closed where a browser would, near enough; a tag without its ``>``
+ends before the next one, or is text if none follows; elements nested very deeply lie in the deepest one
+that counts.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,10 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from flightdeck.llm.common import record_batch
 from flightdeck.llm.training_pages import labelled_pages
 
+#: The inside of a tag.  A quote opens a value only after an equals sign.
+ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^<>])*+"""
+
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^'\">]|\"[^\"]*\"|'[^']*')*/>"
+    rf"<!--.*?(?:-->|\Z)|<svg\b{ATTRIBUTES}(?<=/)>"
     r"|<(script|style|title|template|svg|iframe|textarea|select|noscript)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"|<(/?)([a-zA-Z][\w:-]*+)({ATTRIBUTES})(?:>|(?=<))|<[!?][^<>]*+(?:>|(?=<))",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -39,15 +44,20 @@ INLINE = frozenset(
 )
 #: Tags that hold nothing, or that end where the next of their kind begins.
 EMPTY = frozenset("hr col area base embed source track param".split())
-CLOSED_BY_NEXT = {"li": "ul ol menu", "td": "tr table", "th": "tr table", "tr": "table", "dt": "dl", "dd": "dl", "option": "select"}
+CLOSED_BY_NEXT = {
+    "li": ("ul", "ol", "menu"), "td": ("tr", "table"), "th": ("tr", "table"), "tr": ("table",), "dt": ("dl",), "dd": ("dl",), "option": ("select",)}
+
+#: Elements count up to this depth, as in browsers.
+MAX_DEPTH = 512
 
 Block = tuple[tuple[str, ...], str, int]
 
 
 def blocks_of(page: str) -> list[Block]:
-    """Each block's context (names of what it lies in), its text, and how many characters are links."""
+    """Each block's context (the tag it lies in and the names of all above), its text, and how many characters are links."""
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = [("", ())]
+    stack: list[tuple[str, tuple[str, ...]]] = [("", ("in nothing",))]
+    is_open: Counter[str] = Counter()
     texts: list[str] = []
     linked, link_from, at = 0, -1, 0
 
@@ -60,12 +70,15 @@ def blocks_of(page: str) -> list[Block]:
             texts.clear()
         linked = 0
 
-    def close(tag: str, within: str = "") -> None:
+    def close(tag: str, within: tuple[str, ...] = ()) -> None:
+        if not is_open[tag]:
+            return
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth][0] == tag:
+                is_open.subtract(name for name, _ in stack[depth:])
                 del stack[depth:]
                 return
-            if stack[depth][0] in within.split():
+            if stack[depth][0] in within:
                 return
 
     for found in MARKUP.finditer(page):
@@ -90,22 +103,19 @@ def blocks_of(page: str) -> list[Block]:
             continue
         if tag in EMPTY:
             continue
-        close("p", "td th li button")
+        close("p", ("td", "th", "li", "button"))
         if tag in CLOSED_BY_NEXT:
             close(tag, CLOSED_BY_NEXT[tag])
         names = [part.lower() for x in NAMES.findall(found[4]) for part in NAME_PARTS.findall("".join(x))] if found[4] else []
-        stack.append((tag, (*stack[-1][1], f"<{tag}>", *names)))
+        if len(stack) < MAX_DEPTH:
+            is_open[tag] += 1
+            stack.append((tag, (f"in <{tag}>", *dict.fromkeys([*stack[-1][1][1:], f"<{tag}>", *names]))))
     if at < len(page):
         texts.append(page[at:])
     end_block()
     return blocks
 
 
-def _context_features(context: tuple[str, ...]) -> set[str]:
-    tags = [x for x in context if x[0] == "<"]
-    return {*context, f"in {tags[-1]}" if tags else "in nothing"}
-
-
 def _text_features(text: str, linked: int) -> tuple[str, ...]:
     return (
         f"length {min(len(text), 500).bit_length()}", f"links {round(4 * min(1, linked / len(text)))}",
@@ -122,7 +132,7 @@ class Field:
             # Marks around the labelled pieces survive reading and tell each block's label.
             source = "".join(piece.replace(">", ">\x01", 1) if label else piece for piece, label in page)
             marked.append([(c, t.strip("\x01 "), n, "\x01" in t) for c, t, n in blocks_of(source)])
-        described = [[(_context_features(c) | {*_text_features(t, n)}, y) for c, t, n, y in page] for page in marked]
+        described = [[({*c, *_text_features(t, n)}, y) for c, t, n, y in page] for page in marked]
         names = sorted({f for page in described for found, _ in page for f in found})
         number = {name: i for i, name in enumerate(names)}
         longest = max(map(len, described))
@@ -178,7 +188,7 @@ class Field:
             if score is None:
                 if len(self.contexts) > 100_000:
                     self.contexts.clear()
-                score = self.contexts[context] = sum(self.weights.get(f, 0.0) for f in _context_features(context))
+                score = self.contexts[context] = sum(self.weights.get(f, 0.0) for f in context)
             score += sum(self.weights.get(f, 0.0) for f in _text_features(text, linked))
             if at:
                 came.append((main + leave > clear + to_clear, main + stay > clear + to_main))
