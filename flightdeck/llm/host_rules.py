@@ -24,9 +24,12 @@ WORD_BREAK = r"[\x20\x09-\x0D]+"
 #: Hosts whose shrunk failure rate is above this are left out whole, whatever the others' rates.
 MAX_FAILURE_RATE = 0.8
 
-#: So many deviations of the prior above its mean, and at least twice the mean, a host is left out too.
+#: A host is left out too if its rate is so many deviations of the other hosts' prior above its mean, and twice that mean.
 HOST_DEVIATIONS = 3
 
+#: The prior counts for at most so many documents, so that large hosts are judged by their own.
+MAX_STRENGTH = 100.0
+
 #: Documents with more symbols a word, a larger share of repeated lines, or another mean word length fail.
 MAX_SYMBOLS = 0.1
 MAX_DUP_LINES = 0.4
@@ -102,20 +105,38 @@ def measured(docs: DataFrame) -> DataFrame:
     )
 
 
+def _prior(n: Column, k: Column, failed: Column, squares: Column, rates: Column) -> tuple[Column, Column]:
+    """Mean and strength of the beta prior of ``k`` hosts with ``n`` documents, as a beta-binomial model fits them.
+
+    Part of the spread of hosts' rates is chance, more so for small hosts.  The spread between hosts is therefore
+    compared with that within them, each host counting by its documents (``squares`` sums n^2 and ``rates``
+    failed^2 / n over the hosts).
+    """
+    mean = F.when(n > 0, failed / n).otherwise(0.0)
+    between = F.when(k > 1, (rates - failed * mean) / (k - 1)).otherwise(0.0)
+    within = F.when(n > k, (failed - rates) / (n - k)).otherwise(between)
+    size = F.when(k > 1, (n - squares / n) / (k - 1)).otherwise(1.0)
+    total = between + (size - 1) * within
+    alike = F.when(total > 0, F.greatest(F.lit(0.0), (between - within) / total)).otherwise(0.0)
+    return mean, F.greatest(F.lit(1.0), F.least(F.lit(MAX_STRENGTH), F.when(alike > 0, 1 / alike - 1).otherwise(MAX_STRENGTH)))
+
+
 def host_verdicts(figures: DataFrame, max_rate: float = MAX_FAILURE_RATE, failed: str = "base_failed") -> DataFrame:
-    """``host, n_docs, failure_rate, host_failed`` from documents with ``host`` and the column ``failed`` names."""
-    hosts = figures.groupBy("host").agg(
-        F.count("*").alias("n_docs"), F.sum(F.col(failed).cast("long")).alias("n_failed")
-    )
-    rate = F.col("n_failed") / F.col("n_docs")
-    # One row: the mean and variance of the hosts' own rates, for the prior by the method of moments.
-    mean, variance = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    strength = min(1e6, max(1.0, mean * (1 - mean) / variance - 1)) if variance else 1e6 if mean is not None else 1.0
-    shrunk = (F.col("n_failed") + (mean or 0.0) * strength) / (F.col("n_docs") + strength)
-    if mean is not None:
-        deviation = (mean * (1 - mean) / (strength + 1)) ** 0.5
-        max_rate = min(max_rate, mean + max(HOST_DEVIATIONS * deviation, mean))
-    return hosts.select("host", "n_docs", shrunk.alias("failure_rate"), (shrunk > max_rate).alias("host_failed"))
+    """``host, n_docs, failure_rate, host_failed`` from documents with ``host`` and the column ``failed`` names.
+
+    ``failure_rate`` is shrunk towards all hosts.  A host is judged by how the other hosts do, so one that holds
+    much of the corpus doesn't set its own standard.
+    """
+    n, k = F.col("n_docs").cast("double"), F.col("n_failed").cast("double")
+    hosts = figures.groupBy("host").agg(F.count("*").alias("n_docs"), F.sum(F.col(failed).cast("long")).alias("n_failed"))
+    sums = hosts.agg(F.sum(n), F.count("*"), F.sum(k), F.sum(n * n), F.sum(k * k / n)).first()
+    totals = [F.lit(float(x or 0)) for x in sums]
+    mean, strength = _prior(*totals)
+    shrunk = (k + mean * strength) / (n + strength)
+    others, spread = _prior(*(total - own for total, own in zip(totals, (n, F.lit(1.0), k, n * n, k * k / n))))
+    deviation = F.sqrt(others * (1 - others) / (spread + 1))
+    limit = F.least(F.lit(max_rate), others + F.greatest(HOST_DEVIATIONS * deviation, others))
+    return hosts.select("host", "n_docs", shrunk.alias("failure_rate"), (shrunk > limit).alias("host_failed"))
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
