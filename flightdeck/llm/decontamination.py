@@ -8,7 +8,8 @@ consistent: each value of the item stands for one value throughout that copy.  P
 one by one, as texts full of questions repeat a template with other values.
 
 Items with fewer than ``MIN_WINDOWS`` telling windows can't be told from chance once values are
-changed; they are found where a document holds all their words in order, in any case.
+changed; they are found where a document holds all their words in order, in any case.  One or two words are
+no telling sequence either: such items are found in documents that say nothing else.
 
 Defined results for odd rows: null texts and items, and those without words, match nothing; rows
 that repeat an id count as one document or item.
@@ -30,6 +31,9 @@ MIN_WINDOWS = 3
 #: How many words a copy may grow or shrink by, as by longer names, and still be read as lying in one place.
 SHIFT = 4
 
+#: Items with fewer words are found only as whole documents.
+MIN_WORDS = 3
+
 #: Windows with fewer plain words than this would match by their placeholders alone.
 PLAIN_WORDS = 3
 
@@ -125,7 +129,7 @@ def _held_whole(docs: DataFrame, items: DataFrame) -> DataFrame | None:
     if not lengths:
         return None
     windows = F.flatten(F.transform(F.array(*map(F.lit, lengths)), lambda n: F.transform(
-        F.when(F.size("words") >= n, F.sequence(F.lit(1), F.size("words") - n + 1)).otherwise(F.array().cast("array<int>")),
+        F.when((F.size("words") == n) | (F.size("words") > n) & (n >= MIN_WORDS), F.sequence(F.lit(1), F.size("words") - n + 1)).otherwise(F.array().cast("array<int>")),
         lambda at: F.xxhash64(F.slice("words", at, n)),
     )))
     found = docs.where("doc_id is not null").select("doc_id", _word_hashes(F.col("text")).alias("words")).select(

@@ -230,3 +230,42 @@ def test_main_text_of_held_out_layouts(spark):
 def test_text_after_a_self_closed_drawing_is_read():
     page = """<p>Before</p><svg class="a>b" /><p>Between</p><svg width="1"><path d="M0"/><text>Drawn</text></svg><p>After</p>"""
     assert [text for _, text, _ in main_text.blocks_of(page)] == ["Before", "Between", "After"]
+
+
+def test_odd_markup_loses_no_text_and_takes_linear_time():
+    import time
+
+    texts = lambda page: [text for _, text, _ in main_text.blocks_of(page)]
+    assert texts("<p data-x=it's>Hello it's fine</p><p title='a>b'>c") == ["Hello it's fine", "c"]
+    assert texts("<p <b>bold</b> word</p>3 < 4 <") == ["bold word", "3 < 4 <"]
+    for page in ("<a " * 300_000, "<div>x" * 150_000, '<p class="' * 100_000, "<! " * 300_000, "<p>" + "<td><div>" * 100_000):
+        start = time.process_time()
+        main_text.blocks_of(page)
+        assert time.process_time() - start < 5
+
+
+def test_a_bad_host_among_many_small_ones_is_left_out(spark):
+    rows = [(f"small{i}", i % 10 < 3) for i in range(3000)] + [("bad", i % 10 < 7) for i in range(1000)] + [("fair", i % 10 < 3) for i in range(1000)]
+    verdicts = host_rules.host_verdicts(spark.createDataFrame(rows, "host string, base_failed boolean"))
+    assert [r.host for r in verdicts.where("host_failed").collect()] == ["bad"]
+
+
+def test_one_word_items_dont_mark_ordinary_texts(spark):
+    # Items made up for this test.
+    benchmark = spark.createDataFrame([(1, "Yes."), (2, "Forty two")], "item_id long, text string")
+    texts = spark.createDataFrame([(1, "Yes, we said yes to forty two."), (2, "YES"), (3, "forty, two!")], "doc_id long, text string")
+    assert sorted(tuple(r)[:2] for r in decontamination.contaminated(texts, benchmark).collect()) == [(2, 1), (3, 2)]
+
+
+def test_text_likelihood_is_a_distribution_without_a_floor(spark):
+    from itertools import product
+
+    learnt = ["ab a b\nab a b", "a b ab\nb", "ab", "a ab a\n\nab a b"]
+    texts = {tuple(tuple(line.split()) for line in "".join(t).split("\n") if line.split()) for n in range(7) for t in product("ab \n", repeat=n)}
+    texts = ["\n".join(map(" ".join, lines)) for lines in texts]
+    long = ["qx" * 300, "qx" * 3000]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*learnt, *texts, *long])], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in text_likelihood.text_likelihood(docs, F.col("doc_id") < len(learnt)).collect()}
+    assert 0.1 < sum(10 ** scores[len(learnt) + i] for i in range(len(texts))) <= 1
+    assert scores[len(docs.collect()) - 1] < 5 * scores[len(docs.collect()) - 2] < -300
+    assert text_likelihood.text_likelihood(docs.limit(0), F.lit(True)).count() == 0
