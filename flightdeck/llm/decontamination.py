@@ -50,8 +50,8 @@ UNITS = (
 
 
 def words_of(text: Column) -> Column:
-    """Words of letters and digits, each with the sentence mark that follows it."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[^\p{L}\p{M}\p{N}.!?]+"), "")
+    """Words of letters and digits, each with the sentence mark that follows it.  ``1,300`` is one word."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[^\p{L}\p{M}\p{N}.!?,]+|,(?!(?<=\d,)\d{3})"), "")
 
 
 def template_of(words: Column) -> Column:
@@ -89,18 +89,21 @@ def _windows(table: DataFrame, key: str) -> DataFrame:
         _window_hashes(F.zip_with(t["template"], t["words"], lambda kind, w: F.when(
             kind == "<name>", F.lower(F.rtrim(w, F.lit(".!?")))).otherwise(kind))).alias("lower_windows"),
     ))[0]
-    placed = F.concat(*(F.transform(f"t.{c}", lambda w, at: F.struct(at.alias("at"), w.alias("window"))) for c in ("windows", "lower_windows")))
-    differing = F.filter(placed, lambda w, i: (i < F.size("t.windows")) | (w["window"] != F.get("t.windows", w["at"])))
+    # The lower-case form follows the other, with nulls where it is the same.  Outer explodes don't make Spark
+    # work out the windows once more, to see whether there are any.
+    differing = F.zip_with("t.lower_windows", "t.windows", lambda low, window: F.when(low != window, low))
     return table.where(F.col(key).isNotNull()).select(key, hashed.alias("t")).select(
-        key, F.col("t.words").alias("words"), F.col("t.template").alias("template"), F.explode_outer(differing).alias("w")
-    ).select(key, "words", "template", "w.at", "w.window")
+        key, F.col("t.words").alias("words"), F.col("t.template").alias("template"),
+        F.size("t.windows").alias("n"), F.concat("t.windows", differing).alias("windows"),
+    ).select(key, "words", "template", "n", F.posexplode_outer("windows").alias("at", "window")).withColumn(
+        "at", F.when(F.col("at") < F.col("n"), F.col("at")).otherwise(F.col("at") - F.col("n"))).drop("n")
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """``item_id, item_at, window, values, n_windows``: telling windows and the values at their placeholders."""
     part = F.slice("template", F.col("at") + 1, WINDOW)
     values = F.zip_with(part, F.slice("words", F.col("at") + 1, WINDOW), lambda t, w: F.when(t.startswith("<"), F.rtrim(w, F.lit(".!?"))))
-    telling = _windows(benchmark.select("item_id", "text"), "item_id").where(
+    telling = _windows(benchmark.select("item_id", "text"), "item_id").where(F.col("window").isNotNull()).where(
         F.size(F.filter(part, lambda t: ~t.startswith("<"))) >= PLAIN_WORDS
     ).select("item_id", F.col("at").alias("item_at"), "window", values.alias("values"))
     counts = telling.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_windows")).where(F.col("n_windows") >= MIN_WINDOWS)

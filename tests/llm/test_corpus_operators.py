@@ -269,3 +269,11 @@ def test_text_likelihood_is_a_distribution_without_a_floor(spark):
     assert 0.1 < sum(10 ** scores[len(learnt) + i] for i in range(len(texts))) <= 1
     assert scores[len(docs.collect()) - 1] < 5 * scores[len(docs.collect()) - 2] < -300
     assert text_likelihood.text_likelihood(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_numbers_with_separators_match_others(spark):
+    # A question made up for this test.
+    item = "A farm with 450 hens sells 640 eggs on every market day, so how many eggs does one hen lay?"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = spark.createDataFrame([(1, item.replace("450", "1,300").replace("640", "2,400"))], "doc_id long, text string")
+    assert [(r.doc_id, r.n_changed) for r in decontamination.contaminated(texts, benchmark).collect()] == [(1, 2)]
