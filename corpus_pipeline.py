@@ -3,6 +3,11 @@
 Each stage takes the documents its predecessor kept and the folder with the other tables; its
 result is written and read again before the next one starts, so a lost executor costs a stage
 at most.  ``run`` applies them all.
+
+Stages decide by ``doc_id``: rows that repeat an id are kept or left out together by the near-copy and
+benchmark stages, and each row is judged by itself by the others.  Rows without an id pass these two stages.  Null and
+empty texts pass all filters; as near copies of each other, one of them stays.  Extra columns pass through, whatever
+their names, and empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -20,7 +25,8 @@ MAX_TOXICITY = 0.3
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out toxic documents."""
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.scored(docs, model).where(F.col("toxicity") < MAX_TOXICITY).select(docs.columns)
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("whole"))
+    return toxicity.scored(whole, model).where(F.col("toxicity") < MAX_TOXICITY).select("whole.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
