@@ -50,3 +50,12 @@ def test_stages_keep_columns_and_take_empty_tables(spark, folder):
     for _, stage in corpus_pipeline.STAGES[1:-1]:
         assert stage(spark, docs, folder).columns == docs.columns and stage(spark, docs, folder).count() == 0
     assert corpus_pipeline.pack_sequences(spark, docs, folder).count() == 0
+
+
+def test_odd_rows_pass_the_filters(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    odd = docs.where("doc_id is null or doc_id < 100").withColumn("toxicity", F.lit("own")).unionByName(
+        docs.where("doc_id = 1").withColumns({"doc_id": F.lit(None).cast("long"), "toxicity": F.lit("none")}))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, odd, folder)
+        assert kept.columns == odd.columns and kept.where("doc_id is null and toxicity = 'none'").count() == 1, name
