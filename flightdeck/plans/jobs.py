@@ -87,8 +87,8 @@ def merge_traffic(wh: Warehouse, buckets: DataFrame) -> None:
 
 
 def _keep_rejected(docs: DataFrame, quarantine: str) -> None:
-    """Add the rejected documents, with their reason, to the quarantine as a folder of this call."""
-    rejected_documents(docs).write.parquet(f"{quarantine}/load={uuid.uuid4().hex}")
+    """Add the rejected documents, with their reason, to those of earlier calls."""
+    rejected_documents(docs).write.mode("append").parquet(quarantine)
 
 
 # Traffic ---------------------------------------------------------------------
