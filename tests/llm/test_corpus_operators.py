@@ -257,9 +257,13 @@ def test_one_word_items_dont_mark_ordinary_texts(spark):
     assert sorted(tuple(r)[:2] for r in decontamination.contaminated(texts, benchmark).collect()) == [(2, 1), (3, 2)]
 
 
-def test_text_likelihood_is_a_distribution_without_a_floor(spark):
+@pytest.mark.parametrize("range_words", [text_likelihood.RANGE_WORDS, 3])
+def test_text_likelihood_is_a_distribution_without_a_floor(spark, monkeypatch, range_words):
     from itertools import product
 
+    if range_words == 3:  # many ranges, each with a model of its own
+        monkeypatch.setattr(text_likelihood, "RANGE_WORDS", range_words)
+        monkeypatch.setattr(text_likelihood, "RANGE_PICKS", 1)
     learnt = ["ab a b\nab a b", "a b ab\nb", "ab", "a ab a\n\nab a b"]
     texts = {tuple(tuple(line.split()) for line in "".join(t).split("\n") if line.split()) for n in range(7) for t in product("ab \n", repeat=n)}
     texts = ["\n".join(map(" ".join, lines)) for lines in texts]
