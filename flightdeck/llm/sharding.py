@@ -29,13 +29,18 @@ def _prefix(bits: Column | int) -> Column:
     return F.substring(F.lpad(F.bin("hash"), 64, "0"), 1, bits)
 
 
+def _n_bytes() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+
+
 def sharded(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """``doc_id, n_bytes, shard``: the shard's name is the bits its documents' hashes begin with."""
     sized = stored(docs.select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.xxhash64("doc_id").alias("hash"),
+        "doc_id", _n_bytes().alias("n_bytes"), F.xxhash64("doc_id").alias("hash"),
     ), "document-sizes")
     left = sized.where(F.col("n_bytes") <= max_bytes)
-    placed = [sized.where(F.col("n_bytes") > max_bytes).select("doc_id", "n_bytes", F.concat(F.lit("document "), "doc_id").alias("shard"))]
+    name = F.concat(F.lit("document "), F.coalesce(F.col("doc_id").cast("string"), F.lit("without id")))
+    placed = [sized.where(F.col("n_bytes") > max_bytes).select("doc_id", "n_bytes", name.alias("shard"))]
     total = left.agg(F.sum("n_bytes")).first()[0] or 0
     depth = min(64, (total // max_bytes).bit_length() + SPARE_BITS)
     while True:
@@ -58,8 +63,10 @@ def sharded(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> None:
     """Write ``docs`` as one folder per shard."""
-    shards = sharded(docs, max_bytes).select(F.col("doc_id").alias("_id"), "shard").distinct()
-    docs.join(shards, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id").repartition("shard").write.partitionBy("shard").parquet(path)
+    # Rows that share an id can lie in two shards, if only some are over the limit; with the size, the shard is certain.
+    shards = sharded(docs, max_bytes).select(F.col("doc_id").alias("_id"), F.col("n_bytes").alias("_size"), "shard").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (_n_bytes() == F.col("_size"))
+    docs.join(shards, same).drop("_id", "_size").repartition("shard").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

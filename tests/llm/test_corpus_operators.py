@@ -191,6 +191,14 @@ def test_shards_keep_to_their_limit(docs, rows, empty):
     assert sharding.sharded(empty).count() == 0
 
 
+def test_written_shards_hold_each_row_once(spark, scratch):
+    rows = [(1, "a"), (1, "b" * 50), (1, "a"), (2, None), (None, "c" * 50), (None, "d")]
+    sharding.write_shards(spark.createDataFrame(rows, "doc_id long, text string"), f"{scratch}/shards", 20)
+    written = spark.read.parquet(f"{scratch}/shards").collect()
+    assert Counter((r.doc_id, r.text) for r in written) == Counter(rows)
+    assert {r.shard for r in written if r.text and len(r.text) == 50} == {"document 1", "document without id"}
+
+
 def test_text_likelihood_base_and_order(docs, rows):
     got = {r.doc_id: r for r in text_likelihood.text_likelihood(docs, F.col("doc_id") % 5 != 1).collect()}
     tokens = {i: [*(t or "").encode().lower().split(), b"\n"] for i, t, _ in rows}
