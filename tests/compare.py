@@ -28,19 +28,33 @@ def norm(v):
     return v
 
 
+def kind(name: str) -> str:
+    """What a column holds, whatever width or spelling each engine gives its type."""
+    name = name.lower()
+    if name.endswith("[]") or name.startswith("array"):
+        return "list"
+    for family, starts in {
+        "struct": ("struct",), "text": ("varchar", "string"), "truth": ("bool",), "time": ("timestamp",), "date": ("date",),
+        "whole": ("tinyint", "smallint", "int", "bigint", "hugeint", "ubigint", "uinteger"), "real": ("double", "float", "decimal"),
+    }.items():
+        if name.startswith(starts):
+            return family
+    return name
+
+
 def duck_rows(folder: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     cur = con.execute(sql)
-    return [d[0] for d in cur.description], cur.fetchall()
+    return [(d[0], kind(str(d[1]))) for d in cur.description], cur.fetchall()
 
 
 def assert_same(df, folder: str, sql: str):
-    names, expected = duck_rows(folder, sql)
-    assert sorted(df.columns) == sorted(names), (df.columns, names)
-    got = Counter(norm(tuple(r[c] for c in names)) for r in df.collect())
+    columns, expected = duck_rows(folder, sql)
+    assert [(name, kind(spark_type)) for name, spark_type in df.dtypes] == columns
+    got = Counter(norm(tuple(r)) for r in df.collect())
     exp = Counter(norm(r) for r in expected)
     only_got = list((got - exp).elements())[:3]
     only_exp = list((exp - got).elements())[:3]

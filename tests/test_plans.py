@@ -27,11 +27,25 @@ def test_no_python_in_plans(spark, folder, name):
         assert marker not in text
 
 
-def test_airport_filter_reaches_the_scan_and_columns_are_pruned(spark, folder):
+@pytest.fixture()
+def whole_plans(spark):
+    """Plans whose filters and schemas aren't shortened."""
+    settings = {"spark.sql.maxMetadataStringLength": "100000", "spark.sql.debug.maxToStringFields": "1000"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_airport_filter_reaches_the_scan_and_columns_are_pruned(spark, folder, whole_plans):
     text = plan(folder_jobs.hourly_traffic(spark, folder))
-    assert "PushedFilters" in text and "departure.icao" in text and "arrival.icao" in text
-    read_schema = text[text.index("ReadSchema"):].split("\n")[0]
-    assert "airline" not in read_schema and "codeshared" not in read_schema
+    hub = folder_jobs.hub_icao(spark, folder)
+    assert f"PushedFilters: [Or(EqualTo(departure.icao,{hub}),EqualTo(arrival.icao,{hub}))]" in text
+    side = "struct<icao:string,scheduled:string>"
+    assert text.count("ReadSchema") == 1
+    assert f"ReadSchema: struct<run_date:date,departure:{side},arrival:{side}>\n" in text
 
 
 def test_country_lookup_is_a_broadcast_join(spark, folder):
