@@ -17,12 +17,15 @@ that repeat an id count as one document or item.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from flightdeck.llm.common import stored
+from flightdeck.llm.common import record_batch, stored
 
 WINDOW = 5
 MIN_SHARE = 0.8
@@ -158,29 +161,45 @@ def _held_in_part(docs: DataFrame, items: DataFrame, min_share: float) -> DataFr
         "doc_id", "item_id", "n_windows", "item_at", "at",
         F.filter(
             F.zip_with("values", F.slice("words", F.col("at") + 1, WINDOW), lambda a, b: F.when(
-                a.isNotNull(), F.struct(a.alias("item"), F.lower(F.rtrim(b, F.lit(".!?"))).alias("doc")))),
+                a.isNotNull(), F.struct(
+                    a.alias("item"), F.lower(F.rtrim(b, F.lit(".!?"))).alias("doc"),
+                    (F.lower(a) != F.lower(F.rtrim(b, F.lit(".!?")))).alias("changed")))),
             lambda pair: pair.isNotNull(),
         ).alias("pairs"),
     )
     enough = F.size(F.array_distinct("hits.item_at")) / F.col("n_windows") >= min_share
-    # A place is where the item would start.  The null place is the whole document, for copies torn apart by other text.
-    placed = (
-        hits.groupBy("doc_id", "item_id", "n_windows").agg(F.collect_list(F.struct("item_at", "at", "pairs")).alias("hits")).where(enough)
-        .select("doc_id", "item_id", "n_windows", F.explode("hits").alias("hit"))
-        .select("doc_id", "item_id", "n_windows", "hit.*", (F.col("hit.at") - F.col("hit.item_at")).alias("start"))
-        .withColumn("place", F.explode(F.concat(F.array(F.lit(None).cast("int")), F.sequence(F.col("start") - SHIFT, F.col("start") + SHIFT))))
-    )
-    nearest = placed.groupBy("doc_id", "item_id", "n_windows", "place", "item_at").agg(
-        F.min_by("pairs", F.struct(F.abs(F.col("place") - F.col("start")), "at")).alias("pairs"))
-    pairs = F.array_distinct(F.flatten("pairs"))
-    return (
-        nearest.groupBy("doc_id", "item_id", "n_windows", "place").agg(F.count("*").alias("n"), F.collect_list("pairs").alias("pairs"))
-        .select("doc_id", "item_id", (F.col("n") / F.col("n_windows")).alias("share"), pairs.alias("pairs"))
-        .where((F.col("share") >= min_share) & (F.size("pairs") == F.size(F.array_distinct("pairs.item"))))
-        .withColumn("n_changed", F.size(F.filter("pairs", lambda p: F.lower(p["item"]) != p["doc"])))
-        .groupBy("doc_id", "item_id").agg(F.min(F.struct((-F.col("share")).alias("missed"), "n_changed")).alias("best"))
-        .select("doc_id", "item_id", (-F.col("best.missed")).alias("share"), "best.n_changed")
-    )
+    groups = hits.groupBy("doc_id", "item_id", "n_windows").agg(F.collect_list(F.struct("item_at", "at", "pairs")).alias("hits")).where(enough)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best = [best_place(hits.as_py(), n.as_py(), min_share) for hits, n in zip(batch["hits"], batch["n_windows"])]
+            held = pa.array([b is not None for b in best], pa.bool_())
+            yield record_batch(
+                doc_id=batch["doc_id"].filter(held), item_id=batch["item_id"].filter(held),
+                share=pa.array([-b[0] for b in best if b], pa.float64()), n_changed=pa.array([b[1] for b in best if b], pa.int32()))
+
+    ids = StructType([groups.schema["doc_id"], groups.schema["item_id"]])
+    return groups.mapInArrow(judge, ids.add("share", "double").add("n_changed", "integer"))
+
+
+def best_place(hits: list[dict], n_windows: int, min_share: float) -> tuple[float, int] | None:
+    """Minus the share of an item's windows found, and how many values changed, where a document holds most of it; None if nowhere.
+
+    A place is where the item would start.  The null place is the whole document, for copies torn apart by other text.
+    Places are worked out one document and item at a time, as all of them together are many times the hits."""
+    places: dict[int | None, dict] = {}
+    for hit in hits:
+        start, pairs = hit["at"] - hit["item_at"], [(p["item"], p["doc"], p["changed"]) for p in hit["pairs"]]
+        for place in (None, *range(start - SHIFT, start + SHIFT + 1)):
+            found = 0 if place is None else abs(place - start), hit["at"], pairs
+            nearest = places.setdefault(place, {})
+            nearest[hit["item_at"]] = min(nearest.get(hit["item_at"], found), found)
+    held = []
+    for nearest in places.values():
+        share, pairs = len(nearest) / n_windows, {pair for *_, own in nearest.values() for pair in own}
+        if share >= min_share and len(pairs) == len({item for item, *_ in pairs}):
+            held.append((-share, sum(changed for *_, changed in pairs)))
+    return min(held, default=None)
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
