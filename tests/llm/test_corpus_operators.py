@@ -289,3 +289,13 @@ def test_numbers_with_separators_match_others(spark):
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     texts = spark.createDataFrame([(1, item.replace("450", "1,300").replace("640", "2,400"))], "doc_id long, text string")
     assert [(r.doc_id, r.n_changed) for r in decontamination.contaminated(texts, benchmark).collect()] == [(1, 2)]
+
+
+def test_places_of_benchmark_items_are_not_sorted_together(spark):
+    """Each hit lies in several places, which would fill a task's memory if those of all documents were sorted at once."""
+    item = "how many red apples does the farmer sell at the old market on monday"
+    texts = spark.createDataFrame([(i, f"{item} and " * 3) for i in range(300)], "doc_id long, text string")
+    found = decontamination.contaminated(texts, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [tuple(r) for r in found.distinct().orderBy("doc_id").collect()] == [(i, 1, 1.0, 0) for i in range(300)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan.replace("SortMergeJoin", "").replace("sortOrder", "") and "ObjectHashAggregate" in plan
