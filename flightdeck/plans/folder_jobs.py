@@ -595,7 +595,7 @@ FROM timed WHERE ts IS NOT NULL GROUP BY ALL
 # Streams -----------------------------------------------------------------------
 
 
-def stream_source(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_source(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table of the folder, one file or a folder of part files, read as a stream of its files."""
     from flightdeck.streaming.common import read_files
 

@@ -175,3 +175,16 @@ def test_stream_source_reads_a_table_of_part_files(spark, data_dir, scratch):
         "checkpointLocation", f"{scratch}/_checkpoint").start()
     query.awaitTermination()
     assert spark.table("part_files").count() == table.count()
+
+
+def test_small_files_share_a_batch(spark, data_dir, scratch):
+    """Each batch costs the same few jobs, so their number must not follow that of small files."""
+    from flightdeck.plans import folder_jobs
+
+    table = spark.read.parquet(f"{data_dir}/sf0.001/staged_traffic.parquet")
+    table.repartition(5).write.parquet(f"{scratch}/staged_traffic.parquet")
+    rows = []
+    folder_jobs.stream_source(spark, scratch, "staged_traffic").writeStream.foreachBatch(
+        lambda batch, _id: rows.append(batch.count())).trigger(availableNow=True).option(
+        "checkpointLocation", f"{scratch}/_checkpoint").start().awaitTermination()
+    assert rows == [table.count()]
