@@ -188,3 +188,16 @@ def test_small_files_share_a_batch(spark, data_dir, scratch):
         lambda batch, _id: rows.append(batch.count())).trigger(availableNow=True).option(
         "checkpointLocation", f"{scratch}/_checkpoint").start().awaitTermination()
     assert rows == [table.count()]
+
+
+def test_archived_stream_has_a_folder_per_batch_not_per_file(spark, data_dir, scratch):
+    from flightdeck.plans import folder_jobs
+    from flightdeck.streaming.archive import stream_land_snapshots
+
+    spark.read.parquet(f"{data_dir}/sf0.001/flight_records.parquet").repartition(4).write.parquet(f"{scratch}/flight_records.parquet")
+    icao = folder_jobs.hub_icao(spark, f"{data_dir}/sf0.001")
+    source = folder_jobs.stream_source(spark, scratch, "flight_records")
+    got = stream_land_snapshots(spark, source, icao, f"{scratch}/archive", f"{scratch}/ckpt")
+    assert got.count() == folder_jobs.airport_feed(spark, f"{data_dir}/sf0.001").count() > 0
+    batches = {os.path.basename(path) for path in glob.glob(f"{local(scratch)}/archive/run_date=*/direction=*/batch_id=*")}
+    assert batches == {"batch_id=0"}
