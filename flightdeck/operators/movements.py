@@ -31,6 +31,10 @@ def typed_movements(records: DataFrame, icao: str | None = None, strict: bool =
     pruned = prune_records(records, DETAIL_LEAVES)
     if icao is not None:
         pruned = pruned.where((F.col("departure.icao") == icao) | (F.col("arrival.icao") == icao))
+    else:
+        # All airports' rows are wide and many: dealt out by flight, tasks get equal, bounded shares, and a
+        # flight's snapshots meet, so that loads which keep one row per flight shuffle little more.
+        pruned = pruned.hint("rebalance", F.col("flight.number"), F.col("departure.scheduled"), F.col("arrival.scheduled"))
     flat = pruned.select(
         "run_date",
         _sides(icao).alias("_sides"),

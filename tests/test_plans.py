@@ -56,3 +56,8 @@ def test_replay_and_counts_aggregate_before_the_shuffle(spark, folder):
     assert "partial_max" in plan(folder_jobs.replay_batches(spark, folder))
     assert "partial_count" in plan(folder_jobs.hourly_traffic(spark, folder))
     assert "partial_approx_count_distinct" in plan(folder_jobs.approx_distinct_movements(spark, folder))
+
+
+def test_rows_of_all_airports_are_dealt_out_before_they_are_sorted(spark, folder):
+    """One task would else sort all rows of its part of the files, which are many times its size."""
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan(folder_jobs.airport_delay_summary(spark, folder))
