@@ -32,3 +32,12 @@ def test_strict_refuses_bad_text(spark):
     with pytest.raises(casting.UncastableValueError, match="TBA"):
         typed_movements(records_frame(spark, rows), HUB, strict=True)
     assert typed_movements(records_frame(spark, rows[:1]), HUB, strict=True).count() == 1
+
+
+def test_a_large_part_is_shared_by_several_tasks(spark, data_dir):
+    records = spark.read.parquet(f"{data_dir}/sf0.001/flight_records.parquet").coalesce(1)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20KB")
+    try:
+        assert typed_movements(records).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
