@@ -299,3 +299,13 @@ def test_places_of_benchmark_items_are_not_sorted_together(spark):
     assert [tuple(r) for r in found.distinct().orderBy("doc_id").collect()] == [(i, 1, 1.0, 0) for i in range(300)]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Sort" not in plan.replace("SortMergeJoin", "").replace("sortOrder", "") and "ObjectHashAggregate" in plan
+
+
+def test_known_words_get_their_chance_from_the_mixed_predictors():
+    """Frequent words are likely because the predictors met them often, not by a table of counts beside them."""
+    words, n = [b"often", b"other", b"seldom"], np.array([900, 90, 10])
+    chance = 10 ** text_likelihood.Mixer(words, n).word_scores([*words, b"never"])
+    assert np.abs(chance[:3] - n / 1000).max() < 0.05
+    assert chance[0] > chance[1] > chance[2] > chance[3] > 0 and chance.sum() < 1
+    at, times = text_likelihood.occurrences(words, n)
+    assert np.bincount(at, times).tolist() == n.tolist()
