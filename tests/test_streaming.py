@@ -201,3 +201,13 @@ def test_archived_stream_has_a_folder_per_batch_not_per_file(spark, data_dir, sc
     assert got.count() == folder_jobs.airport_feed(spark, f"{data_dir}/sf0.001").count() > 0
     batches = {os.path.basename(path) for path in glob.glob(f"{local(scratch)}/archive/run_date=*/direction=*/batch_id=*")}
     assert batches == {"batch_id=0"}
+
+
+def test_upserts_of_small_files_are_appended_as_one_load(spark, data_dir, scratch):
+    from flightdeck.plans import folder_jobs
+    from flightdeck.plans.flight_log import CHANGES
+
+    spark.read.parquet(f"{data_dir}/sf0.001/flight_records.parquet").repartition(4).write.parquet(f"{scratch}/flight_records.parquet")
+    wh, icao = new_warehouse(spark, scratch), folder_jobs.hub_icao(spark, f"{data_dir}/sf0.001")
+    got = flights.stream_flights_upsert(wh, folder_jobs.stream_source(spark, scratch, "flight_records"), icao, f"{scratch}/ckpt")
+    assert got.count() > 0 and wh.read(CHANGES).select("load").distinct().count() == 1
