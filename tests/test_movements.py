@@ -36,8 +36,12 @@ def test_strict_refuses_bad_text(spark):
 
 def test_a_large_part_is_shared_by_several_tasks(spark, data_dir):
     records = spark.read.parquet(f"{data_dir}/sf0.001/flight_records.parquet").coalesce(1)
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20KB")
+    # Small shares for a small table.
+    sizes = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    for name in sizes:
+        spark.conf.set(name, "10KB")
     try:
         assert typed_movements(records).rdd.getNumPartitions() > 1
     finally:
-        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        for name in sizes:
+            spark.conf.unset(name)
