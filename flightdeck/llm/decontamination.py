@@ -17,15 +17,13 @@ that repeat an id count as one document or item.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from flightdeck.llm.common import record_batch, stored
+from flightdeck.llm.common import stored
 
 WINDOW = 5
 MIN_SHARE = 0.8
@@ -34,6 +32,9 @@ MIN_WINDOWS = 3
 #: How many words a copy may grow or shrink by, as by longer names, and still be read as lying in one place.
 SHIFT = 4
 
+#: Places that are judged together.  However long a document is, each of its stretches has few hits.
+STRETCH = 64
+
 #: Items with fewer words are found only as whole documents.
 MIN_WORDS = 3
 
@@ -157,49 +158,57 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
 def _held_in_part(docs: DataFrame, items: DataFrame, min_share: float) -> DataFrame:
     """The same for items with enough windows, given as ``benchmark_windows``."""
     found = _windows(docs.select("doc_id", "text"), "doc_id").select("doc_id", "words", "at", "window")
+    start = F.col("at") - F.col("item_at")
+    stretches = F.array_distinct(F.array(F.lit(None).cast("long"), F.floor((start - SHIFT) / STRETCH), F.floor((start + SHIFT) / STRETCH)))
+    # Each hit takes its own few words along, as those of a whole long document would fill a task's memory.
     hits = _joined(found, items).select(
-        "doc_id", "item_id", "n_windows", "item_at", "at",
-        F.filter(
-            F.zip_with("values", F.slice("words", F.col("at") + 1, WINDOW), lambda a, b: F.when(
-                a.isNotNull(), F.struct(
-                    a.alias("item"), F.lower(F.rtrim(b, F.lit(".!?"))).alias("doc"),
-                    (F.lower(a) != F.lower(F.rtrim(b, F.lit(".!?")))).alias("changed")))),
-            lambda pair: pair.isNotNull(),
-        ).alias("pairs"),
-    )
+        "doc_id", "item_id", "n_windows", "item_at", "at", "values", F.slice("words", F.col("at") + 1, WINDOW).alias("own"),
+    ).select("*", F.explode(stretches).alias("stretch")).withColumn("pairs", F.filter(
+        F.zip_with("values", "own", lambda a, b: F.when(
+            a.isNotNull(), F.struct(
+                a.alias("item"), F.lower(F.rtrim(b, F.lit(".!?"))).alias("doc"),
+                (F.lower(a) != F.lower(F.rtrim(b, F.lit(".!?")))).alias("changed")))),
+        lambda pair: pair.isNotNull(),
+    ))
     enough = F.size(F.array_distinct("hits.item_at")) / F.col("n_windows") >= min_share
-    groups = hits.groupBy("doc_id", "item_id", "n_windows").agg(F.collect_list(F.struct("item_at", "at", "pairs")).alias("hits")).where(enough)
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            best = [best_place(hits.as_py(), n.as_py(), min_share) for hits, n in zip(batch["hits"], batch["n_windows"])]
-            held = pa.array([b is not None for b in best], pa.bool_())
-            yield record_batch(
-                doc_id=batch["doc_id"].filter(held), item_id=batch["item_id"].filter(held),
-                share=pa.array([-b[0] for b in best if b], pa.float64()), n_changed=pa.array([b[1] for b in best if b], pa.int32()))
-
-    ids = StructType([groups.schema["doc_id"], groups.schema["item_id"]])
-    return groups.mapInArrow(judge, ids.add("share", "double").add("n_changed", "integer"))
-
-
-def best_place(hits: list[dict], n_windows: int, min_share: float) -> tuple[float, int] | None:
-    """Minus the share of an item's windows found, and how many values changed, where a document holds most of it; None if nowhere.
-
-    A place is where the item would start.  The null place is the whole document, for copies torn apart by other text.
-    Places are worked out one document and item at a time, as all of them together are many times the hits."""
-    places: dict[int | None, dict] = {}
-    for hit in hits:
-        start, pairs = hit["at"] - hit["item_at"], [(p["item"], p["doc"], p["changed"]) for p in hit["pairs"]]
-        for place in (None, *range(start - SHIFT, start + SHIFT + 1)):
-            found = 0 if place is None else abs(place - start), hit["at"], pairs
-            nearest = places.setdefault(place, {})
-            nearest[hit["item_at"]] = min(nearest.get(hit["item_at"], found), found)
-    held = []
-    for nearest in places.values():
-        share, pairs = len(nearest) / n_windows, {pair for *_, own in nearest.values() for pair in own}
-        if share >= min_share and len(pairs) == len({item for item, *_ in pairs}):
-            held.append((-share, sum(changed for *_, changed in pairs)))
-    return min(held, default=None)
+    groups = hits.groupBy("doc_id", "item_id", "n_windows", "stretch").agg(
+        F.collect_list(F.struct("item_at", "at", "pairs")).alias("hits")).where(enough)
+    best = groups.select("doc_id", "item_id", best_place(min_share).alias("best")).groupBy("doc_id", "item_id").agg(
+        F.array_min(F.collect_list("best")).alias("best")).where("best is not null")
+    return best.select("doc_id", "item_id", (-F.col("best.minus_share")).alias("share"), "best.n_changed")
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def best_place(min_share: float) -> Column:
+    """Minus the share of an item's windows found, and how many values changed, where a stretch of a document holds most of
+    the item; null if nowhere.
+
+    A place is where the item would start.  The null stretch has one place, the whole document, for copies torn apart by
+    other text.  At each place the nearest hit of a window counts."""
+
+    def judged(place: Column) -> Column:
+        def away(hit: Column) -> Column:
+            return F.when(place.isNull(), 0).otherwise(F.abs(place - hit["at"] + hit["item_at"]))
+
+        near = F.sort_array(F.transform(F.filter("hits", lambda hit: away(hit) <= SHIFT), lambda hit: F.struct(
+            hit["item_at"].alias("item_at"), away(hit).alias("away"), hit["at"].alias("at"), hit["pairs"].alias("pairs"))))
+        nearest = _named(near, lambda own: F.filter(own, lambda hit, i: (i == 0) | (F.get(own, i - 1)["item_at"] != hit["item_at"])))
+        return _named(nearest, lambda own: F.when(F.size(own) / F.col("n_windows") >= min_share, _named(
+            F.flatten(own["pairs"]), lambda pairs: F.when(distinct(pairs) == F.size(F.array_distinct(pairs["item"])), F.struct(
+                (-F.size(own) / F.col("n_windows")).alias("minus_share"), distinct(F.filter(pairs, lambda pair: pair["changed"])).alias("n_changed"))))))
+
+    def distinct(pairs: Column) -> Column:
+        # Words hold no blanks.
+        return F.size(F.array_distinct(F.transform(pairs, lambda pair: F.concat_ws(" ", pair["item"], pair["doc"]))))
+
+    starts = F.array_distinct(F.transform("hits", lambda hit: hit["at"] - hit["item_at"]))
+    places = F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start - SHIFT, start + SHIFT))))
+    own = F.filter(places, lambda place: F.floor(place / STRETCH) == F.col("stretch"))
+    return F.array_min(F.transform(F.when(F.col("stretch").isNull(), F.array(F.lit(None).cast("int"))).otherwise(own), judged))
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -309,3 +309,14 @@ def test_known_words_get_their_chance_from_the_mixed_predictors():
     assert chance[0] > chance[1] > chance[2] > chance[3] > 0 and chance.sum() < 1
     at, times = text_likelihood.occurrences(words, n)
     assert np.bincount(at, times).tolist() == n.tolist()
+
+
+def test_benchmark_questions_are_found_in_a_long_document_by_expressions_only(spark, scratch):
+    """A hit takes a few words along, not the document's, and no Python process is needed to judge them."""
+    # A question made up for this test.
+    item = "how many red apples does the farmer sell at the old market on monday"
+    spark.createDataFrame([(1, f"{item} and " * 3000)], "doc_id long, text string").write.parquet(scratch)
+    found = decontamination.contaminated(spark.read.parquet(scratch), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(1, 1, 1.0, 0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Arrow" not in plan and "Python" not in plan
