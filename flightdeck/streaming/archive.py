@@ -17,7 +17,8 @@ from flightdeck.streaming.common import run_available
 
 
 def write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    docs = archive_documents(batch, both_directions=False).withColumn("batch_id", F.lit(batch_id))
+    # Dealt out by folder, documents make few files, where each task would otherwise add one to each folder.
+    docs = archive_documents(batch, both_directions=False).hint("rebalance", "run_date", "direction").withColumn("batch_id", F.lit(batch_id))
     (
         docs.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -11,11 +11,11 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from flightdeck.operators import traffic
+from flightdeck.operators import feed, traffic
 from flightdeck.plans import jobs
 from flightdeck.plans.warehouse import Warehouse
 from flightdeck.sources import snapshots
-from flightdeck.streaming import documents, flights, staged_traffic
+from flightdeck.streaming import archive, documents, flights, staged_traffic
 from flightdeck.streaming import traffic as streamed_traffic
 from flightdeck.streaming.common import read_files
 from tests.builders import HUB
@@ -211,3 +211,15 @@ def test_upserts_of_small_files_are_appended_as_one_load(spark, data_dir, scratc
     wh, icao = new_warehouse(spark, scratch), folder_jobs.hub_icao(spark, f"{data_dir}/sf0.001")
     got = flights.stream_flights_upsert(wh, folder_jobs.stream_source(spark, scratch, "flight_records"), icao, f"{scratch}/ckpt")
     assert got.count() > 0 and wh.read(CHANGES).select("load").distinct().count() == 1
+
+
+def test_a_batch_archives_one_file_per_day_and_direction_however_many_tasks_wrote_it(spark, scratch):
+    feed_rows = feed.airport_feed(random_records(spark, 5), HUB).repartition(4)
+    folders = feed_rows.select("run_date", "direction").distinct().count()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        archive.write_batch(feed_rows, 0, f"{scratch}/archive")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert snapshots.read_snapshots(spark, f"{scratch}/archive").count() == feed_rows.count()
+    assert len(glob.glob(f"{local(scratch)}/archive/*/*/*/part-*.json")) == folders
