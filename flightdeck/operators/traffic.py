load_traffic_from_documents: parse each JSON record once, not once per filter term

Symptom: Loading hourly counts from raw JSON documents took far more CPU time than reading the documents needs.
Evidence: The plan had filters below the parsing: "the time is readable" and "the document is rejected" were moved there by Spark, and parsed the same JSON again for each mention of a parsed value. One stage took 51 of about 63 seconds of task CPU time.
Fix: Hourly counts leave out rows without a readable time by their count of zero, after grouping. Rejected documents are told by their missing data, which reads a body twice instead of three times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1046 -> 436 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 56 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4331 -> 1276 s, shuffle 2.25 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.73 GB, longest task 92 -> 25 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 1 GB of input CPU 1122 -> 473 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 64 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -25,6 +25,9 @@ def hourly_buckets(feed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
     The own-side scheduled text is parsed once; null or unparsable times are
     left out.  Hours without rows are absent.
+
+    Rows without a readable time are left out by their count of zero.  As a filter on
+    the rows, Spark would move that test below the steps that read the time, repeating them.
     """
     texts = feed.select(
         *[F.col(c) for c in by], F.col("run_date"), F.col("direction"), own_scheduled().alias("_text")
@@ -38,8 +41,8 @@ def hourly_buckets(feed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         F.to_date("_ts").alias("date"),
         F.hour("_ts").alias("hour"),
         F.col("direction").alias("operation_type"),
-    ).where(F.col("date").isNotNull())
-    return timed.groupBy(*by, *BUCKET).agg(F.count(F.lit(1)).alias("flights_count"))
+    )
+    return timed.groupBy(*by, *BUCKET).agg(F.count("date").alias("flights_count")).where(F.col("flights_count") > 0)
 
 
 def hourly_traffic(records: DataFrame, icao: str) -> DataFrame:

@@ -101,8 +101,11 @@ def rejected_documents(docs: DataFrame) -> DataFrame:
 
 
 def rejected_parsed(parsed: DataFrame) -> DataFrame:
-    """``rejected_documents`` over documents already parsed by ``parse_documents``."""
-    return parsed.where(F.col("reject_reason").isNotNull()).select(
+    """``rejected_documents`` over documents already parsed by ``parse_documents``.
+
+    A rejected document is one without ``_data``, which takes fewer readings of its body to tell than the reason does.
+    """
+    return parsed.where(F.col("_data").isNull()).select(
         "snapshot_id", "file_name", F.col("reject_reason").alias("reason")
     )
 

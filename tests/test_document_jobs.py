@@ -52,6 +52,16 @@ def test_one_odd_field_costs_only_that_field(spark):
     assert reasons == {**dict.fromkeys([1, 2, 3, 4, 5, 10, 11, 12], "unparsable"), **dict.fromkeys([6, 7, 8], "no_data_array")}
 
 
+def test_records_without_a_readable_time_change_no_count(spark, scratch):
+    wh = open_warehouse(spark, scratch, "unreadable")
+    wh.load_traffic(spark.createDataFrame([(DAY, 6, "departure", 9)], "date date, hour int, operation_type string, flights_count int"))
+    docs = docs_frame(spark, [("a", DAY, "departure", {"data": [flight("1", None), flight("2", "TBA"), None, flight("3", "2025-03-01T07:00:00Z")]}),
+                              ("b", DAY, "arrival", {"data": [flight("4")]}), ("c", DAY, "departure", "{")])
+    found = jobs.load_traffic_from_documents(wh, docs, HUB, f"{scratch}/rejected")
+    assert sorted(map(tuple, found.collect())) == [(DAY, 6, "departure", 9), (DAY, 7, "departure", 1)]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/rejected").collect()] == [(2, "c", "unparsable")]
+
+
 def test_coverage_counts_each_file_by_its_last_valid_fetch(spark):
     later = DAY + dt.timedelta(days=2)
     docs = docs_frame(spark, [

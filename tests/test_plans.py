@@ -2,7 +2,9 @@
 
 import pytest
 
+from flightdeck.operators.traffic import hourly_buckets
 from flightdeck.plans import folder_jobs
+from flightdeck.sources.snapshots import latest_documents_feed, rejected_documents
 
 STATELESS = [
     "airport_feed", "flight_details", "hourly_traffic", "multi_airport_hourly_traffic", "cast_flights",
@@ -61,3 +63,12 @@ def test_replay_and_counts_aggregate_before_the_shuffle(spark, folder):
 def test_rows_of_all_airports_are_dealt_out_before_they_are_sorted(spark, folder):
     """One task would else sort all rows of its part of the files, which are many times its size."""
     assert "REBALANCE_PARTITIONS_BY_COL" in plan(folder_jobs.airport_delay_summary(spark, folder))
+
+
+def test_filters_do_not_parse_records_again(spark, folder, whole_plans):
+    """Spark moves a filter on parsed values below the parsing, and then parses once more for each mention of them."""
+    docs = folder_jobs.table(spark, folder, "snapshot_pages")
+    counts = hourly_buckets(latest_documents_feed(docs, folder_jobs.hub_icao(spark, folder)))
+    assert not [line for line in plan(counts).splitlines() if "Filter " in line and "from_json" in line]
+    rejects = [line for line in plan(rejected_documents(docs)).splitlines() if "Filter " in line]
+    assert sum(line.count("from_json") for line in rejects) <= 2
