@@ -37,16 +37,17 @@ FLATTENED_LEAVES = (
 )
 
 
-def _sides(icao: str | None) -> Column:
+def _sides(icao: str | None, codes: tuple[str, str] = ("departure.icao", "arrival.icao")) -> Column:
     """Array of (direction, airport_icao) for the sides a record touches.
 
     With ``icao`` given only the sides whose code equals it are kept; with
-    ``None`` every side with a non-null code is kept.
+    ``None`` every side with a non-null code is kept.  ``codes`` names the
+    columns of the departure's and the arrival's code.
     """
-    sides = F.array(
-        F.struct(F.lit(DEPARTURE).alias("direction"), F.col("departure.icao").alias("airport_icao")),
-        F.struct(F.lit(ARRIVAL).alias("direction"), F.col("arrival.icao").alias("airport_icao")),
-    )
+    sides = F.array(*[
+        F.struct(F.lit(direction).alias("direction"), F.col(code).alias("airport_icao"))
+        for direction, code in zip((DEPARTURE, ARRIVAL), codes)
+    ])
     if icao is None:
         return F.filter(sides, lambda s: s["airport_icao"].isNotNull())
     return F.filter(sides, lambda s: s["airport_icao"] == F.lit(icao))

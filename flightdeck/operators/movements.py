@@ -18,6 +18,7 @@ from flightdeck.functions import clean_text
 from flightdeck.schemas import DEPARTURE, DETAIL_COLUMNS, UPDATED_COLUMNS
 
 _LEAF_NAMES = [name for _, name in FLATTENED_LEAVES]
+_CODES = ("dep_icao", "arr_icao")
 
 
 def typed_movements(records: DataFrame, icao: str | None = None, strict: bool = False) -> DataFrame:
@@ -31,17 +32,20 @@ def typed_movements(records: DataFrame, icao: str | None = None, strict: bool =
     pruned = prune_records(records, DETAIL_LEAVES)
     if icao is not None:
         pruned = pruned.where((F.col("departure.icao") == icao) | (F.col("arrival.icao") == icao))
-    else:
-        # All airports' rows are wide and many: dealt out by flight, tasks get equal, bounded shares, and a
-        # flight's snapshots meet, so that loads which keep one row per flight shuffle little more.
-        pruned = pruned.hint("rebalance", F.col("flight.number"), F.col("departure.scheduled"), F.col("arrival.scheduled"))
     flat = pruned.select(
         "run_date",
-        _sides(icao).alias("_sides"),
+        F.col("departure.icao").alias(_CODES[0]),
+        F.col("arrival.icao").alias(_CODES[1]),
         *[F.col(path).alias(name) for path, name in FLATTENED_LEAVES],
     ).where(F.col("flight_number").isNotNull())
+    if icao is None:
+        # All airports' rows are wide and many: dealt out by flight, tasks get equal, bounded shares.  Number and
+        # date let a flight's snapshots meet even when its times changed, so that loads which keep one row per
+        # flight shuffle fewer.  Flat records take less room in the shuffle than nested ones.
+        flat = flat.hint("rebalance", "flight_number", "flight_date")
     cleaned = flat.select(
-        "run_date", "_sides",
+        "run_date",
+        _sides(icao, _CODES).alias("_sides"),
         F.col("dep_scheduled").isNotNull().alias("_has_dep"),
         F.col("arr_scheduled").isNotNull().alias("_has_arr"),
         *[clean_text(F.col(c)).alias(c) for c in _LEAF_NAMES],

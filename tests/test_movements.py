@@ -1,11 +1,14 @@
-"""Typing each record once equals typing each of its sides."""
+"""Typing each record once equals typing each of its sides.  Hand-built records are made up for the tests."""
+
+import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightdeck.operators import casting, feed
 from flightdeck.operators.movements import typed_movements
 from flightdeck.plans import folder_jobs
-from tests.builders import HUB, record, records_frame
+from tests.builders import HUB, endpoint, record, records_frame
 
 
 def per_side(records, icao=None):
@@ -45,3 +48,29 @@ def test_a_large_part_is_shared_by_several_tasks(spark, data_dir):
     finally:
         for name in sizes:
             spark.conf.unset(name)
+
+
+def flown(number, arrives, day="2025-03-01", leaves="2025-03-01T08:00:00Z", dep=HUB, arr="XREM"):
+    run = dt.date(2025, 3, 1)
+    return (1, run, dt.datetime(2025, 3, 1, 6), day, "scheduled", endpoint(dep, "HUB", leaves), endpoint(arr, "A01", arrives),
+            ("Airline 1", None, None), (number, None, None, None))
+
+
+def test_snapshots_of_a_flight_meet_after_its_times_changed(spark):
+    records = records_frame(spark, [flown("7", f"2025-03-01T09:{minute}:00Z") for minute in range(10, 40)])
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    try:
+        assert typed_movements(records).select(F.spark_partition_id()).distinct().count() == 1
+    finally:
+        spark.conf.unset(name)
+
+
+def test_rows_with_missing_parts_are_kept_or_dropped_as_for_one_side(spark):
+    time = "2025-03-01T09:10:00Z"
+    rows = [flown("7", time), flown("7", time), flown("7", time, day=None), flown("7", None), flown("7", "TBA", leaves=None),
+            flown(None, time), flown(" ", time), flown("8", time, dep=None), flown("8", time, dep=None, arr=None), flown("8", time, dep="", arr=HUB)]
+    records = records_frame(spark, rows)
+    for icao in (None, HUB):
+        once, sides = typed_movements(records, icao), per_side(records, icao)
+        assert once.count() and once.exceptAll(sides).count() == 0 and sides.exceptAll(once).count() == 0
