@@ -1,5 +1,7 @@
 """Physical plans: pushdown, pruning, broadcast lookups, partial aggregates, no Python."""
 
+import re
+
 import pytest
 
 from flightdeck.operators.traffic import hourly_buckets
@@ -65,6 +67,12 @@ def test_rows_of_all_airports_are_dealt_out_before_they_are_sorted(spark, folder
     assert "REBALANCE_PARTITIONS_BY_COL" in plan(folder_jobs.airport_delay_summary(spark, folder))
 
 
+def test_delays_are_dealt_out_as_flat_records_by_flight(spark, folder):
+    """Nested records take more room in the shuffle, and times change between a flight's snapshots."""
+    dealt = next(line for line in plan(folder_jobs.airport_delay_summary(spark, folder)).splitlines() if "REBALANCE_PARTITIONS_BY_COL" in line)
+    assert re.search(r"hashpartitioning\(flight_number#\d+, flight_date#\d+,", dealt)
+
+
 def test_filters_do_not_parse_records_again(spark, folder, whole_plans):
     """Spark moves a filter on parsed values below the parsing, and then parses once more for each mention of them."""
     docs = folder_jobs.table(spark, folder, "snapshot_pages")
